@@ -1,0 +1,113 @@
+"""A keyed table maintained by per-batch upserts, for streaming sinks.
+
+Each micro-batch appends its changed rows (tagged with the batch id) as a new
+folder and records it in an append-only ledger only after the write
+committed.  The current table is, per key, the row of the highest batch.  A
+replayed batch whose id is already in the ledger is skipped, so the sink is
+exactly-once together with Spark's checkpointed source offsets and state.
+Every ``compact_every`` batches the current table is written once as a
+compacted snapshot, so reads touch one snapshot plus the recent changes.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from audiencelens.sources.snapshots import LEDGER_SCHEMA, VersionedTable
+
+BATCH_COLUMN = "_batch"
+DELTA = "delta"
+COMPACT = "compact"
+
+
+class ChangelogTable:
+    """Keyed table at ``root`` built from per-batch change sets."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: T.StructType,
+        base: DataFrame | None = None,
+        compact_every: int = 20,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.base = base
+        self.compact_every = compact_every
+        self._ledger = VersionedTable(spark, self.root)
+
+    def entries(self) -> list[dict]:
+        return self._ledger.ledger()
+
+    def committed_batches(self) -> set[int]:
+        return {int(e["tag"].split(":")[1]) for e in self.entries() if e["tag"].startswith(DELTA + ":")}
+
+    def append(self, changes: DataFrame, batch_id: int) -> bool:
+        """Record one batch's changed rows; returns False when the batch was already recorded."""
+        if batch_id in self.committed_batches():
+            return False
+        path = f"{self.root}/{DELTA}-{batch_id:012d}-{uuid.uuid4().hex[:10]}"
+        rows = changes.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        rows.write.parquet(path)
+        self._record(path, f"{DELTA}:{batch_id}")
+        deltas = len(self.committed_batches())
+        if self.compact_every and deltas % self.compact_every == 0:
+            self._compact(batch_id)
+        return True
+
+    def _record(self, path: str, tag: str) -> None:
+        head = self._ledger.latest()
+        self._ledger._append_ledger((head["version"] if head else 0) + 1, path, tag)
+
+    def _compact(self, batch_id: int) -> None:
+        path = f"{self.root}/{COMPACT}-{batch_id:012d}-{uuid.uuid4().hex[:10]}"
+        self._with_batch().write.parquet(path)
+        self._record(path, f"{COMPACT}:{batch_id}")
+
+    def _with_batch(self) -> DataFrame:
+        entries = self.entries()
+        compacts = [e for e in entries if e["tag"].startswith(COMPACT + ":")]
+        paths: list[str] = []
+        after = -1
+        if compacts:
+            paths.append(compacts[-1]["path"])
+            after = compacts[-1]["version"]
+        paths += [e["path"] for e in entries if e["tag"].startswith(DELTA + ":") and e["version"] > after]
+        full_schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        parts = []
+        if self.base is not None and not compacts:
+            parts.append(self.base.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(-1).cast("long")))
+        if paths:
+            parts.append(self.spark.read.schema(full_schema).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], full_schema)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = F.max_by(F.struct(BATCH_COLUMN, *values), F.col(BATCH_COLUMN)).alias("r")
+        return rows.groupBy(*self.keys).agg(latest).select(
+            *self.keys, *[F.col("r." + c).alias(c) for c in values], F.col("r." + BATCH_COLUMN).alias(BATCH_COLUMN)
+        )
+
+    def read(self) -> DataFrame:
+        """The current table: for each key, its row from the latest batch."""
+        return self._with_batch().drop(BATCH_COLUMN)
+
+
+def ledger_exists(spark: SparkSession, root: str) -> bool:
+    try:
+        spark.read.schema(LEDGER_SCHEMA).parquet(f"{root.rstrip('/')}/_ledger").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
