@@ -11,14 +11,21 @@ from audiencelens.operators.summary import drop_empty
 from audiencelens.schemas import AGE, GENDER, SCORES, USAGE_SUMMARY_COLUMNS
 
 
-def attach_weights(summary: DataFrame, weights: DataFrame, with_name: bool = True) -> DataFrame:
+def attach_weights(
+    summary: DataFrame, weights: DataFrame, with_name: bool = True, broadcast: bool | None = None
+) -> DataFrame:
     """Inner join of non-empty-app summary rows with the current weights on exact ``app_id``.
 
     The weight catalogue is broadcast when measured small, so the large summary
-    side is never shuffled for this join.
+    side is never shuffled for this join.  ``broadcast`` skips the measurement
+    when the caller already knows the answer (for instance in a batch loop).
     """
     lookup_cols = ["app_id"] + (["app_name"] if with_name else []) + list(SCORES)
-    lookup = broadcast_if_small(weights.select(*lookup_cols))
+    lookup = weights.select(*lookup_cols)
+    if broadcast is None:
+        lookup = broadcast_if_small(lookup)
+    elif broadcast:
+        lookup = F.broadcast(lookup)
     return drop_empty(summary, "app_id").join(lookup, "app_id", "inner").select(
         *USAGE_SUMMARY_COLUMNS, *lookup_cols[1:]
     )
@@ -39,4 +46,5 @@ def age_shares(weights: DataFrame) -> DataFrame:
 def rounded_shares(weights: DataFrame) -> DataFrame:
     """Each app's seven shares rounded to 3 decimals by the exact half-up rule."""
     shares = float32_shares([F.col(c) for c in GENDER]) + float32_shares([F.col(c) for c in AGE])
-    return weights.select("app_id", *[round_half_up_3(s).alias(c) for s, c in zip(shares, SCORES)])
+    staged = weights.select("app_id", *[s.alias(c) for s, c in zip(shares, SCORES)])
+    return staged.select("app_id", *[round_half_up_3(F.col(c)).alias(c) for c in SCORES])

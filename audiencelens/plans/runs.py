@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from audiencelens.functions.time import timestamp_to_day
 from audiencelens.operators.profiles import build_profiles
+from audiencelens.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes
 from audiencelens.operators.store import (
     latest_profile_per_mdn,
     profile_store_rows,
@@ -179,13 +180,14 @@ def daily_batch_upsert(
     store_table = VersionedTable(spark, folders.store)
     rejects = VersionedTable(spark, folders.usage_rejects)
     done = store_table.committed_tags()
+    small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
     for day in arrival_days(usage_lines):
         if day in done:
             continue
         batch = lines_of_arrival_day(usage_lines, day)
         rejects.write(validate_usage_log(batch), tag=day)
         summary = summarize_usage(project_usage_fields(batch, keep=()))
-        profiles = build_profiles(attach_weights(summary, weights, with_name=False))
+        profiles = build_profiles(attach_weights(summary, weights, with_name=False, broadcast=small_weights))
         store = upsert_store(current_store(spark, folders, initial_store), profile_store_rows(profiles))
         store_table.write(store, tag=day)
     return current_store(spark, folders, initial_store)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from audiencelens.functions.time import epoch_ms_to_day
 from audiencelens.operators.profiles import build_profiles
 from audiencelens.operators.reports import day_app_lateness
+from audiencelens.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes
 from audiencelens.operators.store import profile_store_rows
 from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_LINES_SCHEMA
@@ -189,6 +190,7 @@ def run_profile_stream(
     rounding as the batch job) and upserted into the store.
     """
     summary = summary_table(spark, folders)
+    small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
     store = ChangelogTable(
         spark, folders.table("profile_store"), ["mdn"], STORE_SCHEMA, base=initial_store.select("mdn", *SCORES)
     )
@@ -202,7 +204,7 @@ def run_profile_stream(
         current = rows.select(
             epoch_ms_to_day(F.col("last_event_ms")).alias("day"), "mdn", "app_id", "use_count", "total_duration"
         )
-        profiles = build_profiles(attach_weights(current, weights, with_name=False))
+        profiles = build_profiles(attach_weights(current, weights, with_name=False, broadcast=small_weights))
         store.append(profile_store_rows(profiles), batch_id)
 
     start_quarantine(lines, folders, available_now, timeout_s)
