@@ -55,7 +55,7 @@ def classify_weight_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
         "line_no",
         text.field(F.col("f"), 0).alias("app_id"),
         text.field(F.col("f"), 1).alias("app_name"),
-        *[F.col("f")[2 + i].try_cast("float").alias(c) for i, c in enumerate(SCORES)],
+        *[text.field(F.col("f"), 2 + i).try_cast("float").alias(c) for i, c in enumerate(SCORES)],
         "problem",
     )
 
@@ -67,7 +67,7 @@ def _well_formed(lines: DataFrame, sep: str) -> DataFrame:
         "line_no",
         text.field(F.col("f"), 0).alias("app_id"),
         text.field(F.col("f"), 1).alias("app_name"),
-        *[F.col("f")[2 + i].try_cast("float").alias(c) for i, c in enumerate(SCORES)],
+        *[text.field(F.col("f"), 2 + i).try_cast("float").alias(c) for i, c in enumerate(SCORES)],
     )
 
 
