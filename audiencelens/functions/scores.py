@@ -15,68 +15,80 @@ array and fold it with the built-in higher-order ``aggregate``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from audiencelens.schemas import AGE, GENDER
+from audiencelens.schemas import AGE, GENDER, SCORES
 
+# The expressions below are written as Spark SQL text: one parse per
+# expression instead of one call per node, and cached per column name, so
+# building a plan stays cheap however often a job is assembled.
 
-def float32_sum(cols: Sequence[Column]) -> Column:
-    """Left-to-right sum of FLOAT columns, kept in 32-bit float."""
-    total = cols[0]
+
+def _float_sum_sql(cols: Sequence[str]) -> str:
+    total = f"CAST({cols[0]} AS FLOAT)"
     for c in cols[1:]:
-        total = total + c
+        total = f"({total} + CAST({c} AS FLOAT))"
     return total
 
 
-def float32_shares(cols: Sequence[Column]) -> list[Column]:
-    """Each weight divided by the group's 32-bit sum, rounded to float, widened to double.
+def float32_shares_sql(cols: Sequence[str]) -> list[str]:
+    """SQL for each weight divided by the group's 32-bit sum, rounded to float, widened to double.
 
     All shares are 0.0 when the sum is 0.  Negative weights are used as they are.
     """
-    total = float32_sum([c.cast("float") for c in cols])
+    total = _float_sum_sql(cols)
     return [
-        F.when(total != 0, (c.cast("float") / total).cast("float").cast("double")).otherwise(F.lit(0.0))
+        f"CASE WHEN {total} != 0 THEN CAST(CAST(CAST({c} AS FLOAT) / {total} AS FLOAT) AS DOUBLE) ELSE 0.0D END"
         for c in cols
     ]
 
 
-def _double_sum(cols: Sequence[Column]) -> Column:
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return total
+def float32_shares(cols: Sequence[str]) -> list[Column]:
+    """Columns of :func:`float32_shares_sql` for SQL column expressions ``cols``."""
+    return [F.expr(e) for e in float32_shares_sql(tuple(cols))]
+
 
+def _fold_step_sql(names: Sequence[str], duration: str) -> list[str]:
+    t = f"CAST(x.{duration} AS DOUBLE)"
+    old = _left_sum([f"acc.{n}" for n in names])
+    raw = _left_sum([f"CAST(x.{n} AS DOUBLE)" for n in names])
+    z = f"({old} + {raw} * {t})"
+    return [f"'{n}', CASE WHEN {z} != 0 THEN (acc.{n} + CAST(x.{n} AS DOUBLE) * {t}) / {z} ELSE acc.{n} END" for n in names]
 
-def _fold_group(acc: Column, item: Column, names: Sequence[str], duration: str) -> list[Column]:
-    """One fold step for one score group; returns the new score columns."""
-    t = item[duration].cast("double")
-    old = [acc[n] for n in names]
-    raw = [item[n].cast("double") for n in names]
-    z = _double_sum(old) + _double_sum(raw) * t
-    return [F.when(z != 0, (o + w * t) / z).otherwise(o).alias(n) for o, w, n in zip(old, raw, names)]
+
+def _left_sum(terms: Sequence[str]) -> str:
+    total = terms[0]
+    for term in terms[1:]:
+        total = f"({total} + {term})"
+    return total
 
 
-def fold_profile(apps: Column, duration: str = "total_duration") -> Column:
-    """Fold an ordered ``array<struct>`` of apps into a struct of seven double scores.
+@lru_cache(maxsize=None)
+def fold_profile_sql(apps: str = "apps", duration: str = "total_duration") -> str:
+    """SQL folding an ordered array of apps into a struct of seven double scores.
 
     Each element must carry the raw FLOAT weights ``male .. age5`` and the usage
     time field ``duration``.  Element 1 seeds the scores (its time is unused);
     the rest are folded in array order.
     """
-    first = apps[0]
-    seed = float32_shares([first[n] for n in GENDER]) + float32_shares([first[n] for n in AGE])
-    init = F.struct(*[c.alias(n) for c, n in zip(seed, GENDER + AGE)])
+    first = f"{apps}[0]"
+    seed = float32_shares_sql([f"{first}.{n}" for n in GENDER]) + float32_shares_sql([f"{first}.{n}" for n in AGE])
+    init = "named_struct(" + ", ".join(f"'{n}', {e}" for n, e in zip(SCORES, seed)) + ")"
+    step = "named_struct(" + ", ".join(_fold_step_sql(GENDER, duration) + _fold_step_sql(AGE, duration)) + ")"
+    return f"aggregate(slice({apps}, 2, size({apps})), {init}, (acc, x) -> {step})"
 
-    def step(acc: Column, item: Column) -> Column:
-        return F.struct(*(_fold_group(acc, item, GENDER, duration) + _fold_group(acc, item, AGE, duration)))
 
-    return F.aggregate(F.slice(apps, 2, F.size(apps)), init, step)
+def fold_profile(apps: str = "apps", duration: str = "total_duration") -> Column:
+    """Column of :func:`fold_profile_sql`."""
+    return F.expr(fold_profile_sql(apps, duration))
 
 
-def round_half_up_3(x: Column) -> Column:
-    """Round a double to 3 decimals, half away from zero, on its exact binary value.
+@lru_cache(maxsize=None)
+def round_half_up_3_sql(x: str) -> str:
+    """SQL rounding double ``x`` to 3 decimals, half away from zero, on its exact binary value.
 
     ``0.1235`` is stored just below the tie and gives ``0.123``; ``0.0625`` gives
     ``0.063``.  With ``k = floor(1000|x|)`` the test ``2000|x| >= 2k + 1`` is
@@ -85,22 +97,35 @@ def round_half_up_3(x: Column) -> Column:
     double nearest ``k/1000`` or ``(k+1)/1000`` with the sign restored; zero is
     always ``0.0``.
     """
-    a = F.abs(x)
-    k = F.floor(a * F.lit(1000.0)).cast("double")
-    up = ((a * F.lit(2048.0) - (k * F.lit(2.0) + F.lit(1.0))) - a * F.lit(32.0)) >= a * F.lit(16.0)
-    r = (k + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))) / F.lit(1000.0)
-    return F.when(x.isNull(), F.lit(None).cast("double")).when((x < 0) & (r != 0), -r).otherwise(r)
+    a = f"abs({x})"
+    k = f"CAST(floor({a} * 1000.0D) AS DOUBLE)"
+    up = f"((({a} * 2048.0D - ({k} * 2.0D + 1.0D)) - {a} * 32.0D) >= {a} * 16.0D)"
+    r = f"(({k} + CASE WHEN {up} THEN 1.0D ELSE 0.0D END) / 1000.0D)"
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < 0 AND {r} != 0 THEN -{r} ELSE {r} END"
+
+
+def round_half_up_3(x: str) -> Column:
+    """Column of :func:`round_half_up_3_sql` for the SQL expression ``x``."""
+    return F.expr(round_half_up_3_sql(x))
 
 
-def score_text(x: Column) -> Column:
-    """Text of a score already rounded to 3 decimals: ``0.5``, ``1.0``, ``0.063``, ``-0.25``.
+@lru_cache(maxsize=None)
+def score_text_sql(x: str) -> str:
+    """SQL text of a score already rounded to 3 decimals: ``0.5``, ``1.0``, ``0.063``, ``-0.25``.
 
     Shortest plain decimal that reads back as the same double, at least one
     digit after the point, no exponent.  Built from the integer thousandths.
     """
-    k = F.round(F.abs(x) * F.lit(1000.0)).cast("long")
-    whole = F.floor(k / F.lit(1000)).cast("long").cast("string")
-    frac = F.rtrim(F.lpad(F.pmod(k, F.lit(1000)).cast("string"), 3, "0"), F.lit("0"))
-    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    sign = F.when((x < 0) & (k != 0), F.lit("-")).otherwise(F.lit(""))
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.concat(sign, whole, F.lit("."), frac))
+    k = f"CAST(round(abs({x}) * 1000.0D) AS BIGINT)"
+    frac = f"TRIM(TRAILING '0' FROM lpad(CAST(pmod({k}, 1000) AS STRING), 3, '0'))"
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) ELSE concat("
+        f"CASE WHEN {x} < 0 AND {k} != 0 THEN '-' ELSE '' END, "
+        f"CAST({k} div 1000 AS STRING), '.', "
+        f"CASE WHEN {frac} = '' THEN '0' ELSE {frac} END) END"
+    )
+
+
+def score_text(x: str) -> Column:
+    """Column of :func:`score_text_sql` for the SQL expression ``x``."""
+    return F.expr(score_text_sql(x))

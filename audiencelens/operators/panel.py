@@ -39,13 +39,23 @@ def profile_agreement(profiles: DataFrame, answers: DataFrame) -> DataFrame:
         F.col("age_band").cast("string").alias("pred_band"),
     )
     joined = seg.join(broadcast_if_small(answers), "mdn", "inner")
-    gender = joined.where(F.col("gender_label").isNotNull()).select(
-        F.lit("gender").alias("kind"), F.col("gender_label").alias("label"), F.col("pred_gender").alias("predicted")
+    # One pass over the join: each panel subscriber yields up to two (kind, label, predicted) rows.
+    pairs = F.array(
+        F.when(
+            F.col("gender_label").isNotNull(),
+            F.struct(F.lit("gender").alias("kind"), F.col("gender_label").alias("label"), F.col("pred_gender").alias("predicted")),
+        ),
+        F.when(
+            F.col("age_band").isNotNull(),
+            F.struct(
+                F.lit("age_band").alias("kind"),
+                F.col("age_band").cast("string").alias("label"),
+                F.col("pred_band").alias("predicted"),
+            ),
+        ),
     )
-    band = joined.where(F.col("age_band").isNotNull()).select(
-        F.lit("age_band").alias("kind"), F.col("age_band").cast("string").alias("label"), F.col("pred_band").alias("predicted")
-    )
-    return gender.unionByName(band).groupBy("kind", "label", "predicted").agg(F.count(F.lit(1)).alias("subscribers"))
+    exploded = joined.select(F.explode(pairs).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    return exploded.groupBy("kind", "label", "predicted").agg(F.count(F.lit(1)).alias("subscribers"))
 
 
 def weights_from_panel(summary: DataFrame, answers: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def fold_apps(apps: DataFrame, keys: Sequence[str] = ("mdn",)) -> DataFrame:
     return apps.select(
         *keys,
         F.col("apps")[0]["day"].alias("day"),
-        fold_profile(F.col("apps"), "total_duration").alias("scores"),
+        fold_profile("apps", "total_duration").alias("scores"),
     )
 
 
@@ -61,7 +61,7 @@ def build_profiles(joined: DataFrame, keys: Sequence[str] = ("mdn",), order: str
     """Profiles: ``day``, ``keys`` and seven scores rounded to 3 decimals (half-up, exact)."""
     folded = fold_apps(collect_apps(joined, keys, order), keys)
     return folded.select(
-        "day", *keys, *[round_half_up_3(F.col("scores." + c)).alias(c) for c in SCORES]
+        "day", *keys, *[round_half_up_3("scores." + c).alias(c) for c in SCORES]
     )
 
 
@@ -69,7 +69,7 @@ def profile_seeds(joined: DataFrame, keys: Sequence[str] = ("mdn",)) -> DataFram
     """Each group's first matched app in ``app_id`` order and its normalised weight shares."""
     first = F.min_by(F.struct("app_id", "day", *SCORES), F.col("app_id")).alias("s")
     seeds = joined.groupBy(*keys).agg(first)
-    shares = float32_shares([F.col("s." + c) for c in GENDER]) + float32_shares([F.col("s." + c) for c in AGE])
+    shares = float32_shares(["s." + c for c in GENDER]) + float32_shares(["s." + c for c in AGE])
     return seeds.select(
         F.col("s.day").alias("day"),
         *keys,

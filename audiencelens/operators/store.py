@@ -29,7 +29,7 @@ def loadable_profiles(profiles: DataFrame) -> DataFrame:
 
 def profile_store_rows(profiles: DataFrame) -> DataFrame:
     """Store rows for numeric profiles: ``mdn`` and the score text of each score."""
-    return loadable_profiles(profiles).select("mdn", *[score_text(F.col(c)).alias(c) for c in SCORES])
+    return loadable_profiles(profiles).select("mdn", *[score_text(c).alias(c) for c in SCORES])
 
 
 def store_cells(rows: DataFrame, family: str = STORE_FAMILY) -> DataFrame:

@@ -33,18 +33,18 @@ def attach_weights(
 
 def gender_shares(weights: DataFrame) -> DataFrame:
     """``app_id, male_share, female_share``: gender weights over their 32-bit sum."""
-    shares = float32_shares([F.col(c) for c in GENDER])
+    shares = float32_shares(GENDER)
     return weights.select("app_id", *[s.alias(c + "_share") for s, c in zip(shares, GENDER)])
 
 
 def age_shares(weights: DataFrame) -> DataFrame:
     """``app_id, age1_share .. age5_share``: age weights over their 32-bit sum."""
-    shares = float32_shares([F.col(c) for c in AGE])
+    shares = float32_shares(AGE)
     return weights.select("app_id", *[s.alias(c + "_share") for s, c in zip(shares, AGE)])
 
 
 def rounded_shares(weights: DataFrame) -> DataFrame:
     """Each app's seven shares rounded to 3 decimals by the exact half-up rule."""
-    shares = float32_shares([F.col(c) for c in GENDER]) + float32_shares([F.col(c) for c in AGE])
+    shares = float32_shares(GENDER) + float32_shares(AGE)
     staged = weights.select("app_id", *[s.alias(c) for s, c in zip(shares, SCORES)])
-    return staged.select("app_id", *[round_half_up_3(F.col(c)).alias(c) for c in SCORES])
+    return staged.select("app_id", *[round_half_up_3(c).alias(c) for c in SCORES])

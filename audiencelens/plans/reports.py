@@ -117,25 +117,29 @@ def profile_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = common.usage_events(spark, tables_dir, keep=())
     weights = common.weights(spark, tables_dir)
     profiled = loadable_profiles(build_profiles(common.matched_summary(spark, tables_dir)))
-    metric = ["metric", "value"]
     parts = [
         lines.agg(F.lit("lines").alias("metric"), F.count(F.lit(1)).alias("value")),
-        events.agg(F.lit("valid_lines").alias("metric"), F.count(F.lit(1)).alias("value")),
-        events.agg(F.lit("empty_mdn_lines").alias("metric"), F.count(F.when(F.length("mdn") == 0, F.lit(1))).alias("value")),
-        events.agg(
-            F.lit("subscribers").alias("metric"), F.count_distinct(F.when(F.length("mdn") > 0, F.col("mdn"))).alias("value")
-        ),
         profiled.agg(F.lit("profiled").alias("metric"), F.count(F.lit(1)).alias("value")),
         weights.agg(F.lit("known_apps").alias("metric"), F.count(F.lit(1)).alias("value")),
     ]
-    long = parts[0].select(*metric)
-    for p in parts[1:]:
-        long = long.unionByName(p.select(*metric))
+    # The three event figures come from a single aggregation over the events.
+    event_figures = events.agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count(F.when(F.length("mdn") == 0, F.lit(1))).alias("empty_mdn_lines"),
+        F.count_distinct(F.when(F.length("mdn") > 0, F.col("mdn"))).alias("subscribers"),
+    )
+    figures = F.array(
+        *[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in ("valid_lines", "empty_mdn_lines", "subscribers")]
+    )
+    long = event_figures.select(F.explode(figures).alias("m")).select("m.metric", "m.value")
+    for p in parts:
+        long = long.unionByName(p.select("metric", "value"))
 
     def pick(name):
         return F.max(F.when(F.col("metric") == name, F.col("value")))
 
-    row = long.agg(*[pick(n).alias(n) for n in ("lines", "valid_lines", "empty_mdn_lines", "subscribers", "profiled", "known_apps")])
+    names = ("lines", "valid_lines", "empty_mdn_lines", "subscribers", "profiled", "known_apps")
+    row = long.agg(*[pick(n).alias(n) for n in names])
     return row.select(
         "lines", "valid_lines", "empty_mdn_lines", "subscribers", "profiled",
         (F.col("subscribers") - F.col("profiled")).alias("unprofiled"), "known_apps",

@@ -10,6 +10,8 @@ app replace earlier ones.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ def _detailed_problem(line: Column, sep: str) -> Column:
     return F.when(kept < WEIGHT_FIELDS, F.lit(STATUS_TOO_FEW_FIELDS)).when(any_bad, F.lit(STATUS_BAD_NUMBER))
 
 
-def weight_line_problem(line: Column, sep: str = "|") -> Column:
+@lru_cache(maxsize=None)
+def weight_line_problem(line: str = "line", sep: str = "|") -> Column:
     """NULL for a well-formed weight line, else ``too_few_fields`` or ``bad_number``.
 
     A single anchored regex accepts the common case; only lines it rejects are
     split and checked field by field.
     """
+    line = F.col(line)
     if len(sep) != 1:
         return _detailed_problem(line, sep)
     typed = {2 + i: text.SAFE_DECIMAL_BODY for i in range(len(SCORES))}
@@ -49,7 +53,7 @@ def weight_line_problem(line: Column, sep: str = "|") -> Column:
 def classify_weight_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
     """``line_no, app_id, app_name``, seven FLOAT weights and ``problem`` (NULL when well-formed)."""
     staged = lines.select(
-        "line_no", weight_line_problem(F.col("line"), sep).alias("problem"), text.split_fields("line", sep).alias("f")
+        "line_no", weight_line_problem("line", sep).alias("problem"), text.split_fields("line", sep).alias("f")
     )
     return staged.select(
         "line_no",
@@ -61,7 +65,7 @@ def classify_weight_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
 
 
 def _well_formed(lines: DataFrame, sep: str) -> DataFrame:
-    ok = lines.where(weight_line_problem(F.col("line"), sep).isNull())
+    ok = lines.where(weight_line_problem("line", sep).isNull())
     staged = ok.select("line_no", text.split_fields("line", sep).alias("f"))
     return staged.select(
         "line_no",

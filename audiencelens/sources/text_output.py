@@ -34,7 +34,7 @@ def usage_summary_text(summary: DataFrame, sep: str = "|") -> DataFrame:
 def profile_text(profiles: DataFrame, sep: str = "|") -> DataFrame:
     """One ``value`` text line per profile, nine fields and a trailing separator."""
     return profiles.select(
-        F.concat_ws(sep, "day", "mdn", *[score_text(F.col(c)) for c in SCORES], F.lit("")).alias("value")
+        F.concat_ws(sep, "day", "mdn", *[score_text(c) for c in SCORES], F.lit("")).alias("value")
     )
 
 

@@ -11,6 +11,7 @@ than failing the job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,14 +61,15 @@ def _detailed_reason(line: Column, layout: UsageLayout) -> Column:
     )
 
 
-def is_valid_line(line: Column | str, layout: UsageLayout = DEFAULT_LAYOUT) -> Column:
+@lru_cache(maxsize=None)
+def is_valid_line(line: str = "line", layout: UsageLayout = DEFAULT_LAYOUT) -> Column:
     """True for a valid usage line, tested on the raw text without splitting it.
 
     One anchored regex accepts the common case (enough fields, time and duration
     with at most 18 significant digits).  Only lines it rejects are looked at
     again, by splitting them, to admit longer integers that still fit 64 bits.
     """
-    line = F.col(line) if isinstance(line, str) else line
+    line = F.col(line)
     if len(layout.sep) != 1:
         return _detailed_reason(line, layout).isNull()
     numeric = [layout.event_ms, layout.duration]
@@ -78,11 +80,11 @@ def is_valid_line(line: Column | str, layout: UsageLayout = DEFAULT_LAYOUT) -> C
     )
 
 
-def rejection_reason(line: Column | str, layout: UsageLayout = DEFAULT_LAYOUT) -> Column:
+@lru_cache(maxsize=None)
+def rejection_reason(line: str = "line", layout: UsageLayout = DEFAULT_LAYOUT) -> Column:
     """NULL for a valid line, else the first failing check:
     ``too_few_fields``, ``bad_event_time`` or ``bad_duration``."""
-    line = F.col(line) if isinstance(line, str) else line
-    return F.when(~is_valid_line(line, layout), _detailed_reason(line, layout))
+    return F.when(~is_valid_line(line, layout), _detailed_reason(F.col(line), layout))
 
 
 def classify_usage_lines(lines: DataFrame, layout: UsageLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -24,7 +24,7 @@ def expected_text(x: float) -> str:
 
 def _check(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    out = df.select("x", round_half_up_3(F.col("x")).alias("r")).select("x", "r", score_text(F.col("r")).alias("t"))
+    out = df.select("x", round_half_up_3("x").alias("r")).select("x", "r", score_text("r").alias("t"))
     for row in out.collect():
         want = expected_round(row.x)
         assert row.r == want, (row.x, row.r, want)
@@ -50,7 +50,7 @@ def test_random_values(spark, values):
 def test_shares_are_float32_ratios(spark):
     rows = [(3.0, 1.0), (0.1, 0.7), (0.0, 0.0), (-1.0, 2.0), (1.0, 15.0)]
     df = spark.createDataFrame(rows, "m float, f float")
-    got = df.select(*[c.alias(n) for c, n in zip(float32_shares([F.col("m"), F.col("f")]), ("m", "f"))]).collect()
+    got = df.select(*[c.alias(n) for c, n in zip(float32_shares(["m", "f"]), ("m", "f"))]).collect()
     for (m, f), row in zip(rows, got):
         s = np.float32(m) + np.float32(f)
         want = (0.0, 0.0) if s == 0 else (float(np.float32(m) / s), float(np.float32(f) / s))
