@@ -74,8 +74,9 @@ def weights_from_panel(summary: DataFrame, answers: DataFrame) -> DataFrame:
     def time_where(cond):
         return F.coalesce(F.sum(F.when(cond, t)), zero)
 
+    # (mdn, app_id) pairs are unique in the summary, so a plain count counts users.
     agg = joined.groupBy("app_id").agg(
-        F.count_distinct("mdn").alias("labelled_users"),
+        F.count(F.lit(1)).alias("labelled_users"),
         time_where(F.col("gender_label") == "M").alias("t_m"),
         time_where(F.col("gender_label") == "F").alias("t_f"),
         *[time_where(F.col("age_band") == i).alias(f"t_{i}") for i in range(1, 6)],

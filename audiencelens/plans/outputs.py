@@ -20,6 +20,9 @@ from audiencelens.sources.text_output import (
 )
 from audiencelens.sources.workspace import new_run_folder
 
+# Upper bound on lines per sorted summary file.
+SORTED_FILE_LINES = 1_000_000
+
 
 def sink_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the usage summary as ``day|mdn|app_id|use_count|total_duration`` lines; return them."""
@@ -46,7 +49,8 @@ def sink_key_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write summary text with each file in byte order of ``mdn || app_id``; return ``file, position, line``."""
     folder = new_run_folder(spark, "usage_summary_sorted")
     summary = ordered_by_key(common.usage_summary(spark, tables_dir))
-    path = write_text_output(spark, usage_summary_text(summary), folder)
+    # Each file is sorted and holds at most SORTED_FILE_LINES lines, so reading one back whole stays small.
+    path = write_text_output(spark, usage_summary_text(summary), folder, max_records_per_file=SORTED_FILE_LINES)
     return read_text_files_with_positions(spark, path)
 
 

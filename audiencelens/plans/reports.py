@@ -100,9 +100,8 @@ def app_audience_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = common.matched_summary(spark, tables_dir)
     profiles = loadable_profiles(build_profiles(joined))
     pairs = joined.select("mdn", "app_id").join(profiles.select("mdn", *SCORES), "mdn", "inner")
-    return pairs.groupBy("app_id").agg(
-        F.count_distinct("mdn").alias("profiled_users"), *[F.avg(c).alias(c) for c in SCORES]
-    )
+    # (mdn, app_id) pairs are unique after the summary, so a plain count counts users.
+    return pairs.groupBy("app_id").agg(F.count(F.lit(1)).alias("profiled_users"), *[F.avg(c).alias(c) for c in SCORES])
 
 
 def day_app_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

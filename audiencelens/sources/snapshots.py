@@ -75,12 +75,12 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.format(self.fmt).load(head["path"])
 
-    def write(self, df: DataFrame, tag: str | None = None) -> str:
+    def write(self, df: DataFrame, tag: str | None = None, options: dict | None = None) -> str:
         """Write ``df`` as a new snapshot folder, then record it in the ledger."""
         head = self.latest()
         version = (head["version"] if head else 0) + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.format(self.fmt).save(path)
+        df.write.format(self.fmt).options(**(options or {})).save(path)
         self._append_ledger(version, path, tag)
         return path
 

@@ -43,9 +43,16 @@ def ordered_by_key(summary: DataFrame) -> DataFrame:
     return summary.sortWithinPartitions(F.concat("mdn", "app_id"))
 
 
-def write_text_output(spark: SparkSession, lines: DataFrame, folder: str, tag: str | None = None) -> str:
+def write_text_output(
+    spark: SparkSession,
+    lines: DataFrame,
+    folder: str,
+    tag: str | None = None,
+    max_records_per_file: int | None = None,
+) -> str:
     """Publish ``lines`` (one ``value`` column) as a new version of the text output at ``folder``."""
-    return VersionedTable(spark, folder, fmt="text").write(lines, tag)
+    options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
+    return VersionedTable(spark, folder, fmt="text").write(lines, tag, options)
 
 
 def read_text_output(spark: SparkSession, folder: str) -> DataFrame:
