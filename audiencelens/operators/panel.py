@@ -94,3 +94,22 @@ def weights_from_panel(summary: DataFrame, answers: DataFrame) -> DataFrame:
         share(F.col("t_f"), g_total).alias("female"),
         *[share(F.col(f"t_{i}"), a_total).alias(c) for i, c in zip(range(1, 6), AGE)],
     )
+
+
+def weight_drift(catalogue_shares: DataFrame, panel_weights: DataFrame) -> DataFrame:
+    """Per app in both: L1 distance between catalogue weight shares and panel-estimated shares.
+
+    ``catalogue_shares`` has ``app_id`` and the seven shares of the current
+    weights; ``panel_weights`` is the output of :func:`weights_from_panel`.
+    """
+    est = panel_weights.select("app_id", "labelled_users", *[F.col(c).alias("p_" + c) for c in ("male", "female") + AGE])
+    joined = catalogue_shares.join(est, "app_id", "inner")
+
+    def l1(cols):
+        total = None
+        for c in cols:
+            term = F.abs(F.col(c) - F.col("p_" + c))
+            total = term if total is None else total + term
+        return total
+
+    return joined.select("app_id", "labelled_users", l1(("male", "female")).alias("gender_l1"), l1(AGE).alias("age_l1"))

@@ -95,3 +95,21 @@ def latest_profile_per_mdn(rows: DataFrame) -> DataFrame:
     """One text profile per ``mdn``: greatest day, then greatest score texts in column order."""
     best = F.max(F.struct("day", *SCORES)).alias("p")
     return rows.groupBy("mdn").agg(best).select("mdn", *[F.col("p." + c).alias(c) for c in SCORES])
+
+
+def profile_drift(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """For subscribers in both: how many of the seven cell texts change and the largest numeric change.
+
+    ``max_abs_change`` compares cells as numbers, skipping stored cells that do
+    not read as numbers; it is NULL when no stored cell is readable.
+    """
+    old = store.select("mdn", *[F.col(c).alias("o_" + c) for c in SCORES])
+    joined = old.join(updates.select("mdn", *SCORES), "mdn", "inner")
+    changed = sum((F.col("o_" + c) != F.col(c)).cast("int") for c in SCORES)
+    deltas = [
+        F.when(is_score_text(F.col("o_" + c)), F.abs(F.col(c).cast("double") - F.col("o_" + c).cast("double")))
+        for c in SCORES
+    ]
+    return joined.select(
+        "mdn", changed.cast("int").alias("changed_cells"), F.greatest(*deltas).alias("max_abs_change")
+    )

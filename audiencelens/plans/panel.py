@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelens.operators.classifier import score_naive_bayes, train_naive_bayes, usage_features
-from audiencelens.operators.panel import latest_answers, profile_agreement, weights_from_panel
+from audiencelens.functions.scores import float32_shares_sql
+from audiencelens.operators.panel import latest_answers, profile_agreement, weight_drift, weights_from_panel
+from audiencelens.schemas import AGE, GENDER, SCORES
 from audiencelens.operators.store import loadable_profiles
 from audiencelens.plans import common
 from audiencelens.sources import tables
@@ -42,3 +44,13 @@ def train_demographic_classifier(spark: SparkSession, tables_dir: str) -> DataFr
         "mdn", "gender", "male_prob", "age_band", "age_band_prob",
         F.coalesce("labelled", F.lit(False)).alias("labelled"),
     )
+
+
+def app_weight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogued app used by labelled panel subscribers: distance between catalogue and panel weights."""
+    weights = common.weights(spark, tables_dir)
+    shares = weights.select(
+        "app_id", *[F.expr(e).alias(c) for e, c in zip(float32_shares_sql(GENDER) + float32_shares_sql(AGE), SCORES)]
+    )
+    answers = latest_answers(tables.panel_labels(spark, tables_dir))
+    return weight_drift(shares, weights_from_panel(common.usage_summary(spark, tables_dir), answers))

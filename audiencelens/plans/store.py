@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencelens.operators.store import (
     loadable_profiles,
+    profile_drift as store_drift,
     profile_store_rows,
     store_cells,
     store_changes,
@@ -53,3 +54,9 @@ def profile_store_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_store_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows with score cells that are not readable numbers."""
     return unreadable_cells(tables.profile_store(spark, tables_dir))
+
+
+def profile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored subscriber with a fresh profile: changed cells and the largest score change."""
+    store = tables.profile_store(spark, tables_dir).select("mdn", *SCORES)
+    return store_drift(store, profile_store_rows(common.profiles(spark, tables_dir)))
