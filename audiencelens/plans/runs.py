@@ -22,7 +22,7 @@ from audiencelens.operators.store import (
     profile_store_rows,
     upsert_store,
 )
-from audiencelens.operators.summary import drop_empty, merge_summaries, summarize_usage
+from audiencelens.operators.summary import drop_empty, summarize_usage
 from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_SUMMARY_COLUMNS, USAGE_SUMMARY_SCHEMA
 from audiencelens.sources import tables
@@ -32,6 +32,7 @@ from audiencelens.sources.snapshots import VersionedTable
 from audiencelens.sources.text_output import profile_text, read_text_output, usage_summary_text, write_text_output
 from audiencelens.sources.usage_log import project_usage_fields, validate_usage_log
 from audiencelens.sources.workspace import new_run_folder
+from audiencelens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
 
 @dataclass(frozen=True)
@@ -165,6 +166,11 @@ def lines_of_arrival_day(usage_lines: DataFrame, day: str) -> DataFrame:
     return usage_lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
 
 
+def batch_store(spark: SparkSession, folders: RunFolders, initial_store: DataFrame) -> ChangelogTable:
+    """The store of a batch loop: ``initial_store`` plus one change set of profiles per batch."""
+    return ChangelogTable(spark, folders.store, ["mdn"], STORE_SCHEMA, base=initial_store.select("mdn", *SCORES))
+
+
 def daily_batch_upsert(
     spark: SparkSession,
     usage_lines: DataFrame,
@@ -174,43 +180,53 @@ def daily_batch_upsert(
 ) -> DataFrame:
     """Profile each arrival day's lines on their own and upsert them into the store, day by day.
 
-    Finished days are recorded in the store's ledger, so a restart resumes at
-    the first unfinished day.  Returns the store after the last day.
+    Each day writes only its own profiles as the store's next version (a
+    change set; the store as of a day is the initial store overridden by the
+    change sets up to that day), so a day costs what its lines cost, not what
+    the store costs.  Finished days are in the store's ledger, so a restart
+    resumes at the first unfinished day.  Returns the store after the last day.
     """
-    store_table = VersionedTable(spark, folders.store)
+    store = batch_store(spark, folders, initial_store)
     rejects = VersionedTable(spark, folders.usage_rejects)
-    done = store_table.committed_tags()
+    done = store.committed_batches()
     small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
     for day in arrival_days(usage_lines):
-        if day in done:
+        if int(day) in done:
             continue
         batch = lines_of_arrival_day(usage_lines, day)
         rejects.write(validate_usage_log(batch), tag=day)
         summary = summarize_usage(project_usage_fields(batch, keep=()))
         profiles = build_profiles(attach_weights(summary, weights, with_name=False, broadcast=small_weights))
-        store = upsert_store(current_store(spark, folders, initial_store), profile_store_rows(profiles))
-        store_table.write(store, tag=day)
-    return current_store(spark, folders, initial_store)
+        store.append(profile_store_rows(profiles), int(day))
+    return store.read()
+
+
+def _add_summaries(grouped):
+    return grouped.agg(
+        F.max("day").alias("day"),
+        F.sum("use_count").alias("use_count"),
+        F.sum("total_duration").alias("total_duration"),
+        F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
+    )
 
 
 def merge_daily_summaries(spark: SparkSession, usage_lines: DataFrame, folders: RunFolders) -> DataFrame:
     """Merge each arrival day's usage summary into a stored summary, day by day.
 
-    The stored summary starts empty; finished days are skipped on restart or
-    rerun, so no line is counted twice.  Returns the stored summary.
+    Each day records its own summary as a change set; the stored summary adds
+    counts and durations across change sets and keeps the latest day, which is
+    exactly merging day by day.  Finished days are skipped on restart or rerun,
+    so no line is counted twice.  Returns the stored summary.
     """
-    table = VersionedTable(spark, folders.summary_table)
-    done = table.committed_tags()
+    table = ChangelogTable(
+        spark, folders.summary_table, ["mdn", "app_id"], USAGE_SUMMARY_SCHEMA, combine=_add_summaries
+    )
+    done = table.committed_batches()
     for day in arrival_days(usage_lines):
-        if day in done:
+        if int(day) in done:
             continue
-        batch = summarize_usage(project_usage_fields(lines_of_arrival_day(usage_lines, day), keep=()))
-        old = table.read(USAGE_SUMMARY_SCHEMA)
-        if old is None:
-            old = spark.createDataFrame([], USAGE_SUMMARY_SCHEMA)
-        table.write(merge_summaries(old, batch).select(*USAGE_SUMMARY_COLUMNS), tag=day)
-    current = table.read(USAGE_SUMMARY_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], USAGE_SUMMARY_SCHEMA)
+        table.append(summarize_usage(project_usage_fields(lines_of_arrival_day(usage_lines, day), keep=())), int(day))
+    return table.read().select(*USAGE_SUMMARY_COLUMNS)
 
 
 # Jobs over a folder of input tables -------------------------------------------------

@@ -1,4 +1,4 @@
-"""A keyed table maintained by per-batch upserts, for streaming sinks.
+"""A keyed table maintained by per-batch change sets, for streaming sinks and batch loops.
 
 Each micro-batch appends its changed rows (tagged with the batch id) as a new
 folder and records it in an append-only ledger only after the write
@@ -7,6 +7,10 @@ replayed batch whose id is already in the ledger is skipped, so the sink is
 exactly-once together with Spark's checkpointed source offsets and state.
 Every ``compact_every`` batches the current table is written once as a
 compacted snapshot, so reads touch one snapshot plus the recent changes.
+
+By default a key's row from the highest batch wins (upserts).  ``combine``
+replaces that rule, for instance by adding counts across batches; it must be
+associative, since a compacted snapshot is combined again with later batches.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ class ChangelogTable:
         schema: T.StructType,
         base: DataFrame | None = None,
         compact_every: int = 20,
+        combine=None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -44,12 +49,14 @@ class ChangelogTable:
         self.schema = schema
         self.base = base
         self.compact_every = compact_every
+        self.combine = combine
         self._ledger = VersionedTable(spark, self.root)
 
     def entries(self) -> list[dict]:
         return self._ledger.ledger()
 
     def committed_batches(self) -> set[int]:
+        """Batch ids whose change set is recorded."""
         return {int(e["tag"].split(":")[1]) for e in self.entries() if e["tag"].startswith(DELTA + ":")}
 
     def append(self, changes: DataFrame, batch_id: int) -> bool:
@@ -95,6 +102,9 @@ class ChangelogTable:
         for p in parts[1:]:
             rows = rows.unionByName(p)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        if self.combine is not None:
+            combined = self.combine(rows.groupBy(*self.keys))
+            return combined.select(*self.schema.fieldNames(), F.col(BATCH_COLUMN))
         latest = F.max_by(F.struct(BATCH_COLUMN, *values), F.col(BATCH_COLUMN)).alias("r")
         return rows.groupBy(*self.keys).agg(latest).select(
             *self.keys, *[F.col("r." + c).alias(c) for c in values], F.col("r." + BATCH_COLUMN).alias(BATCH_COLUMN)
