@@ -112,14 +112,25 @@ def _typed(fields: Column, layout: UsageLayout) -> list[Column]:
 
 
 def project_usage_fields(
-    lines: DataFrame, layout: UsageLayout = DEFAULT_LAYOUT, keep: tuple[str, ...] = ("line_id",)
+    lines: DataFrame,
+    layout: UsageLayout = DEFAULT_LAYOUT,
+    keep: tuple[str, ...] = ("line_id",),
+    on_error: str = "drop",
 ) -> DataFrame:
     """Usage events of the valid lines: ``keep`` columns plus ``mdn, event_ms, duration, app_id``.
 
     ``mdn`` and ``app_id`` are the field texts verbatim (possibly empty); the
-    time and duration are their integer values (``+5`` is 5).
+    time and duration are their integer values (``+5`` is 5).  Invalid lines
+    are skipped (``on_error="drop"``, see :func:`validate_usage_log` for the
+    list) or stop the job with an error naming the reason (``on_error="fail"``).
     """
-    valid = lines.select(*dict.fromkeys(keep + ("line",))).where(is_valid_line("line", layout))
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    check = is_valid_line("line", layout)
+    if on_error == "fail":
+        message = F.concat(F.lit("invalid usage line: "), rejection_reason("line", layout))
+        check = F.when(check, F.lit(True)).otherwise(F.raise_error(message))
+    valid = lines.select(*dict.fromkeys(keep + ("line",))).where(check)
     split = valid.select(*keep, text.split_fields("line", layout.sep).alias("_fields"))
     return split.select(*keep, *_typed(F.col("_fields"), layout))
 

@@ -105,3 +105,11 @@ def test_weight_floats_are_nearest_float32(spark):
     got = {r.app_id: r.male for r in scan_app_weights(df).select("app_id", F.col("male").cast("double").alias("male")).collect()}
     for i, t in enumerate(texts):
         assert got[str(i)] == float(np.float32(t))
+
+
+def test_fail_mode_stops_on_invalid_line(spark):
+    df = usage_frame(spark, [GOOD, "short|line"])
+    assert project_usage_fields(df, on_error="drop").count() == 1
+    with pytest.raises(Exception, match="too_few_fields"):
+        project_usage_fields(df, on_error="fail").collect()
+    assert project_usage_fields(usage_frame(spark, [GOOD]), on_error="fail").count() == 1
