@@ -78,12 +78,13 @@ def daily_active_approx(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.hll_sketch_agg(nonempty, SKETCH_LG_K).alias("sketch"),
     )
-    month = days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("month_est"))
-    return days.crossJoin(F.broadcast(month)).select(
+    # One sketch row per day: the all-days union runs over those few rows only.
+    all_days = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.partitionBy()))
+    return days.select(
         "day",
         "events",
         F.hll_sketch_estimate("sketch").alias("subscribers_est"),
-        "month_est",
+        all_days.alias("month_est"),
     )
 
 

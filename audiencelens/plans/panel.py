@@ -12,6 +12,7 @@ from audiencelens.schemas import AGE, GENDER, SCORES
 from audiencelens.operators.store import loadable_profiles
 from audiencelens.plans import common
 from audiencelens.sources import tables
+from audiencelens.sources.workspace import shared_root
 
 
 def panel_profile_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +34,7 @@ def train_demographic_classifier(spark: SparkSession, tables_dir: str) -> DataFr
     """
     # Training and scoring both read the features: materialise them once in the
     # checkpoint folder so the log is scanned and summarised a single time.
+    shared_root(spark)
     features = usage_features(common.usage_summary(spark, tables_dir)).checkpoint(eager=True)
     answers = latest_answers(tables.panel_labels(spark, tables_dir))
     params, consts = train_naive_bayes(features, answers)

@@ -9,16 +9,24 @@ executor can read what another wrote and a restarted job finds its state.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of this session.
+
+    Raises when none is configured on a cluster.  A ``local`` master runs on
+    one machine, where a local folder is shared by construction, so one is
+    created and set as the checkpoint folder when none is configured.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="audiencelens-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
