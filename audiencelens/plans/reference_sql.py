@@ -21,13 +21,17 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != MODEL)
 
 
-def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for job ``name``."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def with_model(text: str) -> str:
+    """``text`` with the shared relations substituted for the placeholder."""
     if PLACEHOLDER in text:
         text = text.replace(PLACEHOLDER, (SQL_DIR / f"{MODEL}.sql").read_text().rstrip())
     return text
 
 
+def reference_sql(name: str) -> str:
+    """The complete DuckDB statement for job ``name``."""
+    return with_model((SQL_DIR / f"{name}.sql").read_text())
+
+
 def all_reference_sql() -> dict[str, str]:
     return {n: reference_sql(n) for n in names()}
