@@ -2,9 +2,13 @@
 
 The source is any folder of Parquet files with the usage-line columns
 (``line_id, source_file, arrived_at, line``), read with Structured Streaming.
-Offsets and aggregation state are checkpointed under the job folder, the
-sinks are exactly-once (Spark's file sink for quarantined lines, a
-:class:`ChangelogTable` for keyed results), so a job stopped at any point and
+Each job is one streaming query whose ``foreachBatch`` quarantines the
+micro-batch's invalid lines and aggregates its valid ones.  The summary and
+the per-day totals are additive, so every micro-batch publishes only its own
+aggregate as a change set of a :class:`ChangelogTable` that adds them up; no
+cross-batch state is kept in the query, whatever the stream's lifetime.
+Source offsets are checkpointed under the job folder and a micro-batch whose
+id is already in a table's ledger is skipped, so a job stopped at any point and
 started again with the same folder neither loses nor double-counts lines.
 """
 
@@ -18,13 +22,14 @@ from pyspark.sql import types as T
 
 from audiencelens.functions.time import epoch_ms_to_day
 from audiencelens.operators.profiles import build_profiles
-from audiencelens.operators.reports import day_app_lateness
+from audiencelens.operators.reports import day_app_lateness, day_app_totals
 from audiencelens.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes
 from audiencelens.operators.store import profile_store_rows
 from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_LINES_SCHEMA
 from audiencelens.sources.usage_log import project_usage_fields, validate_usage_log
-from audiencelens.streaming.changelog import ChangelogTable
+from audiencelens.operators.summary import checked_sum
+from audiencelens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
 RUNNING_SUMMARY_SCHEMA = T.StructType(
     [
@@ -36,6 +41,14 @@ RUNNING_SUMMARY_SCHEMA = T.StructType(
     ]
 )
 
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 DAY_APP_SCHEMA = T.StructType(
     [
         T.StructField("day", T.StringType()),
@@ -72,7 +85,8 @@ def usage_line_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _run(writer, available_now: bool, timeout_s: int | None):
+def _run(lines: DataFrame, folders: StreamFolders, name: str, handle, available_now: bool, timeout_s: int | None):
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", folders.checkpoint(name))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination(timeout_s)
@@ -81,30 +95,43 @@ def _run(writer, available_now: bool, timeout_s: int | None):
     return query
 
 
-def start_quarantine(lines: DataFrame, folders: StreamFolders, available_now: bool = True, timeout_s: int | None = None):
-    """Write rejected lines with their reason to Parquet (Spark's exactly-once file sink)."""
-    rejected = validate_usage_log(lines)
-    writer = (
-        rejected.writeStream.format("parquet")
-        .option("path", folders.rejects)
-        .option("checkpointLocation", folders.checkpoint("quarantine"))
-        .outputMode("append")
+def _add_summary(grouped):
+    return grouped.agg(
+        F.sum("use_count").alias("use_count"),
+        F.sum("total_duration").alias("total_duration"),
+        F.max("last_event_ms").alias("last_event_ms"),
+        F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
     )
-    return _run(writer, available_now, timeout_s)
 
 
-def running_summary(lines: DataFrame) -> DataFrame:
-    """Streaming aggregation per ``(mdn, app_id)``: lines, duration and latest event time."""
-    events = project_usage_fields(lines, keep=())
-    return events.groupBy("mdn", "app_id").agg(
-        F.count(F.lit(1)).alias("use_count"),
-        F.sum("duration").alias("total_duration"),
-        F.max("event_ms").alias("last_event_ms"),
+def _add_day_app(grouped):
+    return grouped.agg(
+        F.sum("events").alias("events"),
+        F.sum("total_duration").alias("total_duration"),
+        F.sum("late_lines").alias("late_lines"),
+        F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
     )
 
 
+def rejects_table(spark: SparkSession, folders: StreamFolders) -> ChangelogTable:
+    """Quarantined lines of the stream, one change set per micro-batch."""
+    return ChangelogTable(spark, folders.rejects, ["line_id"], REJECT_SCHEMA)
+
+
 def summary_table(spark: SparkSession, folders: StreamFolders) -> ChangelogTable:
-    return ChangelogTable(spark, folders.table("usage_summary"), ["mdn", "app_id"], RUNNING_SUMMARY_SCHEMA)
+    """Running usage summary: per-batch aggregates added up per ``(mdn, app_id)``."""
+    return ChangelogTable(
+        spark, folders.table("usage_summary"), ["mdn", "app_id"], RUNNING_SUMMARY_SCHEMA, combine=_add_summary
+    )
+
+
+def batch_summary(batch: DataFrame) -> DataFrame:
+    """Aggregate of one micro-batch's valid lines per ``(mdn, app_id)``."""
+    return project_usage_fields(batch, keep=()).groupBy("mdn", "app_id").agg(
+        F.count(F.lit(1)).alias("use_count"),
+        checked_sum("duration").alias("total_duration"),
+        F.max("event_ms").alias("last_event_ms"),
+    )
 
 
 def published_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -115,6 +142,10 @@ def published_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     )
 
 
+def _quarantine(rejects: ChangelogTable, batch: DataFrame, batch_id: int) -> None:
+    rejects.append(validate_usage_log(batch), batch_id)
+
+
 def run_summary_stream(
     spark: SparkSession,
     lines: DataFrame,
@@ -124,18 +155,17 @@ def run_summary_stream(
 ) -> DataFrame:
     """Maintain the usage summary from a stream of usage lines; returns the published summary."""
     table = summary_table(spark, folders)
+    rejects = rejects_table(spark, folders)
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        table.append(changes, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.committed_batches():
+            return
+        batch.persist()
+        _quarantine(rejects, batch, batch_id)
+        table.append(batch_summary(batch), batch_id)
+        batch.unpersist()
 
-    start_quarantine(lines, folders, available_now, timeout_s)
-    writer = (
-        running_summary(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", folders.checkpoint("usage_summary"))
-    )
-    _run(writer, available_now, timeout_s)
+    _run(lines, folders, "usage_summary", handle, available_now, timeout_s)
     return published_summary(spark, folders)
 
 
@@ -150,27 +180,23 @@ def run_day_app_stream(
     """Per UTC event day and app: on-time lines and duration, late lines counted apart.
 
     A line is on time when it arrived before its event day's end plus
-    ``grace_hours``.  The flag depends on the line alone, so the totals do
-    not depend on batch boundaries; the state holds one row per day and app.
+    ``grace_hours``, a property of the line alone, so a day's on-time totals
+    stop changing once arrivals pass its close and the totals never depend on
+    batch boundaries.
     """
-    table = ChangelogTable(spark, folders.table("day_app_usage"), ["day", "app_id"], DAY_APP_SCHEMA)
-    events = project_usage_fields(lines, keep=("arrived_at",))
-    flagged = day_app_lateness(events, grace_hours * 3_600_000)
-    totals = flagged.groupBy("day", "app_id").agg(
-        F.count(F.when(F.col("on_time"), F.lit(1))).alias("events"),
-        F.coalesce(F.sum(F.when(F.col("on_time"), F.col("duration"))), F.lit(0).cast("long")).alias("total_duration"),
-        F.count(F.when(~F.col("on_time"), F.lit(1))).alias("late_lines"),
-    )
+    table = ChangelogTable(spark, folders.table("day_app_usage"), ["day", "app_id"], DAY_APP_SCHEMA, combine=_add_day_app)
+    rejects = rejects_table(spark, folders)
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        table.append(changes, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.committed_batches():
+            return
+        batch.persist()
+        _quarantine(rejects, batch, batch_id)
+        events = project_usage_fields(batch, keep=("arrived_at",))
+        table.append(day_app_totals(day_app_lateness(events, grace_hours * 3_600_000)), batch_id)
+        batch.unpersist()
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", folders.checkpoint("day_app_usage"))
-    )
-    _run(writer, available_now, timeout_s)
+    _run(lines, folders, "day_app_usage", handle, available_now, timeout_s)
     return table.read()
 
 
@@ -185,19 +211,23 @@ def run_profile_stream(
 ) -> DataFrame:
     """Keep profiles and the keyed store current while usage lines stream in; returns the store.
 
-    After each micro-batch, every subscriber whose summary changed gets its
-    profile recomputed over all of its lines received so far (same fold and
-    rounding as the batch job) and upserted into the store.
+    After each micro-batch, every subscriber with lines in it gets its profile
+    recomputed over all of its lines received so far (same fold and rounding
+    as the batch job) and upserted into the store.
     """
     summary = summary_table(spark, folders)
+    rejects = rejects_table(spark, folders)
     small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
     store = ChangelogTable(
         spark, folders.table("profile_store"), ["mdn"], STORE_SCHEMA, base=initial_store.select("mdn", *SCORES)
     )
 
-    def refresh(changes: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in store.committed_batches():
             return
+        batch.persist()
+        _quarantine(rejects, batch, batch_id)
+        changes = batch_summary(batch)
         summary.append(changes, batch_id)
         touched = changes.select("mdn").distinct()
         rows = summary.read().join(touched, "mdn", "left_semi")
@@ -206,13 +236,7 @@ def run_profile_stream(
         )
         profiles = build_profiles(attach_weights(current, weights, with_name=False, broadcast=small_weights))
         store.append(profile_store_rows(profiles), batch_id)
+        batch.unpersist()
 
-    start_quarantine(lines, folders, available_now, timeout_s)
-    writer = (
-        running_summary(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(refresh)
-        .option("checkpointLocation", folders.checkpoint("profile_refresh"))
-    )
-    _run(writer, available_now, timeout_s)
+    _run(lines, folders, "profile_refresh", handle, available_now, timeout_s)
     return store.read()

@@ -25,7 +25,14 @@ from audiencelens.plans.runs import (
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_LINES_SCHEMA
 from audiencelens.sources.app_weights import current_weights
 from audiencelens.sources.usage_log import project_usage_fields
-from audiencelens.streaming.jobs import StreamFolders, run_day_app_stream, run_profile_stream, run_summary_stream, usage_line_stream
+from audiencelens.streaming.jobs import (
+    StreamFolders,
+    rejects_table,
+    run_day_app_stream,
+    run_profile_stream,
+    run_summary_stream,
+    usage_line_stream,
+)
 from tests.helpers import rows_of, usage_line, weight_frame
 
 UTC = dt.timezone.utc
@@ -88,8 +95,7 @@ def test_summary_stream_equals_batch_and_survives_restart(spark, lines, scratch)
     # a run with nothing new changes nothing
     again = run_summary_stream(spark, usage_line_stream(spark, source), folders)
     assert rows_of(again) == rows_of(result)
-    rejects = spark.read.parquet(folders.rejects)
-    assert rejects.count() == 6
+    assert rejects_table(spark, folders).read().count() == 6
 
 
 def test_day_app_stream_equals_batch(spark, lines, scratch):
