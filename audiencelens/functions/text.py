@@ -113,11 +113,6 @@ def is_integer_text(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull(), F.lit(False))
 
 
-def parse_integer(text: Column) -> Column:
-    """Integer value of a text accepted by :func:`is_integer_text`, else NULL."""
-    return F.when(is_integer_text(text), text.try_cast("bigint"))
-
-
 def parse_float32(text: Column) -> Column:
     """Nearest 32-bit float to a finite decimal text, else NULL."""
     value = text.try_cast("float")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions.time import epoch_day_number, epoch_ms_to_day
-from audiencelens.schemas import USAGE_SUMMARY_COLUMNS
 
 
 def checked_sum(col: str) -> Column:
@@ -81,21 +80,3 @@ def drop_repeated_lines(events_with_line: DataFrame) -> DataFrame:
 def drop_empty(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` has length greater than zero; spaces are not empty."""
     return df.where(F.length(F.col(column)) > 0)
-
-
-def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Add ``new`` summary rows into ``old``: counts and durations add, the later day wins."""
-    o = old.select(*USAGE_SUMMARY_COLUMNS)
-    n = new.select(*[F.col(c).alias("n_" + c) for c in USAGE_SUMMARY_COLUMNS])
-    joined = o.join(
-        n, (o["mdn"] == n["n_mdn"]) & (o["app_id"] == n["n_app_id"]), "full_outer"
-    )
-    zero = F.lit(0).cast("long")
-    total = F.coalesce(F.col("total_duration"), zero) + F.coalesce(F.col("n_total_duration"), zero)
-    return joined.select(
-        F.greatest("day", "n_day").alias("day"),
-        F.coalesce("mdn", "n_mdn").alias("mdn"),
-        F.coalesce("app_id", "n_app_id").alias("app_id"),
-        (F.coalesce(F.col("use_count"), zero) + F.coalesce(F.col("n_use_count"), zero)).alias("use_count"),
-        total.alias("total_duration"),
-    )

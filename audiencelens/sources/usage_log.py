@@ -133,10 +133,3 @@ def project_usage_fields(
     valid = lines.select(*dict.fromkeys(keep + ("line",))).where(check)
     split = valid.select(*keep, text.split_fields("line", layout.sep).alias("_fields"))
     return split.select(*keep, *_typed(F.col("_fields"), layout))
-
-
-def split_valid_and_rejected(
-    lines: DataFrame, layout: UsageLayout = DEFAULT_LAYOUT, keep: tuple[str, ...] = ("line_id",)
-) -> tuple[DataFrame, DataFrame]:
-    """Usage events of the valid lines and the rejected lines with their reason."""
-    return project_usage_fields(lines, layout, keep), validate_usage_log(lines, layout)

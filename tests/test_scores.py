@@ -5,7 +5,6 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from audiencelens.functions.scores import float32_shares, round_half_up_3, score_text
 
