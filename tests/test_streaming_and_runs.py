@@ -159,3 +159,28 @@ def test_summary_merge_rerun_does_not_double_count(spark, lines, scratch):
     once = merge_daily_summaries(spark, lines, folders)
     twice = merge_daily_summaries(spark, lines, folders)
     assert rows_of(once) == rows_of(_batch_summary(lines)) == rows_of(twice)
+
+
+def test_profile_file_load_is_idempotent(spark, data_root, scratch):
+    from audiencelens.plans.runs import load_profile_files
+    from audiencelens.sources import tables
+
+    folder = f"{data_root}/sf0.001"
+    folders = RunFolders(os.path.join(scratch, "load"))
+    lines, store = tables.profile_lines(spark, folder), tables.profile_store(spark, folder)
+    once = rows_of(load_profile_files(spark, lines, store, folders))
+    twice = rows_of(load_profile_files(spark, lines, store, folders))
+    assert once == twice
+    assert all("''," not in r[:4] for r in once)
+
+
+def test_weight_refresh_empty_and_missing(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from audiencelens.plans.runs import refresh_weights
+    from audiencelens.sources import tables
+
+    empty = spark.createDataFrame([], "line_no bigint, line string")
+    assert refresh_weights(spark, empty, RunFolders(os.path.join(scratch, "w"))).count() == 0
+    with pytest.raises(AnalysisException):
+        tables.app_weight_lines(spark, os.path.join(scratch, "missing")).count()
