@@ -48,7 +48,12 @@ def float32_shares_sql(cols: Sequence[str]) -> list[str]:
 
 def float32_shares(cols: Sequence[str]) -> list[Column]:
     """Columns of :func:`float32_shares_sql` for SQL column expressions ``cols``."""
-    return [F.expr(e) for e in float32_shares_sql(tuple(cols))]
+    return list(_float32_share_columns(tuple(cols)))
+
+
+@lru_cache(maxsize=None)
+def _float32_share_columns(cols: tuple[str, ...]) -> tuple[Column, ...]:
+    return tuple(F.expr(e) for e in float32_shares_sql(cols))
 
 
 def _fold_step_sql(names: Sequence[str], duration: str) -> list[str]:
@@ -81,6 +86,7 @@ def fold_profile_sql(apps: str = "apps", duration: str = "total_duration") -> st
     return f"aggregate(slice({apps}, 2, size({apps})), {init}, (acc, x) -> {step})"
 
 
+@lru_cache(maxsize=None)
 def fold_profile(apps: str = "apps", duration: str = "total_duration") -> Column:
     """Column of :func:`fold_profile_sql`."""
     return F.expr(fold_profile_sql(apps, duration))
@@ -104,6 +110,7 @@ def round_half_up_3_sql(x: str) -> str:
     return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < 0 AND {r} != 0 THEN -{r} ELSE {r} END"
 
 
+@lru_cache(maxsize=None)
 def round_half_up_3(x: str) -> Column:
     """Column of :func:`round_half_up_3_sql` for the SQL expression ``x``."""
     return F.expr(round_half_up_3_sql(x))
@@ -126,6 +133,7 @@ def score_text_sql(x: str) -> str:
     )
 
 
+@lru_cache(maxsize=None)
 def score_text(x: str) -> Column:
     """Column of :func:`score_text_sql` for the SQL expression ``x``."""
     return F.expr(score_text_sql(x))
