@@ -49,8 +49,9 @@ def split_fields(line: Column | str, sep: str = "|") -> Column:
 def kept_field_count(line: Column | str, fields: Column, sep: str = "|") -> Column:
     """Number of fields left once trailing empty fields are dropped.
 
-    A blank line counts as one (empty) field and a line made only of separators
-    as zero, matching how the producers of these files count fields.
+    A blank line counts as one (empty) field, a line made only of separators
+    as zero, and a missing (NULL) line as zero, matching how the producers of
+    these files count fields.
     """
     line = _col(line)
     if len(sep) == 1:
@@ -58,13 +59,13 @@ def kept_field_count(line: Column | str, fields: Column, sep: str = "|") -> Colu
         trailing = F.length(line) - F.length(stripped)
         return (
             F.when((F.length(stripped) == 0) & (F.length(line) > 0), F.lit(0))
-            .otherwise(F.size(fields) - trailing)
+            .otherwise(F.coalesce(F.size(fields) - trailing, F.lit(0)))
             .cast("int")
         )
     stripped = F.regexp_replace(line, "(?:" + separator_regex(sep) + ")+\\z", "")
     return (
         F.when((F.length(stripped) == 0) & (F.length(line) > 0), F.lit(0))
-        .otherwise(F.size(F.split(stripped, separator_regex(sep), -1)))
+        .otherwise(F.coalesce(F.size(F.split(stripped, separator_regex(sep), -1)), F.lit(0)))
         .cast("int")
     )
 

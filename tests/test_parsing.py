@@ -113,3 +113,11 @@ def test_fail_mode_stops_on_invalid_line(spark):
     with pytest.raises(Exception, match="too_few_fields"):
         project_usage_fields(df, on_error="fail").collect()
     assert project_usage_fields(usage_frame(spark, [GOOD]), on_error="fail").count() == 1
+
+
+def test_missing_line_is_rejected_not_lost(spark):
+    df = spark.createDataFrame([(1, "f", None)], "line_id bigint, source_file string, line string")
+    assert [(r.line_id, r.reason) for r in validate_usage_log(df).collect()] == [(1, "too_few_fields")]
+    assert project_usage_fields(df).count() == 0
+    w = weight_frame(spark, [None])
+    assert [r.problem for r in classify_weight_lines(w).collect()] == ["too_few_fields"]
