@@ -150,8 +150,16 @@ def load_profile_files(
 
 
 def arrival_days(usage_lines: DataFrame) -> list[str]:
-    """Distinct UTC arrival dates ``yyyyMMdd`` in ascending order (one per batch)."""
-    days = usage_lines.select(timestamp_to_day(F.col("arrived_at")).alias("d")).distinct().orderBy("d")
+    """Distinct UTC arrival dates ``yyyyMMdd`` in ascending order (one per batch).
+
+    Lines without an arrival time belong to no batch.
+    """
+    days = (
+        usage_lines.select(timestamp_to_day(F.col("arrived_at")).alias("d"))
+        .where(F.col("d").isNotNull())
+        .distinct()
+        .orderBy("d")
+    )
     return [r["d"] for r in days.collect()]
 
 
