@@ -85,9 +85,27 @@ def usage_line_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def _run(lines: DataFrame, folders: StreamFolders, name: str, handle, available_now: bool, timeout_s: int | None):
+def _run(
+    lines: DataFrame,
+    folders: StreamFolders,
+    name: str,
+    handle,
+    available_now: bool,
+    timeout_s: int | None,
+    processing_time: str | None = None,
+):
+    """Start the job's one query: drain what is available and stop, or keep running.
+
+    With ``available_now=False`` the query keeps running (every
+    ``processing_time``, e.g. ``"1 minute"``, or as fast as data arrives) and
+    the started query is returned to the caller.
+    """
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", folders.checkpoint(name))
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    query = writer.start()
     if available_now:
         query.awaitTermination(timeout_s)
         if query.exception() is not None:
@@ -152,8 +170,14 @@ def run_summary_stream(
     folders: StreamFolders,
     available_now: bool = True,
     timeout_s: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
-    """Maintain the usage summary from a stream of usage lines; returns the published summary."""
+    """Maintain the usage summary from a stream of usage lines.
+
+    Returns the published summary once the available input is drained, or,
+    with ``available_now=False``, the running query (read the result with
+    :func:`published_summary`).
+    """
     table = summary_table(spark, folders)
     rejects = rejects_table(spark, folders)
 
@@ -165,8 +189,8 @@ def run_summary_stream(
         table.append(batch_summary(batch), batch_id)
         batch.unpersist()
 
-    _run(lines, folders, "usage_summary", handle, available_now, timeout_s)
-    return published_summary(spark, folders)
+    query = _run(lines, folders, "usage_summary", handle, available_now, timeout_s, processing_time)
+    return published_summary(spark, folders) if available_now else query
 
 
 def run_day_app_stream(
@@ -176,6 +200,7 @@ def run_day_app_stream(
     grace_hours: int = 48,
     available_now: bool = True,
     timeout_s: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Per UTC event day and app: on-time lines and duration, late lines counted apart.
 
@@ -196,8 +221,8 @@ def run_day_app_stream(
         table.append(day_app_totals(day_app_lateness(events, grace_hours * 3_600_000)), batch_id)
         batch.unpersist()
 
-    _run(lines, folders, "day_app_usage", handle, available_now, timeout_s)
-    return table.read()
+    query = _run(lines, folders, "day_app_usage", handle, available_now, timeout_s, processing_time)
+    return table.read() if available_now else query
 
 
 def run_profile_stream(
@@ -208,6 +233,7 @@ def run_profile_stream(
     folders: StreamFolders,
     available_now: bool = True,
     timeout_s: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Keep profiles and the keyed store current while usage lines stream in; returns the store.
 
@@ -238,5 +264,5 @@ def run_profile_stream(
         store.append(profile_store_rows(profiles), batch_id)
         batch.unpersist()
 
-    _run(lines, folders, "profile_refresh", handle, available_now, timeout_s)
-    return store.read()
+    query = _run(lines, folders, "profile_refresh", handle, available_now, timeout_s, processing_time)
+    return store.read() if available_now else query

@@ -184,3 +184,19 @@ def test_weight_refresh_empty_and_missing(spark, scratch):
     assert refresh_weights(spark, empty, RunFolders(os.path.join(scratch, "w"))).count() == 0
     with pytest.raises(AnalysisException):
         tables.app_weight_lines(spark, os.path.join(scratch, "missing")).count()
+
+
+def test_summary_stream_keeps_running_until_stopped(spark, lines, scratch):
+    from audiencelens.streaming.jobs import published_summary
+
+    source = os.path.join(scratch, "source")
+    _write_stream_files(spark, lines, source, 3)
+    folders = StreamFolders(os.path.join(scratch, "job"))
+    query = run_summary_stream(
+        spark, usage_line_stream(spark, source), folders, available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(published_summary(spark, folders)) == rows_of(_batch_summary(lines))
