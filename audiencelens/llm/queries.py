@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import exact, lines, mixing, simhash
+from audiencelens.llm import embeddings, exact, lines, mixing, pieces, simhash, urls
 from audiencelens.sources.tables import read_table
 
 
@@ -34,3 +36,35 @@ def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of identical texts and whether it is the one that stays, the latest."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
     return exact.exact_duplicates(docs, keep="largest")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates and its group of them."""
+    vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return embeddings.near_duplicate_vectors(vectors, min_cosine=0.95)
+
+
+URL_RULES = [
+    urls.Rule(urls.ALLOW, "org", "/"),
+    urls.Rule(urls.BLOCK, "example.org", "/es/"),
+    urls.Rule(urls.BLOCK, "example.org", "/en/1"),
+    urls.Rule(urls.ALLOW, "com", "/fr/"),
+    urls.Rule(urls.BLOCK, "com", "/de/"),
+]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page may be used, by URL rules and by the page's other addresses."""
+    return urls.judge_pages(read_table(spark, tables_dir, "pages", "page_id", "url", "html"), URL_RULES)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives back its text.
+
+    ``model`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    docs = pieces.decode(pieces.encode(docs, model), model, text="decoded")
+    same = F.col("text").eqNullSafe(F.col("decoded"))
+    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("exact"))
