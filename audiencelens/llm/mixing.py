@@ -98,3 +98,8 @@ def mix_sources(
     extra = F.coalesce(F.col("slot") <= F.col("last_slot"), F.lit(False)).cast("int")
     rows = rows.withColumn("repetitions", F.col("whole") + extra).withColumn("taken", F.col("size") * F.col("repetitions"))
     return rows.select(*(F.col("row")[c].alias(c) for c in df.columns if c not in ADDED), *ADDED)
+
+
+def repeated(mixed: DataFrame) -> DataFrame:
+    """The rows of ``mix_sources`` as often as the mix takes them."""
+    return mixed.select("*", F.explode(F.array_repeat(F.lit(0), F.col("repetitions"))).alias("copy")).drop("copy")

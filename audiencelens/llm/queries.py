@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiencelens.llm import embeddings, exact, lines, mixing, pieces, simhash, urls
+from audiencelens.llm import embeddings, exact, language, licenses, lines, mixing, pieces, quality, simhash, urls
 from audiencelens.sources.tables import read_table
 
 
@@ -68,3 +68,26 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None =
     docs = pieces.decode(pieces.encode(docs, model), model, text="decoded")
     same = F.col("text").eqNullSafe(F.col("decoded"))
     return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("exact"))
+
+
+def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, and whether it stays."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    scored = quality.score_quality(docs, quality.train(docs))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def documents_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language; one document in four teaches nothing, to judge the rest by."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify_language(docs.drop("lang"), model).drop("text")
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in each document, and the families that a comparison confirms."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = licenses.find_licenses(docs, licenses.train(docs)).drop("text")
+    confirmed = F.transform(F.filter("licenses", lambda n: n["confirmed"]), lambda n: n["family"])
+    return found.withColumn("families", F.array_sort(F.array_distinct(confirmed)))

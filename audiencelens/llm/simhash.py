@@ -123,11 +123,41 @@ def near_duplicates(
     repeat an id are each returned.  A row without an id takes its group's
     component, which is null when no row of the group has an id.
     """
-    prints = saved(with_fingerprints(df.select(F.col(id).alias("id"), F.col(text).alias("text")), "text", words_per_shingle).drop("text"))
+    found = _judged(df, id, text, words_per_shingle, max_bits)
+    return found.select(F.col("id").alias(id), "fingerprint", "component_id")
+
+
+def _judged(df: DataFrame, id: str, text: str, words_per_shingle: int, max_bits: int) -> DataFrame:
+    rows = df.select(F.col(id).alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
+    prints = saved(with_fingerprints(rows, words_per_shingle=words_per_shingle).drop("text"))
+    return prints.join(fingerprint_groups(prints, max_bits), "fingerprint")
+
+
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, smallest, component_id``: the smallest id that has it, and that of all it is linked to."""
     smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("smallest"))
     groups = connected_components(fingerprint_links(smallest, max_bits=max_bits))
     groups = smallest.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     groups = groups.withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = groups.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    found = groups.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+    return groups.join(lowest, "component").select("fingerprint", "smallest", "component_id")
+
+
+def without_near_duplicates(
+    df: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    words_per_shingle: int = 3,
+    max_bits: int = 3,
+) -> DataFrame:
+    """The rows of ``df`` that are alone or have the smallest id of their group, with the same columns.
+
+    Rows of a group that repeat its smallest id all stay.  Rows without an id
+    stay when no row of their group has one.
+    """
+    found = _judged(df, id, text, words_per_shingle, max_bits)
+    kept = found.where(F.col("id").eqNullSafe(F.col("component_id")))
+    kept = kept.select(F.col("id").alias("kept_id"), F.col("body").alias("kept_body"))
+    rows = df.select(F.col(id).alias("id"), F.xxhash64(text).alias("body"), F.struct("*").alias("row"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("body") == F.col("kept_body"))
+    return rows.join(kept, same, "left_semi").select("row.*")
