@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,10 +139,12 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -
     ``und`` with score 0, not accepted.  Columns of these names are replaced.
     """
 
-    @F.pandas_udf("struct<lang:string,score:double>")
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
         for texts in batches:
-            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"]).astype({"lang": object, "score": float})
+            found = (dict(zip(("lang", "score"), model.predict(t.as_py()))) for t in texts)
+            yield pa.array(found, kind, size=len(texts))
 
     names = {"lang_pred", "score", "accepted"}
     kept = [F.col("row")[c].alias(c) for c in df.columns if c not in names]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,12 +163,13 @@ def find_licenses(df: DataFrame, model: LicenseModel, text: str = "text", name:
     Whole texts are scanned.  Null and empty texts have none.  A column of that
     ``name`` is replaced.
     """
-    kind = "array<struct<paragraph:int,family:string,score:double,confirmed:boolean>>"
     keys = ("paragraph", "family", "score", "confirmed")
 
-    @F.pandas_udf(kind)
-    def notices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<struct<paragraph:int,family:string,score:double,confirmed:boolean>>")
+    def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct(zip(keys, (pa.int32(), pa.string(), pa.float64(), pa.bool_()))))
         for texts in batches:
-            yield pd.Series([[dict(zip(keys, n)) for n in model.find(t)] for t in texts], dtype=object)
+            found = ([dict(zip(keys, n)) for n in model.find(t.as_py())] for t in texts)
+            yield pa.array(found, kind, size=len(texts))
 
     return df.withColumn(name, notices(F.col(text)))

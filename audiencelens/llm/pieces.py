@@ -20,12 +20,14 @@ pieces, so that every text is decoded to exactly what was encoded.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import cached_property
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 # Encoded words, and tested pairs of pieces, that a Python worker remembers in each generation of its memory.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class Memory:
@@ -59,6 +61,7 @@ class Memory:
 class Pieces:
     """A SentencePiece vocabulary; small enough to be sent to every executor with the code."""
 
+    digest: str
     texts: list[str]
     scores: list[float]
     unknown: int
@@ -66,21 +69,23 @@ class Pieces:
     matchable: list[bool]
     unigram: bool
     prefix_space: bool
-    words: Memory = field(default_factory=Memory, repr=False)
-    pairs: Memory = field(default_factory=Memory, repr=False)
+    words: Memory = field(default_factory=Memory, init=False, repr=False)
+    pairs: Memory = field(default_factory=Memory, init=False, repr=False)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
         """Read a ``.model`` file.  Models that rewrite characters or drop spaces are refused."""
-        model = model_format.ModelProto()
         with open(path, "rb") as file:
-            model.ParseFromString(file.read())
+            data = file.read()
+        model = model_format.ModelProto()
+        model.ParseFromString(data)
         rules = model.normalizer_spec
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only models that keep every character can be decoded exactly")
         kinds = model_format.ModelProto.SentencePiece
         at = {p.piece: i for i, p in enumerate(model.pieces)}
         return cls(
+            digest=hashlib.sha256(data).hexdigest(),
             texts=[p.piece for p in model.pieces],
             scores=[p.score for p in model.pieces],
             unknown=next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN),
@@ -90,9 +95,8 @@ class Pieces:
             prefix_space=rules.add_dummy_prefix,
         )
 
-    def __getstate__(self) -> dict:
-        fields = ("texts", "scores", "unknown", "bytes_at", "matchable", "unigram", "prefix_space")
-        return {name: getattr(self, name) for name in fields} | {"words": Memory(), "pairs": Memory()}
+    def __reduce__(self):
+        return _same_pieces, (self.digest, *(getattr(self, f.name) for f in fields(self) if f.init and f.name != "digest"))
 
     @cached_property
     def ids(self) -> dict[str, int]:
@@ -102,6 +106,10 @@ class Pieces:
     def costs(self) -> dict[str, float]:
         return {t: -self.scores[i] for t, i in self.ids.items()}
 
+    @cached_property
+    def beginnings(self) -> set[str]:
+        return {t[:n] for t in self.ids for n in range(1, len(t))}
+
     @cached_property
     def unknown_cost(self) -> float:
         return max(self.costs.values(), default=0.0) + 10
@@ -131,10 +139,15 @@ class Pieces:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging leaves a border between ``left`` and ``right``; a start is an empty ``left``."""
-        known = self.pairs.get((left, right))
+        after = self.ids.get(right)
+        if after is None:
+            return True  # an unknown character merges with nothing
+        before = self.ids.get(left, -1)
+        key = before * len(self.texts) + after
+        known = self.pairs.get(key)
         if known is None:
-            known = self.merged(left + right) == ([left, right] if left else [right])
-            self.pairs.put((left, right), known)
+            known = self.merged(left + right) == [left, right] if before >= 0 else self.merged(right) == [right]
+            self.pairs.put(key, known)
         return known
 
     def stream(self, text: str) -> Iterator[str]:
@@ -156,8 +169,11 @@ class Pieces:
                         last[end], paid[end] = piece, cost
                 elif end not in last:
                     piece = text[begin:end]
-                    if (piece in costs or end == begin + 1) and self.may_follow(before, piece):
-                        last[end] = piece
+                    if piece in costs or end == begin + 1:
+                        if self.may_follow(before, piece):
+                            last[end] = piece
+                    elif piece not in self.beginnings:
+                        break
             if begin - start >= 2 * longest:
                 done = self._common_boundary(last, start, begin + 1)
                 if done > start:
@@ -185,39 +201,38 @@ class Pieces:
             end -= len(out[-1])
         return out[::-1]
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        out: list[int] = []
-        for piece in self.stream(word):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out += self._bytes(piece)
-        return tuple(out)
-
-    def _bytes(self, text: str) -> list[int]:
-        return [self.bytes_at[b] for b in text.encode("utf-8", "replace")] if self.bytes_at else [self.unknown]
-
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        out: list[int] = []
-        words = self.words
-        recent = words.new
-        for k, part in enumerate(text.split(SPACE)):
+    def _word(self, word: str) -> bytes:
+        found = self.words.get(word)
+        if found is None:
+            parts = self.stream(word)
+            found = b"".join(self.packed[p] if p in self.ids else self._packed_bytes(p) for p in parts)
+            if len(word) <= 4 * self.longest:
+                self.words.put(word, found)
+        return found
+
+    @cached_property
+    def packed(self) -> dict[str, bytes]:
+        return {t: np.int32(i).tobytes() for t, i in self.ids.items()}
+
+    def _packed_bytes(self, text: str) -> bytes:
+        ids = [self.bytes_at[b] for b in text.encode("utf-8", "replace")] if self.bytes_at else [self.unknown]
+        return np.array(ids, np.int32).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``."""
+        out = []
+        for k, part in enumerate(text.split(SPACE) if text else []):
             if k:
-                out += self._bytes(SPACE)
+                out.append(self._packed_bytes(SPACE))
             part = part.replace(" ", SPACE)
             if not k and self.prefix_space:
                 part = SPACE + part
-            for word in self.words_of.findall(part):
-                found = recent.get(word) or words.get(word)
-                if found is None:
-                    found = self._word(word)
-                    if len(word) <= 4 * self.longest:
-                        words.put(word, found)
-                        recent = words.new
-                out += found
-        return out
+            words = self.words_of.findall(part)
+            found = list(map(self.words.new.get, words))
+            if None in found:
+                found = [self._word(w) if f is None else f for w, f in zip(words, found)]
+            out += found
+        return np.frombuffer(b"".join(out), np.int32)
 
     @cached_property
     def raw(self) -> list[bytes]:
@@ -227,26 +242,50 @@ class Pieces:
         raw[self.unknown] = " ⁇ ".encode()
         return raw
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ``ids`` stand for."""
+        ids = ids.tolist()
         text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix_space and text.startswith(" ") else text
 
 
-def encode(df: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``df`` with the piece ids of ``text`` in the array column ``ids``, replacing any of that name.
+# The last vocabulary that this Python process was sent, with what it remembers from earlier tasks.
+_latest: list[Pieces] = []
+
+
+def _same_pieces(digest: str, *rest) -> Pieces:
+    if not _latest or _latest[0].digest != digest:
+        _latest[:] = [Pieces(digest, *rest)]
+    return _latest[0]
+
+
+def encode(df: DataFrame, model: str, text: str = "text", ids: str = "ids", exact: str | None = None) -> DataFrame:
+    """``df`` with the piece ids of ``text`` in the array column ``ids``.
 
     ``model`` is the path of a SentencePiece ``.model`` file that Spark's driver
     can read.  Whole texts are encoded.  A null text has null ids, an empty one
-    has none.
+    has none.  If ``exact`` names a column, it tells whether decoding the ids
+    gives back the text.  Columns of these names are replaced.
     """
     pieces = Pieces.load(model)
+    check = exact is not None
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([None if t is None else pieces.encode(t) for t in texts], dtype=object)
+            found, same = [], []
+            for t in texts:
+                t = t.as_py() or ""
+                found.append(pieces.encode(t))
+                same.append(pieces.decode(found[-1]) == t if check else None)
+            ends = pa.array(np.cumsum([0, *map(len, found)], dtype=np.int32))
+            joined = pa.array(np.concatenate([*found, np.zeros(0, np.int32)]))
+            columns = [pa.ListArray.from_arrays(ends, joined, mask=texts.is_null()), pa.array(same, pa.bool_())]
+            yield pa.StructArray.from_arrays(columns, ["ids", "exact"])
 
-    return df.withColumn(ids, encoded(F.col(text)))
+    added = {ids: "ids"} | ({exact: "exact"} if check else {})
+    rows = df.select(F.struct(*(c for c in df.columns if c not in added)).alias("row"), encoded(F.col(text)).alias("found"))
+    return rows.select("row.*", *(F.col(f"found.{part}").alias(name) for name, part in added.items()))
 
 
 def decode(df: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -256,10 +295,12 @@ def decode(df: DataFrame, model: str, ids: str = "ids", text: str = "text") -> D
     """
     pieces = Pieces.load(model)
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            yield pd.Series([None if r is None else pieces.decode(r) for r in rows], dtype=object)
+            ids, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
+            found = (pieces.decode(ids[a:b]) if ok else None for a, b, ok in zip(ends, ends[1:], rows.is_valid().to_pylist()))
+            yield pa.array(found, pa.string(), size=len(rows))
 
     return df.withColumn(text, decoded(F.col(ids)))
 

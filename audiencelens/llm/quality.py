@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +94,10 @@ def votes_on(m: dict[str, float]) -> list[int]:
     ]
 
 
+def _pattern(m: dict[str, float]) -> str:
+    return ",".join(map(str, votes_on(m)))
+
+
 def trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns: how likely each is good, and each labeller's accuracy.
 
@@ -153,13 +157,14 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 4
     documents are in it, and picked by a hash of the id.
     """
 
-    @F.pandas_udf("string")
-    def vote(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([",".join(map(str, votes_on(measures(t or "")))) for t in texts], dtype=object)
+            found = (_pattern(measures(t.as_py() or "")) for t in texts)
+            yield pa.array(found, pa.string(), size=len(texts))
 
-    voted = df.select(F.col(id).alias("id"), F.col(text).alias("text"), vote(F.col(text)).alias("pattern"))
-    counted = voted.groupBy("pattern").count().collect()
+    rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    counted = rows.groupBy(vote("text").alias("pattern")).count().collect()
     if not counted:
         return QualityModel(np.zeros(BUCKETS + SUMMARY_BUCKETS * len(LABELLERS)), 0.0, {})
     patterns = np.array([[int(v) for v in r["pattern"].split(",")] for r in counted])
@@ -167,19 +172,25 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 4
     likely, accuracy = trust(patterns, counts)
     # Each pattern gives in proportion to the root of its size, so common ones don't crowd out the rest.
     wanted = np.maximum(np.sqrt(counts) / np.sqrt(counts).sum() * sample, 1)
-    rates = [(r["pattern"], float(min(1, w / c)), float(p)) for r, w, c, p in zip(counted, wanted, counts, likely)]
-    rates = df.sparkSession.createDataFrame(rates, "pattern string, rate double, likely double")
+    rates = {r["pattern"]: (min(1.0, w / c), float(p)) for r, w, c, p in zip(counted, wanted, counts, likely)}
+
+    @F.arrow_udf("struct<columns:array<int>,values:array<double>,likely:double>")
+    def example(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        kind = pa.struct([("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())), ("likely", pa.float64())])
+
+        def of(text: str | None, spot: float) -> dict | None:
+            if not text or text.isspace():
+                return None
+            rate, likely = rates[_pattern(m := measures(text))]
+            return dict(zip(("columns", "values", "likely"), (*features(text, m), likely))) if spot < rate else None
 
-    @F.pandas_udf("struct<columns:array<int>,values:array<double>>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        found = [features(t, measures(t)) for t in texts]
-        return pd.DataFrame({"columns": [c for c, _ in found], "values": [v for _, v in found]})
+        for texts, spots in batches:
+            yield pa.array((of(t.as_py(), s.as_py()) for t, s in zip(texts, spots)), kind, size=len(texts))
 
     spot = F.pmod(F.xxhash64(F.lit("quality"), "id"), F.lit(1 << 30)) / float(1 << 30)
-    picked = voted.join(F.broadcast(rates), "pattern").where((spot < F.col("rate")) & F.col("text").rlike(r"\S"))
-    picked = picked.select(hashed("text").alias("x"), "likely").limit(2 * sample).collect()
+    picked = rows.select(example("text", spot).alias("x")).where(F.col("x").isNotNull()).select("x.*").limit(2 * sample).collect()
     good = np.array([r["likely"] for r in picked])
-    data = Sparse.of([(r["x"]["columns"], r["x"]["values"]) for r in picked])
+    data = Sparse.of([(r["columns"], r["values"]) for r in picked])
     weights, bias = train_softmax(data, np.stack([1 - good, good], axis=1), BUCKETS + SUMMARY_BUCKETS * len(LABELLERS))
     accuracies = {name: (float(a), float(b)) for name, (a, b) in zip(LABELLERS, accuracy)}
     return QualityModel(weights[:, 1] - weights[:, 0], float(bias[1] - bias[0]), accuracies)
@@ -191,10 +202,10 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", name:
     A column of that ``name`` is replaced.
     """
 
-    @F.pandas_udf("double")
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([model.score(t) for t in texts], dtype=float)
+            yield pa.array((model.score(t.as_py()) for t in texts), pa.float64(), size=len(texts))
 
     return df.withColumn(name, scores(F.col(text)))
 

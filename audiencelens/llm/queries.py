@@ -65,9 +65,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None =
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    docs = pieces.decode(pieces.encode(docs, model), model, text="decoded")
-    same = F.col("text").eqNullSafe(F.col("decoded"))
-    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), same.alias("exact"))
+    docs = pieces.encode(docs, model, exact="exact")
+    return docs.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "exact")
 
 
 def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

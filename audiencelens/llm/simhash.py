@@ -22,7 +22,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +66,11 @@ def with_fingerprints(df: DataFrame, text: str = "text", words_per_shingle: int
     A null text has the fingerprint of an empty one, zero.
     """
 
-    @F.pandas_udf("long")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            unsigned = np.fromiter((fingerprint_of(t, words_per_shingle) for t in texts), np.uint64, len(texts))
-            yield pd.Series(unsigned.view(np.int64))
+            unsigned = np.fromiter((fingerprint_of(t.as_py(), words_per_shingle) for t in texts), np.uint64, len(texts))
+            yield pa.array(unsigned.view(np.int64))
 
     return df.withColumn(name, fingerprints(F.col(text)))
 
