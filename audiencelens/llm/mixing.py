@@ -42,7 +42,7 @@ def fill_to_caps(sizes: Sequence[float], weights: Sequence[float], total: float,
     # The source that reaches its cap first comes first, so each later one sees the final water level.
     weighted = [i for i, w in enumerate(weights) if w > 0]
     for i in sorted(weighted, key=lambda i: sizes[i] / weights[i]):
-        targets[i] = min(max_epochs * sizes[i], left * weights[i] / weight_left)
+        targets[i] = min(float(max_epochs * sizes[i]), left * weights[i] / weight_left)
         left -= targets[i]
         weight_left -= weights[i]
         if weight_left <= 0:
