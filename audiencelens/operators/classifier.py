@@ -27,11 +27,14 @@ ALPHA = 1.0
 
 
 def usage_features(summary: DataFrame) -> DataFrame:
-    """``mdn, app_id, x``: log-scaled usage time per non-empty subscriber and app."""
+    """``mdn, app_id, x``: log-scaled usage time per non-empty subscriber and app.
+
+    Usage without an app says nothing, but its subscriber is kept, with ``x = 0``.
+    """
     pos = F.greatest(F.col("total_duration"), F.lit(0)).cast("double")
     return (
-        summary.where((F.length("mdn") > 0) & (F.length("app_id") > 0))
-        .select("mdn", "app_id", F.log1p(pos).alias("x"))
+        summary.where(F.length("mdn") > 0)
+        .select("mdn", "app_id", F.when(F.length("app_id") > 0, F.log1p(pos)).otherwise(0.0).alias("x"))
     )
 
 
@@ -48,7 +51,7 @@ def train_naive_bayes(features: DataFrame, answers: DataFrame, alpha: float = AL
     ``app_id, w_<class>...`` and a dict of class constants (a handful of numbers).
     """
     labelled = answers.where(F.col("gender_label").isNotNull() | F.col("age_band").isNotNull())
-    train = features.join(broadcast_if_small(labelled), "mdn", "inner")
+    train = features.where(F.length("app_id") > 0).join(broadcast_if_small(labelled), "mdn", "inner")
     cols = _class_cols()
     per_app = train.groupBy("app_id").agg(
         *[F.sum(F.when(cond, F.col("x")).otherwise(F.lit(0.0))).alias("n_" + name) for name, cond in cols]

@@ -10,20 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiencelens.functions.time import MS_PER_DAY, epoch_day_number, timestamp_to_day
+from audiencelens.functions.time import MS_PER_DAY, epoch_day_number, epoch_ms_to_day, timestamp_to_day
 from audiencelens.operators.sizing import broadcast_if_small
 from audiencelens.operators.summary import checked_sum
 
 # Relative standard deviation of the approximate distinct counts (HyperLogLog++).
 APPROX_DISTINCT_RSD = 0.01
-# log2 of the register count of the mergeable distinct-count sketches.
-SKETCH_LG_K = 14
 # Rank accuracy of approximate percentiles: rank error at most lines / ACCURACY.
 PERCENTILE_ACCURACY = 1000
 
 
 def _day(col: str = "event_ms"):
-    return F.date_format(F.date_from_unix_date(epoch_day_number(F.col(col))), "yyyyMMdd")
+    return epoch_ms_to_day(F.col(col))
 
 
 def _distinct_nonempty(col: str):
@@ -68,24 +66,20 @@ def daily_active(events: DataFrame) -> DataFrame:
 
 
 def daily_active_approx(events: DataFrame) -> DataFrame:
-    """Per UTC event day: lines and a sketch estimate of subscribers; plus the all-days estimate.
+    """Per UTC event day: lines and an estimate of subscribers; plus the estimate over all days.
 
-    Day sketches are HyperLogLog sketches that merge losslessly, so the
-    all-days figure is the union of the day sketches, not a second pass.
+    Both estimates come from one scan, and neither depends on the order of lines.
     """
     nonempty = F.when(F.length("mdn") > 0, F.col("mdn"))
-    days = events.groupBy(_day().alias("day")).agg(
+    days = events.select(_day().alias("day"), nonempty.alias("mdn")).rollup("day").agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_agg(nonempty, SKETCH_LG_K).alias("sketch"),
-    )
-    # One sketch row per day: the all-days union runs over those few rows only.
-    all_days = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(Window.partitionBy()))
-    return days.select(
-        "day",
-        "events",
-        F.hll_sketch_estimate("sketch").alias("subscribers_est"),
-        all_days.alias("month_est"),
+        F.approx_count_distinct("mdn", APPROX_DISTINCT_RSD).alias("subscribers_est"),
+        F.grouping("day").alias("all_days"),
     )
+    # One row per day and one for all of them: only these few meet in the window.
+    month = F.max(F.when(F.col("all_days") == 1, F.col("subscribers_est"))).over(Window.partitionBy())
+    days = days.withColumn("month_est", month).where(F.col("all_days") == 0)
+    return days.select("day", "events", "subscribers_est", "month_est")
 
 
 def app_duration_quantiles(events: DataFrame) -> DataFrame:
@@ -183,7 +177,7 @@ def known_share_by_day(events: DataFrame, weights: DataFrame) -> DataFrame:
     flagged = with_catalog_flag(events, weights, "known")
     agg = flagged.groupBy(_day().alias("day")).agg(
         checked_sum("duration").alias("total_duration"),
-        F.coalesce(F.try_sum(F.when(F.col("known"), F.col("duration"))), F.lit(0).cast("long")).alias(
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("duration"))), F.lit(0).cast("long")).alias(
             "known_duration"
         ),
         F.count(F.when(F.length("app_id") == 0, F.lit(1))).alias("empty_app_lines"),
@@ -208,7 +202,7 @@ def subscriber_known_share(summary: DataFrame, weights: DataFrame) -> DataFrame:
     flagged = with_catalog_flag(summary, weights, "known")
     agg = flagged.groupBy("mdn").agg(
         checked_sum("total_duration").alias("total_duration"),
-        F.coalesce(F.try_sum(F.when(F.col("known"), F.col("total_duration"))), F.lit(0).cast("long")).alias(
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("total_duration"))), F.lit(0).cast("long")).alias(
             "known_duration"
         ),
     )
@@ -219,7 +213,7 @@ def subscriber_known_share(summary: DataFrame, weights: DataFrame) -> DataFrame:
 def day_app_lateness(events: DataFrame, grace_ms: int = 2 * MS_PER_DAY) -> DataFrame:
     """Adds ``day`` (UTC of ``event_ms``) and ``on_time``: arrived before the day's end plus ``grace_ms``."""
     day_number = epoch_day_number(F.col("event_ms"))
-    close_ms = (day_number.cast("long") + 1) * F.lit(MS_PER_DAY) + F.lit(grace_ms)
+    close_ms = (day_number + 1) * F.lit(MS_PER_DAY) + F.lit(grace_ms)
     return events.withColumn("day", _day()).withColumn("on_time", F.unix_millis("arrived_at") < close_ms)
 
 
@@ -228,6 +222,6 @@ def day_app_totals(flagged: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("long")
     return flagged.groupBy("day", "app_id").agg(
         F.count(F.when(F.col("on_time"), F.lit(1))).alias("events"),
-        F.coalesce(F.try_sum(F.when(F.col("on_time"), F.col("duration"))), zero).alias("total_duration"),
+        F.coalesce(F.sum(F.when(F.col("on_time"), F.col("duration"))), zero).alias("total_duration"),
         F.count(F.when(~F.col("on_time"), F.lit(1))).alias("late_lines"),
     )

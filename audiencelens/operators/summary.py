@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiencelens.functions.time import epoch_day_number, epoch_ms_to_day
+from audiencelens.functions.time import epoch_ms_to_day
 
 
 def checked_sum(col: str) -> Column:
@@ -42,12 +42,11 @@ def summarize_usage(events: DataFrame, tz: str = "UTC", keys: Sequence[str] = ("
 
 def summarize_usage_by_day(events: DataFrame) -> DataFrame:
     """One row per UTC event day, ``mdn`` and ``app_id`` with line count and duration sum."""
-    agg = events.groupBy(epoch_day_number(F.col("event_ms")).alias("day_number"), "mdn", "app_id").agg(
+    agg = events.groupBy(epoch_ms_to_day(F.col("event_ms")).alias("day"), "mdn", "app_id").agg(
         F.count(F.lit(1)).alias("use_count"),
         checked_sum("duration").alias("total_duration"),
     )
-    day = F.date_format(F.date_from_unix_date(F.col("day_number")), "yyyyMMdd")
-    return agg.select(day.alias("day"), "mdn", "app_id", "use_count", "total_duration")
+    return agg.select("day", "mdn", "app_id", "use_count", "total_duration")
 
 
 def summarize_usage_by_concat_key(events: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencelens.plans import common
 from audiencelens.sources.profile_text import parse_usage_summary_lines
+from audiencelens.sources.snapshots import VersionedTable
 from audiencelens.sources.text_output import (
     ordered_by_key,
     profile_text,
@@ -58,14 +59,14 @@ def publish_text_outputs(
     spark: SparkSession,
     usage_lines: DataFrame,
     weight_lines: DataFrame,
-    summary_folder: str,
-    profile_folder: str,
+    summary_output: VersionedTable,
+    profile_output: VersionedTable,
     tz: str = "UTC",
 ) -> None:
-    """Write the summary text and the profile text of ``usage_lines`` as new output versions.
+    """Write the summary text and the profile text of ``usage_lines``, in place of what the outputs held.
 
-    A rerun into the same folders replaces what readers see: only the latest
-    committed version of each output is current.
+    Readers see the old lines until the new ones are complete.  Files that the
+    same outputs wrote before are then deleted.
     """
     from audiencelens.operators.profiles import build_profiles
     from audiencelens.operators.summary import summarize_usage
@@ -74,7 +75,9 @@ def publish_text_outputs(
     from audiencelens.sources.usage_log import project_usage_fields
 
     summary = summarize_usage(project_usage_fields(usage_lines, keep=()), tz)
-    write_text_output(spark, usage_summary_text(summary), summary_folder)
-    written = parse_usage_summary_lines(read_text_output(spark, summary_folder).withColumnRenamed("line", "value"))
+    summary_output.write(usage_summary_text(summary))
+    written = parse_usage_summary_lines(read_text_output(spark, summary_output.root).withColumnRenamed("line", "value"))
     profiles = build_profiles(attach_weights(written, current_weights(weight_lines), with_name=False))
-    write_text_output(spark, profile_text(profiles), profile_folder)
+    profile_output.write(profile_text(profiles))
+    summary_output.drop_replaced()
+    profile_output.drop_replaced()

@@ -152,7 +152,8 @@ def load_profile_files(
 def arrival_days(usage_lines: DataFrame) -> list[str]:
     """Distinct UTC arrival dates ``yyyyMMdd`` in ascending order (one per batch).
 
-    Lines without an arrival time belong to no batch.
+    More lines can still arrive for the last one.  Lines without an arrival
+    time belong to no batch.
     """
     days = (
         usage_lines.select(timestamp_to_day(F.col("arrived_at")).alias("d"))
@@ -192,20 +193,24 @@ def daily_batch_upsert(
     change set; the store as of a day is the initial store overridden by the
     change sets up to that day), so a day costs what its lines cost, not what
     the store costs.  Finished days are in the store's ledger, so a restart
-    resumes at the first unfinished day.  Returns the store after the last day.
+    resumes at the first unfinished day.  The last day stays open: the next run
+    reads all of its lines again.  Returns the store after the last day; the
+    table can also be read as of any earlier one.
     """
     store = batch_store(spark, folders, initial_store)
     rejects = VersionedTable(spark, folders.usage_rejects)
     done = store.committed_batches()
     small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
-    for day in arrival_days(usage_lines):
+    days = arrival_days(usage_lines)
+    for day in days:
         if int(day) in done:
             continue
         batch = lines_of_arrival_day(usage_lines, day)
         rejects.write(validate_usage_log(batch), tag=day)
         summary = summarize_usage(project_usage_fields(batch, keep=()))
         profiles = build_profiles(attach_weights(summary, weights, with_name=False, broadcast=small_weights))
-        store.append(profile_store_rows(profiles), int(day))
+        record = store.set_open if day == days[-1] else store.append
+        record(profile_store_rows(profiles), int(day))
     return store.read()
 
 
@@ -224,16 +229,20 @@ def merge_daily_summaries(spark: SparkSession, usage_lines: DataFrame, folders:
     Each day records its own summary as a change set; the stored summary adds
     counts and durations across change sets and keeps the latest day, which is
     exactly merging day by day.  Finished days are skipped on restart or rerun,
-    so no line is counted twice.  Returns the stored summary.
+    so no line is counted twice.  The last day stays open: the next run replaces
+    its summary, so lines that arrive later that day count.  Returns the stored
+    summary.
     """
     table = ChangelogTable(
         spark, folders.summary_table, ["mdn", "app_id"], USAGE_SUMMARY_SCHEMA, combine=_add_summaries
     )
     done = table.committed_batches()
-    for day in arrival_days(usage_lines):
+    days = arrival_days(usage_lines)
+    for day in days:
         if int(day) in done:
             continue
-        table.append(summarize_usage(project_usage_fields(lines_of_arrival_day(usage_lines, day), keep=())), int(day))
+        record = table.set_open if day == days[-1] else table.append
+        record(summarize_usage(project_usage_fields(lines_of_arrival_day(usage_lines, day), keep=())), int(day))
     return table.read().select(*USAGE_SUMMARY_COLUMNS)
 
 

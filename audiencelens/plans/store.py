@@ -14,9 +14,11 @@ from audiencelens.operators.store import (
     upsert_store,
 )
 from audiencelens.plans import common
-from audiencelens.schemas import SCORES
+from audiencelens.schemas import SCORES, STORE_SCHEMA
 from audiencelens.sources import tables
 from audiencelens.sources.profile_text import scan_profiles as _scan_profiles
+from audiencelens.sources.snapshots import VersionedTable
+from audiencelens.sources.workspace import new_run_folder
 
 
 def scan_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +37,11 @@ def profile_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store after upserting freshly computed profiles by ``mdn``."""
+    """Upsert freshly computed profiles by ``mdn``, write the store's new snapshot and return it."""
     store = tables.profile_store(spark, tables_dir).select("mdn", *SCORES)
-    return upsert_store(store, profile_store_rows(common.profiles(spark, tables_dir)))
+    snapshots = VersionedTable(spark, new_run_folder(spark, "profile_upsert"))
+    snapshots.write(upsert_store(store, profile_store_rows(common.profiles(spark, tables_dir))))
+    return snapshots.read(STORE_SCHEMA)
 
 
 def profile_store_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

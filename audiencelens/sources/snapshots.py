@@ -6,7 +6,7 @@ versioned table instead writes every new state to a fresh folder and, only
 after Spark has committed it, appends one row to ``<root>/_ledger``.  Readers
 take the highest committed version, so a job stopped part-way leaves the
 previous version current, and a rerun simply commits a newer one.  Nothing is
-ever deleted.  One writer per table is assumed.
+deleted, except by a writer that asks to drop what it wrote and replaced itself.  One writer per table is assumed.
 
 Ledger rows are ``version, path, tag, committed_at``.  ``tag`` names the batch
 that produced a version, which lets batch jobs skip finished batches on restart.
@@ -39,6 +39,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._entries: list[dict] | None = None
+        self._written: list[str] = []
 
     @property
     def ledger_path(self) -> str:
@@ -53,7 +54,9 @@ class VersionedTable:
         if self._entries is None:
             try:
                 rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).orderBy("version").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._entries = [r.asDict() for r in rows]
         return list(self._entries)
@@ -82,8 +85,17 @@ class VersionedTable:
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
         df.write.format(self.fmt).options(**(options or {})).save(path)
         self._append_ledger(version, path, tag)
+        self._written.append(path)
         return path
 
+    def drop_replaced(self) -> None:
+        """Delete the snapshots that this object wrote itself and has since replaced."""
+        *replaced, current = self._written
+        for path in replaced:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written = [current]
+
     def _append_ledger(self, version: int, path: str, tag: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(version, path, tag, now)], LEDGER_SCHEMA)

@@ -60,7 +60,7 @@ def read_text_output(spark: SparkSession, folder: str) -> DataFrame:
     current = VersionedTable(spark, folder, fmt="text").latest()
     if current is None:
         raise FileNotFoundError(f"no committed text output under {folder}")
-    return spark.read.text(current["path"]).withColumnRenamed("value", "line")
+    return spark.read.text(current["path"], lineSep="\n").withColumnRenamed("value", "line")
 
 
 def read_text_files_with_positions(spark: SparkSession, path: str) -> DataFrame:

@@ -27,6 +27,7 @@ from audiencelens.sources.snapshots import VersionedTable
 BATCH_COLUMN = "_batch"
 DELTA = "delta"
 COMPACT = "compact"
+OPEN = "open"
 
 
 class ChangelogTable:
@@ -71,6 +72,17 @@ class ChangelogTable:
             self._compact(batch_id)
         return True
 
+    def set_open(self, changes: DataFrame, batch_id: int) -> None:
+        """Record what a batch that may still grow has so far, in place of what it had before.
+
+        An open batch is part of the current table but not committed, so a later
+        run reads its input again and appends it in full.
+        """
+        path = f"{self.root}/{OPEN}-{batch_id:012d}-{uuid.uuid4().hex[:10]}"
+        rows = changes.select(*self.schema.fieldNames()).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        rows.write.parquet(path)
+        self._record(path, f"{OPEN}:{batch_id}")
+
     def _record(self, path: str, tag: str) -> None:
         head = self._ledger.latest()
         self._ledger._append_ledger((head["version"] if head else 0) + 1, path, tag)
@@ -80,8 +92,8 @@ class ChangelogTable:
         self._with_batch().write.parquet(path)
         self._record(path, f"{COMPACT}:{batch_id}")
 
-    def _with_batch(self) -> DataFrame:
-        entries = self.entries()
+    def _with_batch(self, with_open: bool = False, as_of: int | None = None) -> DataFrame:
+        entries = [e for e in self.entries() if as_of is None or int(e["tag"].split(":")[1]) <= as_of]
         compacts = [e for e in entries if e["tag"].startswith(COMPACT + ":")]
         paths: list[str] = []
         after = -1
@@ -89,6 +101,10 @@ class ChangelogTable:
             paths.append(compacts[-1]["path"])
             after = compacts[-1]["version"]
         paths += [e["path"] for e in entries if e["tag"].startswith(DELTA + ":") and e["version"] > after]
+        committed = self.committed_batches()
+        still_open = [e for e in entries if e["tag"].startswith(OPEN + ":") and int(e["tag"].split(":")[1]) not in committed]
+        if with_open and still_open:
+            paths.append(still_open[-1]["path"])
         full_schema = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         parts = []
         if self.base is not None and not compacts:
@@ -109,6 +125,6 @@ class ChangelogTable:
             *self.keys, *[F.col("r." + c).alias(c) for c in values], F.col("r." + BATCH_COLUMN).alias(BATCH_COLUMN)
         )
 
-    def read(self) -> DataFrame:
-        """The current table: for each key, its row from the latest batch."""
-        return self._with_batch().drop(BATCH_COLUMN)
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table after the latest batch, or after batch ``as_of``: for each key, its row from the last batch."""
+        return self._with_batch(with_open=True, as_of=as_of).drop(BATCH_COLUMN)

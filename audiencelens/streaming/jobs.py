@@ -91,7 +91,7 @@ def _run(
     name: str,
     handle,
     available_now: bool,
-    timeout_s: int | None,
+    timeout_s: float | None,
     processing_time: str | None = None,
 ):
     """Start the job's one query: drain what is available and stop, or keep running.
@@ -107,9 +107,12 @@ def _run(
         writer = writer.trigger(processingTime=processing_time)
     query = writer.start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s)
         if query.exception() is not None:
             raise query.exception()
+        if timeout_s is not None and not finished:
+            query.stop()
+            raise TimeoutError(f"{name} had input left after {timeout_s} seconds; run it again to go on from there")
     return query
 
 
@@ -169,7 +172,7 @@ def run_summary_stream(
     lines: DataFrame,
     folders: StreamFolders,
     available_now: bool = True,
-    timeout_s: int | None = None,
+    timeout_s: float | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
     """Maintain the usage summary from a stream of usage lines.
@@ -199,7 +202,7 @@ def run_day_app_stream(
     folders: StreamFolders,
     grace_hours: int = 48,
     available_now: bool = True,
-    timeout_s: int | None = None,
+    timeout_s: float | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
     """Per UTC event day and app: on-time lines and duration, late lines counted apart.
@@ -232,7 +235,7 @@ def run_profile_stream(
     initial_store: DataFrame,
     folders: StreamFolders,
     available_now: bool = True,
-    timeout_s: int | None = None,
+    timeout_s: float | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
     """Keep profiles and the keyed store current while usage lines stream in; returns the store.
