@@ -25,7 +25,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, fields
 from functools import cached_property
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -34,7 +36,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
-# Encoded words, and tested pairs of pieces, that a Python worker remembers in each generation of its memory.
+NEVER = float("inf")
+# Encoded words that a Python worker remembers in each generation of its memory; tested pairs of pieces are twice as many.
 REMEMBERED = 150_000
 
 
@@ -70,7 +73,8 @@ class Pieces:
     unigram: bool
     prefix_space: bool
     words: Memory = field(default_factory=Memory, init=False, repr=False)
-    pairs: Memory = field(default_factory=Memory, init=False, repr=False)
+    pairs: dict[int, bool] = field(default_factory=dict, init=False, repr=False)
+    steps: dict[int, list] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -107,8 +111,17 @@ class Pieces:
         return {t: -self.scores[i] for t, i in self.ids.items()}
 
     @cached_property
-    def beginnings(self) -> set[str]:
-        return {t[:n] for t in self.ids for n in range(1, len(t))}
+    def matches(self) -> ahocorasick.Automaton:
+        """Finds every piece in a text, by where it ends."""
+        found = ahocorasick.Automaton()
+        for text, i in self.ids.items():
+            found.add_word(text, i)
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def sizes(self) -> list[int]:
+        return [len(t) for t in self.texts]
 
     @cached_property
     def unknown_cost(self) -> float:
@@ -126,93 +139,126 @@ class Pieces:
             return re.compile(f"[{lone}]|[^{lone}]+" if lone else "(?s).+")
         return re.compile(f"[{lone}]|{SPACE}+[^{SPACE}{lone}]*|[^{SPACE}{lone}]+" if lone else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
-    def merged(self, text: str) -> list[str]:
-        """``text`` in pieces by merging: the best-scored neighbours first, the leftmost of equal ones."""
-        parts, costs = list(text), self.costs
-        while True:
-            joined = [p + q for p, q in zip(parts, parts[1:])]
-            best = min(joined, key=lambda piece: costs.get(piece, float("inf")), default="")
-            if best not in costs:
-                return parts
-            i = joined.index(best)
-            parts[i : i + 2] = [best]
-
-    def may_follow(self, left: str, right: str) -> bool:
-        """Whether merging leaves a border between ``left`` and ``right``; a start is an empty ``left``."""
-        after = self.ids.get(right)
-        if after is None:
-            return True  # an unknown character merges with nothing
-        before = self.ids.get(left, -1)
-        key = before * len(self.texts) + after
-        known = self.pairs.get(key)
-        if known is None:
-            known = self.merged(left + right) == [left, right] if before >= 0 else self.merged(right) == [right]
-            self.pairs.put(key, known)
-        return known
-
-    def stream(self, text: str) -> Iterator[str]:
-        """The pieces of ``text``, a few at a time, each as soon as nothing that follows can change it."""
-        costs, longest, size = self.costs, self.longest, len(text)
-        unknown = self.unknown_cost
+    def merging(self, i: int) -> list[tuple[str, str, float]]:
+        """How merging builds piece ``i``: its first part, its last part and the cost of the next merge, by step.
+
+        The best-scored neighbours merge first, the leftmost of equal ones.
+        Empty if merging never builds the piece.
+        """
+        steps = self.steps.get(i)
+        if steps is None:
+            parts, costs, steps = list(self.texts[i]), self.costs, []
+            while len(parts) > 1:
+                joined = [p + q for p, q in zip(parts, parts[1:])]
+                best = min(joined, key=lambda piece: costs.get(piece, NEVER))
+                if best not in costs:
+                    break
+                steps.append((parts[0], parts[-1], costs[best]))
+                at = joined.index(best)
+                parts[at : at + 2] = [best]
+            steps = [*steps, (parts[0], parts[0], NEVER)] if len(parts) == 1 else []
+            self.steps[i] = steps
+        return steps
+
+    def may_follow(self, left: int, right: int) -> bool:
+        """Whether merging leaves a border between these pieces; a start or an unknown character is negative.
+
+        Both sides merge on their own, in order of cost, until a merge across the border comes first.
+        """
+        after = self.merging(right)
+        if left < 0 or not after:
+            return bool(after)
+        before, costs, i, j = self.merging(left), self.costs, 0, 0
+        while before:
+            _, last, left_cost = before[i]
+            first, _, right_cost = after[j]
+            across = costs.get(last + first, NEVER)
+            if across < left_cost and across <= right_cost:
+                return False
+            if left_cost == right_cost == NEVER:
+                return True
+            if left_cost <= right_cost:
+                i += 1
+            else:
+                j += 1
+        return False
+
+    def stream(self, text: str) -> Iterator[int]:
+        """The ids of ``text``, a few at a time, each as soon as nothing that follows can change it.
+
+        A character that no piece covers comes as the complement of its code point.
+        """
+        sizes, count, longest, pairs, unigram = self.sizes, len(self.texts), self.longest, self.pairs, self.unigram
         start = 0  # everything before is committed
-        last = {0: ""}  # by position: the piece that ends there
+        last = {0: -1}  # by position: the piece that ends there
         paid = {0: 0.0}  # by position: the cost of its path, for a unigram model
-        for begin in range(size):
-            before = last.get(begin)
-            if before is None:
-                continue
-            for end in range(begin + 1, min(begin + longest, size) + 1):
-                if self.unigram:
-                    piece = text[begin:end]
-                    cost = paid[begin] + costs.get(piece, unknown)
-                    if (piece in costs or end == begin + 1) and cost < paid.get(end, float("inf")):
-                        last[end], paid[end] = piece, cost
-                elif end not in last:
-                    piece = text[begin:end]
-                    if piece in costs or end == begin + 1:
-                        if self.may_follow(before, piece):
-                            last[end] = piece
-                    elif piece not in self.beginnings:
-                        break
-            if begin - start >= 2 * longest:
-                done = self._common_boundary(last, start, begin + 1)
-                if done > start:
-                    yield from self._path(last, start, done)
-                    last = {i: x for i, x in last.items() if i >= done}
-                    paid = {i: x for i, x in paid.items() if i >= done}
-                    start = done
-        yield from self._path(last, start, size)
-
-    @staticmethod
-    def _common_boundary(last: dict[int, str], start: int, open_from: int) -> int:
+        settled = 0  # no piece that is still to come ends here or before
+        for at, i in chain(self.matches.iter(text), [(len(text), -1)]):
+            while settled < at:
+                settled += 1
+                if unigram and text[settled - 1] not in self.ids:
+                    cost = paid[settled - 1] + self.unknown_cost
+                    if cost < paid.get(settled, NEVER):
+                        last[settled], paid[settled] = ~ord(text[settled - 1]), cost
+                elif settled not in last:
+                    last[settled] = ~ord(text[settled - 1])
+                if settled - start >= 2 * longest and settled % longest == 0:
+                    done = self._common_boundary(last, start, settled + 1 - longest)
+                    if done > start:
+                        yield from self._path(last, start, done)
+                        last = {k: x for k, x in last.items() if k >= done}
+                        paid = {k: x for k, x in paid.items() if k >= done}
+                        start = done
+            if i < 0:
+                break
+            end = at + 1
+            if unigram:
+                cost = paid[end - sizes[i]] - self.scores[i]
+                if cost < paid.get(end, NEVER):
+                    last[end], paid[end] = i, cost
+            elif end not in last:
+                before = last[end - sizes[i]]
+                pair = before * count + i if before >= 0 else ~i
+                fits = pairs.get(pair)
+                if fits is None:
+                    if len(pairs) >= 2 * REMEMBERED:
+                        pairs.clear()
+                    fits = pairs[pair] = self.may_follow(before, i)
+                if fits:
+                    last[end] = i
+        yield from self._path(last, start, len(text))
+
+    def _size(self, i: int) -> int:
+        return self.sizes[i] if i >= 0 else 1
+
+    def _common_boundary(self, last: dict[int, int], start: int, open_from: int) -> int:
         """The latest boundary on the paths of all positions from ``open_from`` on, which are the ones to go on from."""
         alive = {i for i in last if i >= open_from}
         while len(alive) > 1:
             furthest = max(alive)
             alive.remove(furthest)
-            alive.add(max(start, furthest - len(last[furthest])))
+            alive.add(max(start, furthest - self._size(last[furthest])))
         return alive.pop()
 
-    @staticmethod
-    def _path(last: dict[int, str], start: int, end: int) -> list[str]:
+    def _path(self, last: dict[int, int], start: int, end: int) -> list[int]:
         out = []
         while end > start:
             out.append(last[end])
-            end -= len(out[-1])
+            end -= self._size(out[-1])
         return out[::-1]
 
     def _word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            parts = self.stream(word)
-            found = b"".join(self.packed[p] if p in self.ids else self._packed_bytes(p) for p in parts)
+            packed = self.packed
+            found = b"".join([packed[i] if i >= 0 else self._packed_bytes(chr(~i)) for i in self.stream(word)])
             if len(word) <= 4 * self.longest:
                 self.words.put(word, found)
         return found
 
     @cached_property
-    def packed(self) -> dict[str, bytes]:
-        return {t: np.int32(i).tobytes() for t, i in self.ids.items()}
+    def packed(self) -> list[bytes]:
+        return [np.int32(i).tobytes() for i in range(len(self.texts))]
 
     def _packed_bytes(self, text: str) -> bytes:
         ids = [self.bytes_at[b] for b in text.encode("utf-8", "replace")] if self.bytes_at else [self.unknown]
