@@ -10,9 +10,10 @@ to set the score below which a prediction should be rejected.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,18 +24,26 @@ from pyspark.sql import functions as F
 from audiencelens.llm.linear import Sparse, softmax
 
 BUCKETS = 1 << 16
-NO_LETTERS = re.compile(r"[\W\d_]+")
+
+
+@cache
+def letters_by_code() -> np.ndarray:
+    """By code point: its letter in lower case, or a space for anything but a letter."""
+    every = map(chr, range(sys.maxunicode + 1))
+    return np.array([ord(c.lower()[0]) if c.isalpha() else 32 for c in every], np.uint32)
 
 
 def subwords(text: str) -> np.ndarray:
     """A bucket for each run of one to three letters; white space, digits and marks only end words."""
-    letters = NO_LETTERS.sub(" ", f" {text} ".lower())
-    a = np.frombuffer(letters.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    one = a[a != 32]
-    two = a[:-1] * 1_000_003 + a[1:]
-    three = two[:-1] * 1_000_003 + a[2:]
-    runs = np.concatenate([one, two + 1, three[a[1:-1] != 32] + 2])
-    return (runs * 0x9E3779B97F4A7C1 >> 20) % BUCKETS
+    a = letters_by_code()[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32)]
+    between = a == 32
+    between[1:] &= between[:-1]
+    between[0] = False
+    a = a[~between]
+    two = a[:-1] * np.uint32(1_000_003) + a[1:]
+    three = two[:-1] * np.uint32(1_000_003) + a[2:]
+    runs = np.concatenate([a[a != 32], two + np.uint32(1), three[a[1:-1] != 32] + np.uint32(2)])
+    return runs * np.uint32(2_654_435_761) >> np.uint32(16)
 
 
 @dataclass
@@ -45,11 +54,17 @@ class LanguageModel:
     warmth: float  # scores are divided by it, which makes their likelihoods match their accuracy
     least_score: float  # predictions below should be rejected
 
+    @cached_property
+    def by_language(self) -> np.ndarray:
+        return np.ascontiguousarray(self.table.T)
+
     def predict(self, text: str | None) -> tuple[str | None, float]:
         """The likeliest language and its likelihood; none for a text without letters."""
-        if not text or not NO_LETTERS.sub("", text):
+        if not text or not any(map(str.isalpha, text)):
             return None, 0.0
-        chances = softmax((self.table[subwords(text)].mean(axis=0) + self.bias) / self.warmth)
+        found = subwords(text)
+        total = np.array([scores.take(found).sum() for scores in self.by_language])
+        chances = softmax((total / len(found) + self.bias) / self.warmth)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
