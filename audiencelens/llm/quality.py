@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiencelens.llm.components import saved
 from audiencelens.llm.linear import Sparse, softmax, train_softmax
 
 GOOD, BAD, SILENT = 1, 0, -1
@@ -35,13 +36,14 @@ DECORATED = re.compile(rb"([!-/:-@\[-`{-~])\1(?=\s|\Z)")
 LONE_MARKS = re.compile(rb"\s[!-/:-@\[-`{-~]+(?=\s|\Z)")
 
 # Characters as the scorer sees them: letters by case, digits, white space, and every ASCII mark as itself.
-FOLDED = np.arange(256, dtype=np.int64) % 128
+FOLDED = np.arange(256, dtype=np.uint32) % 128
 FOLDED[128:] = ord("a")
 FOLDED[ord("a") : ord("z") + 1] = ord("a")
 FOLDED[ord("A") : ord("Z") + 1] = ord("A")
 FOLDED[ord("0") : ord("9") + 1] = ord("0")
 FOLDED[[9, 11, 12, 13]] = ord(" ")
-BUCKETS = 1 << 14
+BUCKET_BITS = 14
+BUCKETS = 1 << BUCKET_BITS
 SUMMARY_BUCKETS = 32
 
 LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
@@ -127,8 +129,10 @@ def trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[
 def features(text: str, m: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features: shares of folded character triples, and the measures in steps."""
     folded = FOLDED[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
-    triples = (folded[:-2] * 16384 + folded[1:-1] * 128 + folded[2:]) * 2654435761 >> 7
-    columns, seen = np.unique(triples % BUCKETS, return_counts=True)
+    triples = (folded[:-2] << 14 | folded[1:-1] << 7 | folded[2:]) * np.uint32(2_654_435_761)
+    seen = np.bincount(triples >> np.uint32(32 - BUCKET_BITS), minlength=BUCKETS)
+    columns = np.flatnonzero(seen)
+    seen = seen[columns]
     steps = [i * SUMMARY_BUCKETS + min(SUMMARY_BUCKETS - 1, int(10 * m[name])) for i, name in enumerate(LABELLERS)]
     values = np.concatenate([np.sqrt(seen / max(1, len(triples))), np.full(len(steps), 0.5)])
     return np.concatenate([columns, BUCKETS + np.array(steps)]), values
@@ -154,7 +158,7 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 4
     """Learn a scorer from the votes on all of ``df``; its linear part from about ``sample`` documents.
 
     The sample is spread over the vote patterns, so that rare kinds of
-    documents are in it, and picked by a hash of the id.
+    documents are in it, and picked by a hash of id and text.
     """
 
     @F.arrow_udf("string")
@@ -163,8 +167,9 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 4
             found = (_pattern(measures(t.as_py() or "")) for t in texts)
             yield pa.array(found, pa.string(), size=len(texts))
 
-    rows = df.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    counted = rows.groupBy(vote("text").alias("pattern")).count().collect()
+    rows = df.select(F.xxhash64(F.lit("quality"), id, text).alias("key"), F.col(text).alias("text"))
+    voted = saved(rows.select("key", vote("text").alias("pattern")))
+    counted = voted.groupBy("pattern").count().collect()
     if not counted:
         return QualityModel(np.zeros(BUCKETS + SUMMARY_BUCKETS * len(LABELLERS)), 0.0, {})
     patterns = np.array([[int(v) for v in r["pattern"].split(",")] for r in counted])
@@ -172,23 +177,21 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", sample: int = 4
     likely, accuracy = trust(patterns, counts)
     # Each pattern gives in proportion to the root of its size, so common ones don't crowd out the rest.
     wanted = np.maximum(np.sqrt(counts) / np.sqrt(counts).sum() * sample, 1)
-    rates = {r["pattern"]: (min(1.0, w / c), float(p)) for r, w, c, p in zip(counted, wanted, counts, likely)}
+    rates = [(r["pattern"], float(w / c), float(p)) for r, w, c, p in zip(counted, wanted, counts, likely)]
+    rates = df.sparkSession.createDataFrame(rates, "pattern string, rate double, likely double")
 
-    @F.arrow_udf("struct<columns:array<int>,values:array<double>,likely:double>")
-    def example(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())), ("likely", pa.float64())])
-
-        def of(text: str | None, spot: float) -> dict | None:
-            if not text or text.isspace():
-                return None
-            rate, likely = rates[_pattern(m := measures(text))]
-            return dict(zip(("columns", "values", "likely"), (*features(text, m), likely))) if spot < rate else None
-
-        for texts, spots in batches:
-            yield pa.array((of(t.as_py(), s.as_py()) for t, s in zip(texts, spots)), kind, size=len(texts))
-
-    spot = F.pmod(F.xxhash64(F.lit("quality"), "id"), F.lit(1 << 30)) / float(1 << 30)
-    picked = rows.select(example("text", spot).alias("x")).where(F.col("x").isNotNull()).select("x.*").limit(2 * sample).collect()
+    @F.arrow_udf("struct<columns:array<int>,values:array<double>>")
+    def example(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([("columns", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])
+        for texts in batches:
+            found = (features(t := x.as_py(), measures(t)) for x in texts)
+            yield pa.array((dict(zip(("columns", "values"), f)) for f in found), kind, size=len(texts))
+
+    spot = F.pmod("key", F.lit(1 << 30)) / float(1 << 30)
+    chosen = voted.join(F.broadcast(rates), "pattern").where(spot < F.col("rate"))
+    chosen = chosen.select("key", "likely").distinct().limit(2 * sample)
+    picked = rows.where(F.col("text").rlike(r"\S")).join(F.broadcast(chosen), "key").limit(2 * sample)
+    picked = picked.select(example("text").alias("x"), "likely").select("x.*", "likely").collect()
     good = np.array([r["likely"] for r in picked])
     data = Sparse.of([(r["columns"], r["values"]) for r in picked])
     weights, bias = train_softmax(data, np.stack([1 - good, good], axis=1), BUCKETS + SUMMARY_BUCKETS * len(LABELLERS))
