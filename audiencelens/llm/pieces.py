@@ -183,6 +183,31 @@ class Pieces:
                 j += 1
         return False
 
+    def test(self, pair: int, left: int, right: int) -> bool:
+        """``may_follow``, remembered under ``pair``."""
+        if len(self.pairs) >= 2 * REMEMBERED:
+            self.pairs.clear()
+        fits = self.pairs[pair] = self.may_follow(left, right)
+        return fits
+
+    def within_window(self, text: str) -> list[int]:
+        """What ``stream`` gives for a text that fits in its window, of a BPE model: nothing is committed before the end."""
+        sizes, count, pairs = self.sizes, len(self.texts), self.pairs
+        last = [-1] * (len(text) + 1)
+        for at, i in self.matches.iter(text):
+            if last[at + 1] < 0:
+                before = last[at + 1 - sizes[i]]
+                pair = before * count + i if before >= 0 else ~i
+                if pairs[pair] if pair in pairs else self.test(pair, before, i):
+                    last[at + 1] = i
+        out, end = [], len(text)
+        while end:
+            i = last[end]
+            out.append(i if i >= 0 else ~ord(text[end - 1]))
+            end -= sizes[i] if i >= 0 else 1
+        out.reverse()
+        return out
+
     def stream(self, text: str) -> Iterator[int]:
         """The ids of ``text``, a few at a time, each as soon as nothing that follows can change it.
 
@@ -219,12 +244,7 @@ class Pieces:
             elif end not in last:
                 before = last[end - sizes[i]]
                 pair = before * count + i if before >= 0 else ~i
-                fits = pairs.get(pair)
-                if fits is None:
-                    if len(pairs) >= 2 * REMEMBERED:
-                        pairs.clear()
-                    fits = pairs[pair] = self.may_follow(before, i)
-                if fits:
+                if pairs[pair] if pair in pairs else self.test(pair, before, i):
                     last[end] = i
         yield from self._path(last, start, len(text))
 
@@ -251,7 +271,8 @@ class Pieces:
         found = self.words.get(word)
         if found is None:
             packed = self.packed
-            found = b"".join([packed[i] if i >= 0 else self._packed_bytes(chr(~i)) for i in self.stream(word)])
+            parts = self.stream(word) if self.unigram or len(word) > 2 * self.longest else self.within_window(word)
+            found = b"".join([packed[i] if i >= 0 else self._packed_bytes(chr(~i)) for i in parts])
             if len(word) <= 4 * self.longest:
                 self.words.put(word, found)
         return found
