@@ -4,13 +4,15 @@ A logistic regression over the words and word pairs of known notices judges
 each paragraph, a long one in overlapping windows.  It is trained on the notices
 themselves, whole, cut and with words missing, against ordinary paragraphs of
 the corpus, so that "no licence" is a class of its own whose scores are
-calibrated.  A family that it names is confirmed by comparing the paragraph with
-that family's notices: most of a notice's word pairs must be there.
+calibrated.  A family is confirmed where the text declares one of its licences by
+name, or holds most word pairs of a notice that names none.  A paragraph can hold
+notices of several families, and look-alike names are told apart.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,9 +60,64 @@ NOTICES = {
     "public-domain": ["This work is dedicated to the public domain.", "Released under CC0 1.0."],
     "reserved": ["All rights reserved.", "No part of this publication may be reproduced without permission."],
 }
+# Names of licences by family.  One of them is a notice where the text declares it.
+NAMES = {
+    "apache": ["apache license", "apache licence", "apache software license", "apache"],
+    "mit": ["mit license", "mit licence", "expat license", "mit"],
+    "bsd": ["bsd license", "bsd licence", "bsd style license", "bsd"],
+    "gpl": ["gnu general public license", "gnu general public licence", "gnu gpl", "gpl", "gplv2", "gplv3"],
+    "mpl": ["mozilla public license", "mozilla public licence", "mpl"],
+    "cc-by": ["creative commons attribution", "creative commons by", "cc by", "licenses by"],
+    "public-domain": ["public domain", "creative commons zero", "cc0"],
+}
+# What may follow the name of the plain Creative Commons licence and makes it another one.
+CC_TERMS = re.compile(r"(?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv\w*)\b)+")
+# Words that declare a licence named up to ``REACH`` words later, or that follow the name in a title.
+DECLARING = set("licensed relicensed released distributed published available provided dedicated placed terms subject governed covered identifier creativecommons".split())
+TITLES = {"copyright", "licensed", "definitions"}
+REACH = 12
+# A name of one word must follow one of ``LEADS``, with nothing but ``LINKS``, numbers and other names between.
+LEADS = {"under", "identifier", "license", "licence", "licenses"}
+LINKS = set("the a an either of both terms version v or and with only later clause new modified simplified style exception at your option".split())
 UNKNOWN = ""
 WORD = re.compile(r"\w+")
 WINDOW, STEP = 60, 30
+PHRASES = defaultdict(list)
+for _family, _names in NAMES.items():
+    for _name in _names:
+        PHRASES[_name.split()[0]].append((_name.split(), _family))
+
+
+def declared(words: list[str]) -> list[tuple[int, int, str]]:
+    """Start, end and family of each licence that ``words`` declare by name."""
+    found = []
+    for at, word in enumerate(words):
+        for name, family in PHRASES.get(word.lower(), ()):
+            end = at + len(name)
+            if [w.lower() for w in words[at:end]] != name:
+                continue
+            before = [w.lower() for w in words[max(0, at - REACH) : at]]
+            after = [w.lower() for w in words[end : end + REACH]]
+            if len(name) > 1:
+                start = max((i for i, w in enumerate(before) if w in DECLARING), default=None)
+                if start is None and not TITLES & set(after):
+                    continue
+                start = at - len(before) + start if start is not None else at
+            else:
+                start = at - 1
+                while start >= 0 and ((w := words[start].lower()) in LINKS or w.isdigit() or w in PHRASES and w not in LEADS):
+                    start -= 1
+                # In German, "mit" is an ordinary word.
+                written = word != "mit" or words[at - 1].lower() in ("licenses", "identifier")
+                if not (written and start >= 0 and words[start].lower() in LEADS or after[:1] == ["licensed"] and word != "mit"):
+                    continue
+                start = max(start, 0)
+            if family == "cc-by" and (others := CC_TERMS.match(" " + " ".join(after))):
+                kinds = others[0].replace(" ", "")
+                family = "cc-nc" if "nc" in kinds or "noncommercial" in kinds else UNKNOWN
+            if family:
+                found.append((start, end, family))
+    return found
 
 
 def terms(words: list[str]) -> list[str]:
@@ -77,7 +134,7 @@ class LicenseModel:
     weights: np.ndarray
     bias: np.ndarray
     least_score: float
-    notices: dict[str, list[set[str]]]
+    notices: dict[tuple[str, str], list[tuple[str, set[tuple[str, str]], int]]]
 
     def columns(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Shares of known terms, and of unknown words in the last column."""
@@ -85,34 +142,63 @@ class LicenseModel:
         strange = sum(w not in self.terms for w in words) / len(words)
         return np.array([*known, len(self.terms)]), np.append(np.full(len(known), 1.0), 4 * strange)
 
-    def classify(self, words: list[str]) -> tuple[str, float, bool]:
-        """Likeliest family, its likelihood, and whether one of its notices is really there."""
+    def chances(self, words: list[str]) -> np.ndarray:
+        """Likelihood of each family."""
         columns, values = self.columns(words)
-        chances = softmax(values @ self.weights[columns] + self.bias)
-        best = int(chances.argmax())
-        family = self.families[best] if chances[best] >= self.least_score else UNKNOWN
-        pairs = {p for p in terms(words) if " " in p}
-        there = any(len(pairs & notice) >= 0.75 * len(notice) for notice in self.notices.get(family, []))
-        return family, float(chances[best]), there
+        return softmax(values @ self.weights[columns] + self.bias)
+
+    def confirmed(self, words: list[str]) -> list[tuple[int, int, str]]:
+        """Start, end and family of every notice that is really in ``words``, as written."""
+        found = declared(words)
+        low = [w.lower() for w in words]
+        for at, pair in enumerate(zip(low, low[1:])):
+            for family, notice, place in self.notices.get(pair, ()):
+                # A few words may have been put in before or after this pair.
+                start, end = max(0, at - place - 3), at - place + len(notice) + 4
+                if len(notice.intersection(zip(low[start:end], low[start + 1 : end]))) >= 0.75 * len(notice):
+                    found.append((max(0, at - place), min(end - 3, len(low)), family))
+        return found
 
     def find(self, text: str | None) -> list[tuple[int, str, float, bool]]:
-        """Paragraph number, family, score and confirmation of each notice in ``text``."""
+        """Paragraph number, family, score and confirmation of each notice in ``text``.
+
+        Every family of a paragraph is given, once and with its best score.
+        """
         found = []
         for number, paragraph in enumerate((text or "").split("\n")):
-            words = WORD.findall(paragraph.lower())
-            best = None
-            for at in range(0, max(1, len(words) - STEP), STEP):
-                window = words[at : at + WINDOW]
-                # Without a known pair of words, nothing could confirm a family.
+            words = WORD.findall(paragraph)
+            best = {}
+            for start, end, family in self.confirmed(words):
+                score = float(self.chances([w.lower() for w in words[start:end]])[self.families.index(family)])
+                best[family] = max(best.get(family, (True, 0.0)), (True, score))
+            low = [w.lower() for w in words]
+            for at in range(0, max(1, len(low) - STEP), STEP):
+                window = low[at : at + WINDOW]
                 if any(f"{a} {b}" in self.terms for a, b in zip(window, window[1:])):
-                    family, score, there = self.classify(window)
-                    if family and (best is None or (there, score) > (best[3], best[2])):
-                        best = (number, family, score, there)
-            if best:
-                found.append(best)
+                    chances = self.chances(window)
+                    k = int(chances.argmax())
+                    if k and chances[k] >= self.least_score:
+                        best[self.families[k]] = max(best.get(self.families[k], (False, 0.0)), (False, float(chances[k])))
+            found += [(number, family, score, there) for family, (there, score) in best.items()]
         return found
 
 
+def compared(notices: dict[str, list[str]]) -> dict[tuple[str, str], list[tuple[str, set[tuple[str, str]], int]]]:
+    """Notices that name no licence, by pairs of words: family, all pairs, and the pair's place.
+
+    Each is listed under so many of its pairs that one of them is left wherever
+    three quarters of all are.
+    """
+    found = defaultdict(list)
+    for family, texts in notices.items():
+        for words in (WORD.findall(t.lower()) for t in texts if not declared(WORD.findall(t))):
+            pairs = list(zip(words, words[1:]))
+            rarest = sorted(set(pairs), key=lambda p: -min(map(len, p)))[: len(set(pairs)) // 4 + 1]
+            for pair in rarest:
+                found[pair].append((family, set(pairs), pairs.index(pair)))
+    return dict(found)
+
+
 def train(df: DataFrame, id: str = "doc_id", text: str = "text", paragraphs: int = 3000, precision: float = 0.99, seed: int = 0) -> LicenseModel:
     """Learn from ``NOTICES`` against about ``paragraphs`` ordinary paragraphs of ``df``, picked by hash.
 
@@ -124,14 +210,12 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", paragraphs: int
     words = {f: [WORD.findall(n.lower()) for n in notices] for f, notices in NOTICES.items()}
     vocabulary = {t: i for i, t in enumerate(sorted({t for ws in words.values() for w in ws for t in terms(w)}))}
     families = [UNKNOWN, *NOTICES]
-    pairs = {f: [{t for t in terms(w) if " " in t} for w in ws] for f, ws in words.items()}
-    model = LicenseModel(families, vocabulary, np.zeros((len(vocabulary) + 1, len(families))), np.zeros(len(families)), 0.0, pairs)
+    model = LicenseModel(families, vocabulary, np.zeros((len(vocabulary) + 1, len(families))), np.zeros(len(families)), 0.0, compared(NOTICES))
     lines = df.select(F.col(id).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line")).where(F.col("line").rlike(r"\w"))
     share = min(1.0, paragraphs / max(1, lines.count()))
     spot = F.pmod(F.xxhash64(F.lit(seed), "id", "at"), F.lit(1 << 30)) / float(1 << 30)
-    ordinary = [WORD.findall(r["line"].lower()) for r in lines.where(spot < share).select("line").limit(2 * paragraphs).collect()]
-    every = [p for notices in pairs.values() for p in notices]
-    ordinary = [w[:WINDOW] for w in ordinary if w and not any(len(p & set(terms(w))) >= 0.75 * len(p) for p in every)]
+    ordinary = [WORD.findall(r["line"]) for r in lines.where(spot < share).select("line").limit(2 * paragraphs).collect()]
+    ordinary = [[x.lower() for x in w[:WINDOW]] for w in ordinary if w and not model.confirmed(w)]
     examples = [(w, 0) for w in ordinary]
     for k, family in enumerate(NOTICES, 1):
         for notice in words[family]:

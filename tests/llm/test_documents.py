@@ -170,3 +170,19 @@ def test_license_notices(spark, docs):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(n.paragraph, n.family) for n in r.licenses if n.confirmed] for r in licenses.find_licenses(df, model).collect()}
     assert found == {0: [(1, "mit")], 1: [], 2: [], 3: [], 4: [(2, "reserved")]}
+
+
+@pytest.fixture(scope="module")
+def license_model(docs):
+    return licenses.train(docs)
+
+
+def confirmed(model, text):
+    return {family for _, family, _, there in model.find(text) if there}
+
+
+def test_every_license_of_a_paragraph(license_model):
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert confirmed(license_model, both) == {"mit", "apache"}
+    far = " ".join(["Released under the MIT License.", *WORDS * 5, "All rights reserved.", *WORDS * 5, "Licensed under CC BY-NC 4.0."])
+    assert confirmed(license_model, far) == {"mit", "reserved", "cc-nc"}
