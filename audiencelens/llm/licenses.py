@@ -1,20 +1,23 @@
 """Find licence notices in documents and name their licence family.
 
 A logistic regression over the words and word pairs of known notices judges
-each paragraph, a long one in overlapping windows.  It is trained on the notices
+windows of each line and across line ends.  It is trained on the notices
 themselves, whole, cut and with words missing, against ordinary paragraphs of
 the corpus, so that "no licence" is a class of its own whose scores are
 calibrated.  A family is confirmed where the text declares one of its licences by
-name, or holds most word pairs of a notice that names none.  A paragraph can hold
-notices of several families, and look-alike names are told apart.
+name, or holds most word pairs of a notice that names none, also when the notice
+is wrapped over lines.  A line can hold notices of several families, and
+look-alike names are told apart.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -88,30 +91,33 @@ for _family, _names in NAMES.items():
         PHRASES[_name.split()[0]].append((_name.split(), _family))
 
 
-def declared(words: list[str]) -> list[tuple[int, int, str]]:
-    """Start, end and family of each licence that ``words`` declare by name."""
+def lowered(words: list[str]) -> list[str]:
+    return " ".join(words).lower().split(" ") if words else []
+
+
+def declared(words: list[str], low: list[str]) -> list[tuple[int, int, str]]:
+    """Start, end and family of each licence that ``words`` declare by name; ``low`` has them in lower case."""
     found = []
-    for at, word in enumerate(words):
-        for name, family in PHRASES.get(word.lower(), ()):
+    for at in [i for i, w in enumerate(low) if w in PHRASES]:
+        for name, family in PHRASES[low[at]]:
             end = at + len(name)
-            if [w.lower() for w in words[at:end]] != name:
+            if low[at:end] != name:
                 continue
-            before = [w.lower() for w in words[max(0, at - REACH) : at]]
-            after = [w.lower() for w in words[end : end + REACH]]
+            after = low[end : end + REACH]
             if len(name) > 1:
-                start = max((i for i, w in enumerate(before) if w in DECLARING), default=None)
+                start = next((i for i in range(at - 1, max(-1, at - REACH - 1), -1) if low[i] in DECLARING), None)
                 if start is None and not TITLES & set(after):
                     continue
-                start = at - len(before) + start if start is not None else at
+                start = at if start is None else start
             else:
                 start = at - 1
-                while start >= 0 and ((w := words[start].lower()) in LINKS or w.isdigit() or w in PHRASES and w not in LEADS):
+                while start >= 0 and (low[start] in LINKS or low[start].isdigit() or low[start] in PHRASES and low[start] not in LEADS):
                     start -= 1
+                led = start >= 0 and low[start] in LEADS
                 # In German, "mit" is an ordinary word.
-                written = word != "mit" or words[at - 1].lower() in ("licenses", "identifier")
-                if not (written and start >= 0 and words[start].lower() in LEADS or after[:1] == ["licensed"] and word != "mit"):
+                if words[at] == "mit" and low[at - 1] not in ("licenses", "identifier") or not (led or after[:1] == ["licensed"]):
                     continue
-                start = max(start, 0)
+                start = start if led else at
             if family == "cc-by" and (others := CC_TERMS.match(" " + " ".join(after))):
                 kinds = others[0].replace(" ", "")
                 family = "cc-nc" if "nc" in kinds or "noncommercial" in kinds else UNKNOWN
@@ -147,40 +153,55 @@ class LicenseModel:
         columns, values = self.columns(words)
         return softmax(values @ self.weights[columns] + self.bias)
 
-    def confirmed(self, words: list[str]) -> list[tuple[int, int, str]]:
-        """Start, end and family of every notice that is really in ``words``, as written."""
-        found = declared(words)
-        low = [w.lower() for w in words]
+    def confirmed(self, words: list[str], low: list[str]) -> list[tuple[int, int, str]]:
+        """Start, end and family of every notice that is really in ``words``; ``low`` has them in lower case."""
+        found = declared(words, low)
         for at, pair in enumerate(zip(low, low[1:])):
-            for family, notice, place in self.notices.get(pair, ()):
-                # A few words may have been put in before or after this pair.
-                start, end = max(0, at - place - 3), at - place + len(notice) + 4
-                if len(notice.intersection(zip(low[start:end], low[start + 1 : end]))) >= 0.75 * len(notice):
-                    found.append((max(0, at - place), min(end - 3, len(low)), family))
+            if pair in self.notices:
+                for family, notice, place in self.notices[pair]:
+                    # A few words may have been put in before or after this pair.
+                    start, end = max(0, at - place - 3), at - place + len(notice) + 4
+                    if len(notice.intersection(zip(low[start:end], low[start + 1 : end]))) >= 0.75 * len(notice):
+                        found.append((max(0, at - place), min(end - 3, len(low)), family))
         return found
 
     def find(self, text: str | None) -> list[tuple[int, str, float, bool]]:
-        """Paragraph number, family, score and confirmation of each notice in ``text``.
+        """Line number, family, score and confirmation of each notice in ``text``.
 
-        Every family of a paragraph is given, once and with its best score.
+        A notice may run over several lines and counts for the one it begins on.
+        Every family of a line is given, once and with its best score.
         """
-        found = []
-        for number, paragraph in enumerate((text or "").split("\n")):
-            words = WORD.findall(paragraph)
-            best = {}
-            for start, end, family in self.confirmed(words):
-                score = float(self.chances([w.lower() for w in words[start:end]])[self.families.index(family)])
-                best[family] = max(best.get(family, (True, 0.0)), (True, score))
-            low = [w.lower() for w in words]
-            for at in range(0, max(1, len(low) - STEP), STEP):
-                window = low[at : at + WINDOW]
-                if any(f"{a} {b}" in self.terms for a, b in zip(window, window[1:])):
-                    chances = self.chances(window)
+        lines = [WORD.findall(line) for line in (text or "").split("\n")]
+        ends = list(accumulate(map(len, lines)))
+        words = [w for line in lines for w in line]
+        low = lowered(words)
+        best = {}
+
+        def note(at: int, family: str, there: bool, score: float) -> None:
+            key = (bisect_right(ends, at), family)
+            best[key] = max(best.get(key, (False, 0.0)), (there, score))
+
+        spans = self.confirmed(words, low)
+        for start, end, family in spans:
+            note(start, family, True, float(self.chances(low[start:end])[self.families.index(family)]))
+        # Notices in other words: in windows of each line, then in windows across line ends.
+        known = [i for i, (a, b) in enumerate(zip(low, low[1:])) if f"{a} {b}" in self.terms]
+        within = [(at, min(at + WINDOW, e)) for s, e in zip([0, *ends], ends) for at in range(s, max(s + 1, e - STEP), STEP) if s < e]
+        across = [(max(0, e - STEP), e + STEP) for e in sorted(set(ends)) if 0 < e < len(low)]
+        for windows in (within, across):
+            named = []
+            for start, end in windows:
+                inside = known[bisect_left(known, start) : bisect_left(known, end - 1)]
+                if inside:
+                    chances = self.chances(low[start:end])
                     k = int(chances.argmax())
-                    if k and chances[k] >= self.least_score:
-                        best[self.families[k]] = max(best.get(self.families[k], (False, 0.0)), (False, float(chances[k])))
-            found += [(number, family, score, there) for family, (there, score) in best.items()]
-        return found
+                    family = self.families[k]
+                    if k and chances[k] >= self.least_score and not any(f == family and s < end and e > start for s, e, f in spans):
+                        at = max(inside, key=lambda i: self.weights[self.terms[f"{low[i]} {low[i + 1]}"], k])
+                        note(at, family, False, float(chances[k]))
+                        named.append((start, end, family))
+            spans = spans + named
+        return sorted((line, family, score, there) for (line, family), (there, score) in best.items())
 
 
 def compared(notices: dict[str, list[str]]) -> dict[tuple[str, str], list[tuple[str, set[tuple[str, str]], int]]]:
@@ -191,7 +212,7 @@ def compared(notices: dict[str, list[str]]) -> dict[tuple[str, str], list[tuple[
     """
     found = defaultdict(list)
     for family, texts in notices.items():
-        for words in (WORD.findall(t.lower()) for t in texts if not declared(WORD.findall(t))):
+        for words in (WORD.findall(t.lower()) for t in texts if not declared(WORD.findall(t), WORD.findall(t.lower()))):
             pairs = list(zip(words, words[1:]))
             rarest = sorted(set(pairs), key=lambda p: -min(map(len, p)))[: len(set(pairs)) // 4 + 1]
             for pair in rarest:
@@ -215,7 +236,7 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", paragraphs: int
     share = min(1.0, paragraphs / max(1, lines.count()))
     spot = F.pmod(F.xxhash64(F.lit(seed), "id", "at"), F.lit(1 << 30)) / float(1 << 30)
     ordinary = [WORD.findall(r["line"]) for r in lines.where(spot < share).select("line").limit(2 * paragraphs).collect()]
-    ordinary = [[x.lower() for x in w[:WINDOW]] for w in ordinary if w and not model.confirmed(w)]
+    ordinary = [[x.lower() for x in w[:WINDOW]] for w in ordinary if w and not model.confirmed(w, lowered(w))]
     examples = [(w, 0) for w in ordinary]
     for k, family in enumerate(NOTICES, 1):
         for notice in words[family]:
@@ -242,8 +263,9 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", paragraphs: int
 
 
 def find_licenses(df: DataFrame, model: LicenseModel, text: str = "text", name: str = "licenses") -> DataFrame:
-    """``df`` with the notices found in ``text``: ``paragraph`` (from 0), ``family``, ``score`` and ``confirmed``.
+    """``df`` with the notices found in ``text``: ``paragraph``, ``family``, ``score`` and ``confirmed``.
 
+    ``paragraph`` is the number (from 0) of the line on which the notice begins.
     Whole texts are scanned.  Null and empty texts have none.  A column of that
     ``name`` is replaced.
     """

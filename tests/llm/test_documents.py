@@ -186,3 +186,18 @@ def test_every_license_of_a_paragraph(license_model):
     assert confirmed(license_model, both) == {"mit", "apache"}
     far = " ".join(["Released under the MIT License.", *WORDS * 5, "All rights reserved.", *WORDS * 5, "Licensed under CC BY-NC 4.0."])
     assert confirmed(license_model, far) == {"mit", "reserved", "cc-nc"}
+
+
+@pytest.mark.parametrize(
+    "family, text",
+    [
+        ("gpl", " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by"),
+        ("bsd", "# Redistribution and use in source and binary forms, with or\n# without modification, are permitted provided that"),
+        ("cc-nc", "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License."),
+        ("apache", "Licensed under the Apache\nLicense, Version 2.0"),
+    ],
+)
+def test_wrapped_license_notices(license_model, family, text):
+    found = license_model.find("Prose about a river.\n\n" + text + "\n\nMore prose.")
+    assert [(f, there) for _, f, _, there in found if there] == [(family, True)]
+    assert confirmed(license_model, text.replace("\n", "\r\n")) == {family}
