@@ -43,11 +43,27 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -60,7 +76,19 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
-    "public-domain": ["This work is dedicated to the public domain.", "Released under CC0 1.0."],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "public-domain": [
+        "This work is dedicated to the public domain.",
+        "Released under CC0 1.0.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
     "reserved": ["All rights reserved.", "No part of this publication may be reproduced without permission."],
 }
 # Names of licences by family.  One of them is a notice where the text declares it.
@@ -69,6 +97,15 @@ NAMES = {
     "mit": ["mit license", "mit licence", "expat license", "mit"],
     "bsd": ["bsd license", "bsd licence", "bsd style license", "bsd"],
     "gpl": ["gnu general public license", "gnu general public licence", "gnu gpl", "gpl", "gplv2", "gplv3"],
+    "lgpl": [
+        *(f"gnu {kind} {name}" for kind in ("lesser", "library") for name in ("general public license", "general public licence", "gpl")),
+        *("lesser general public license", "gnu lgpl", "lgpl", "lgplv2", "lgplv3"),
+    ],
+    "agpl": [
+        *("gnu affero general public license", "gnu affero general public licence", "affero general public license"),
+        *("gnu affero gpl", "gnu agpl", "agpl", "agplv3"),
+    ],
+    "isc": ["isc license", "isc licence", "isc"],
     "mpl": ["mozilla public license", "mozilla public licence", "mpl"],
     "cc-by": ["creative commons attribution", "creative commons by", "cc by", "licenses by"],
     "public-domain": ["public domain", "creative commons zero", "cc0"],
@@ -120,9 +157,11 @@ def declared(words: list[str], low: list[str]) -> list[tuple[int, int, str]]:
                 start = start if led else at
             if family == "cc-by" and (others := CC_TERMS.match(" " + " ".join(after))):
                 kinds = others[0].replace(" ", "")
-                family = "cc-nc" if "nc" in kinds or "noncommercial" in kinds else UNKNOWN
-            if family:
-                found.append((start, end, family))
+                if "nc" in kinds or "noncommercial" in kinds:
+                    family = "cc-nc"
+                else:
+                    family = "cc-by-nd" if "nd" in kinds or "noderiv" in kinds else "cc-by-sa"
+            found.append((start, end, family))
     return found
 
 

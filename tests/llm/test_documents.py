@@ -201,3 +201,43 @@ def test_wrapped_license_notices(license_model, family, text):
     found = license_model.find("Prose about a river.\n\n" + text + "\n\nMore prose.")
     assert [(f, there) for _, f, _, there in found if there] == [(family, True)]
     assert confirmed(license_model, text.replace("\n", "\r\n")) == {family}
+
+
+@pytest.mark.parametrize(
+    "families, text",
+    [
+        ("gpl", "SPDX-License-Identifier: GPL-2.0-only"),
+        ("gpl", "Licensed under the GNU General Public License v3.0"),
+        ("gpl", "This file is distributed under the GPLv2."),
+        ("gpl", "subject to the terms and conditions of version 2 of the GNU General Public License"),
+        ("gpl", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation"),
+        ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+        ("lgpl", "it is released under the GNU Library General Public License"),
+        ("lgpl", "SPDX-License-Identifier: LGPL-3.0-only"),
+        ("agpl", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+        ("agpl", "SPDX-License-Identifier: AGPL-3.0-or-later"),
+        ("bsd", "SPDX-License-Identifier: BSD-2-Clause"),
+        ("bsd", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+        ("bsd", "Distributed under the 3-clause BSD license"),
+        ("isc", "SPDX-License-Identifier: ISC"),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that"),
+        ("mit", "The MIT License (MIT)\n\nCopyright (c) 2020"),
+        ("mit", "License: MIT"),
+        ("mpl", "SPDX-License-Identifier: MPL-1.1"),
+        ("apache", "Published under Apache-2.0"),
+        ("apache mit", "SPDX-License-Identifier: MIT OR Apache-2.0"),
+        ("apache mit", "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+        ("gpl lgpl", "Available under the GNU General Public License or the GNU Lesser General Public License."),
+        ("cc-by", "Available under the Creative Commons Attribution 3.0 Unported licence. Share it."),
+        ("cc-by-sa", "Text is available under the Creative Commons Attribution-ShareAlike License"),
+        ("cc-by-sa", "https://creativecommons.org/licenses/by-sa/4.0/"),
+        ("cc-by-nd", "Licensed under CC BY-ND 3.0"),
+        ("cc-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("public-domain", "SPDX-License-Identifier: CC0-1.0"),
+        ("", "Das Foto kommt mit einer Creative-Commons-License mit Namensnennung."),
+        ("", "She studied at MIT and wrote about the GNU General Public License."),
+        ("", "An Apache helicopter crossed the public domain of the old mill."),
+    ],
+)
+def test_license_families(license_model, families, text):
+    assert confirmed(license_model, text) == set(families.split())
