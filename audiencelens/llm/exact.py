@@ -23,6 +23,8 @@ from audiencelens.llm.components import saved
 MAX_SPREAD_TEXTS = 10_000
 # Copies with fewer bytes than this in all are never spread.
 LEAST_SPREAD_BYTES = 1 << 20
+# What a row costs besides its text, so that copies of empty and short texts are spread too.
+ROW_BYTES = 64
 SPLITTER_CHARS = 16
 
 
@@ -34,7 +36,7 @@ def _best_first(keep: str) -> Column:
 
 def _spread_texts(rows: DataFrame) -> DataFrame:
     """``hash, parts`` of each text whose copies are too many for one task; at most ``MAX_SPREAD_TEXTS`` rows."""
-    groups = rows.groupBy("hash").agg(F.sum(F.octet_length("text").cast("long")).alias("bytes"))
+    groups = rows.groupBy("hash").agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES).alias("bytes"))
     groups = saved(groups)
     total = groups.agg(F.sum("bytes")).first()[0] or 0
     part = max(total // MAX_SPREAD_TEXTS, LEAST_SPREAD_BYTES)

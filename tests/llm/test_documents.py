@@ -52,6 +52,15 @@ def test_exact_duplicates(docs, rows, none, keep, least_spread, monkeypatch):
     assert exact.exact_duplicates(none).count() == exact.without_exact_duplicates(none).count() == 0
 
 
+def test_copies_of_empty_texts_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(exact, "LEAST_SPREAD_BYTES", 1 << 10)
+    df = spark.createDataFrame([(i, None if i % 2 else "") for i in range(400)], "doc_id long, text string")
+    runs = exact._sorted_runs(df.selectExpr("doc_id AS id", "coalesce(text, '') AS text"), "smallest")
+    assert max(r.run_size for r in runs.collect()) < 100
+    assert {(r.keep_id, r.group_size) for r in exact.exact_duplicates(df).collect()} == {(0, 400)}
+    assert [r.doc_id for r in exact.without_exact_duplicates(df).collect()] == [0]
+
+
 def test_exact_duplicates_keep_one_of_repeated_rows(docs):
     twice = docs.unionByName(docs)
     assert twice.count() == 2 * docs.count()
