@@ -34,6 +34,9 @@ from audiencelens.sources.usage_log import project_usage_fields, validate_usage_
 from audiencelens.sources.workspace import new_run_folder
 from audiencelens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
+# Reason and tag of quarantined lines that belong to no arrival day.
+NO_ARRIVAL_TIME = "no_arrival_time"
+
 
 @dataclass(frozen=True)
 class RunFolders:
@@ -153,7 +156,7 @@ def arrival_days(usage_lines: DataFrame) -> list[str]:
     """Distinct UTC arrival dates ``yyyyMMdd`` in ascending order (one per batch).
 
     More lines can still arrive for the last one.  Lines without an arrival
-    time belong to no batch.
+    time belong to no batch; see :func:`quarantine_undated_lines`.
     """
     days = (
         usage_lines.select(timestamp_to_day(F.col("arrived_at")).alias("d"))
@@ -164,6 +167,12 @@ def arrival_days(usage_lines: DataFrame) -> list[str]:
     return [r["d"] for r in days.collect()]
 
 
+def quarantine_undated_lines(usage_lines: DataFrame, rejects: VersionedTable) -> None:
+    """Write the lines without an arrival time, which no day takes, to ``rejects`` under their own tag."""
+    undated = usage_lines.where(F.col("arrived_at").isNull())
+    rejects.write(undated.select("line_id", "source_file", F.lit(NO_ARRIVAL_TIME).alias("reason")), tag=NO_ARRIVAL_TIME)
+
+
 def _arrival_window(day: str) -> tuple[_dt.datetime, _dt.datetime]:
     start = _dt.datetime.strptime(day, "%Y%m%d").replace(tzinfo=_dt.timezone.utc)
     return start, start + _dt.timedelta(days=1)
@@ -199,6 +208,7 @@ def daily_batch_upsert(
     """
     store = batch_store(spark, folders, initial_store)
     rejects = VersionedTable(spark, folders.usage_rejects)
+    quarantine_undated_lines(usage_lines, rejects)
     done = store.committed_batches()
     small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
     days = arrival_days(usage_lines)
@@ -236,6 +246,7 @@ def merge_daily_summaries(spark: SparkSession, usage_lines: DataFrame, folders:
     table = ChangelogTable(
         spark, folders.summary_table, ["mdn", "app_id"], USAGE_SUMMARY_SCHEMA, combine=_add_summaries
     )
+    quarantine_undated_lines(usage_lines, VersionedTable(spark, folders.usage_rejects))
     done = table.committed_batches()
     days = arrival_days(usage_lines)
     for day in days:

@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from audiencelens.plans.runs import RunFolders, merge_daily_summaries, run_profiling
+from audiencelens.plans.runs import RunFolders, daily_batch_upsert, merge_daily_summaries, run_profiling
+from audiencelens.schemas import SCORES, STORE_SCHEMA
+from audiencelens.sources.snapshots import VersionedTable
 from audiencelens.sources.text_output import read_text_output
 from audiencelens.streaming.jobs import StreamFolders, run_summary_stream, usage_line_stream
 from tests.helpers import usage_frame, usage_line, weight_frame
@@ -24,6 +27,20 @@ def test_lines_that_arrive_later_the_same_day_are_merged(spark, scratch):
     assert (row["use_count"], row["total_duration"]) == (5, 50)
 
 
+@pytest.mark.parametrize("job", ["upsert", "merge"])
+def test_lines_without_arrival_time_are_quarantined(spark, scratch, job):
+    dated = usage_frame(spark, [usage_line("10000000001", EVENT, 10, "a")], NOON)
+    undated = usage_frame(spark, [usage_line("10000000002", EVENT, 10, "a")], NOON).withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    lines, folders = dated.unionByName(undated), RunFolders(scratch)
+    if job == "merge":
+        merge_daily_summaries(spark, lines, folders)
+    else:
+        weights = spark.createDataFrame([("a", *[0.5] * len(SCORES))], ["app_id", *SCORES])
+        daily_batch_upsert(spark, lines, weights, spark.createDataFrame([], STORE_SCHEMA), folders)
+    written = [e["path"] for e in VersionedTable(spark, folders.usage_rejects).ledger() if e["tag"] == "no_arrival_time"]
+    assert [(r.line_id, r.reason) for r in spark.read.parquet(*written).collect()] == [(undated.first().line_id, "no_arrival_time")]
+
+
 def test_stream_that_runs_out_of_time_says_so(spark, scratch):
     for i in range(3):
         usage_frame(spark, [usage_line(f"1000000000{i}", EVENT, 1, "a")], NOON).write.mode("append").parquet(f"{scratch}/in")
