@@ -13,5 +13,9 @@ applies the operators to a folder of tables.
   language    Language identification.
   exact       Exact duplicates by content sort.
   urls        Allow and block pages by URL, through redirects and canonical links.
+  alignment   Match the tokens of two tokenizers in the same texts.
+  packing     Pack token ids into sequences of a fixed length.
+  tokens      Token ids by the tokenizers library.
+  codes       Compress vectors to codes of a few bytes.
   components  Connected components of a link table, used by several of them.
 """

@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from audiencelens.llm import embeddings, exact, language, licenses, lines, mixing, pieces, quality, simhash, urls
+from pyspark.sql import types as T
+
+from audiencelens.llm import (
+    alignment,
+    codes,
+    embeddings,
+    exact,
+    language,
+    licenses,
+    lines,
+    mixing,
+    packing,
+    pieces,
+    quality,
+    simhash,
+    tokens,
+    urls,
+)
+from audiencelens.llm.components import saved
+from audiencelens.operators.sizing import broadcast_if_small
 from audiencelens.sources.tables import read_table
 
 
@@ -90,3 +111,61 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = licenses.find_licenses(docs, licenses.train(docs)).drop("text")
     confirmed = F.transform(F.filter("licenses", lambda n: n["confirmed"]), lambda n: n["family"])
     return found.withColumn("families", F.array_sort(F.array_distinct(confirmed)))
+
+
+@F.arrow_udf(T.LongType())
+def ids_crc32(lists: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids, written as little-endian 32-bit integers."""
+    ids, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
+    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens.
+
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = tokens.encode_words(read_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer, end=1)
+    pieces = packing.cut(docs.drop("text"), capacity=2048)
+    pieces = pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), F.col("total_length").alias("doc_tokens"))
+    return packing.pack(pieces, capacity=2048)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, its error, and the error of all embeddings with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding", "label")
+    books = codes.train(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    coded = saved(codes.encode(vectors, books).drop("embedding").where(F.col("code").isNotNull()))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda n: F.lower(F.lpad(F.hex(n), 2, "0")))
+    return coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def groups_text(found: alignment.Alignment) -> str:
+    """The groups of an alignment as ``a1,a2|b1;a3|b2,b3``."""
+    a, b = (list(map(str, ids.tolist())) for ids in (found.ids_a, found.ids_b))
+    parts, from_a, from_b = [], 0, 0
+    for to_a, to_b in zip(found.ends_a.tolist(), found.ends_b.tolist()):
+        parts.append(",".join(a[from_a:to_a]) + "|" + ",".join(b[from_b:to_b]))
+        from_a, from_b = to_a, to_b
+    return ";".join(parts)
+
+
+def groups_sha256(found: alignment.Alignment) -> str:
+    """Digest of the groups; an empty text if there are none."""
+    return hashlib.sha256(groups_text(found).encode()).hexdigest() if len(found.ends_a) else ""
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its links are.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    return alignment.count_links(docs, *files, columns={"groups_sha256": ("string", groups_sha256)})[0]
