@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,14 +147,23 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@cache
+def numbers_before(separator: str, below: int = 1 << 16) -> list[str]:
+    """Every number below ``below``, followed by ``separator``."""
+    return [f"{i}{separator}" for i in range(below)]
+
+
 def groups_text(found: alignment.Alignment) -> str:
     """The groups of an alignment as ``a1,a2|b1;a3|b2,b3``."""
-    a, b = (list(map(str, ids.tolist())) for ids in (found.ids_a, found.ids_b))
-    parts, from_a, from_b = [], 0, 0
-    for to_a, to_b in zip(found.ends_a.tolist(), found.ends_b.tolist()):
-        parts.append(",".join(a[from_a:to_a]) + "|" + ",".join(b[from_b:to_b]))
-        from_a, from_b = to_a, to_b
-    return ";".join(parts)
+    parts = np.empty(len(found.ids_a) + len(found.ids_b), object)
+    for ids, ends, others, last in (
+        (found.ids_a, found.ends_a, found.ends_b - found.sizes[1], "|"),
+        (found.ids_b, found.ends_b, found.ends_a, ";"),
+    ):
+        place = np.arange(len(ids)) + np.repeat(others, np.diff(ends, prepend=0))
+        parts[place] = list(map(numbers_before(",").__getitem__, ids.tolist()))
+        parts[place[ends - 1]] = list(map(numbers_before(last).__getitem__, ids[ends - 1].tolist()))
+    return "".join(parts)[:-1]
 
 
 def groups_sha256(found: alignment.Alignment) -> str:

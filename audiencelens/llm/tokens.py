@@ -1,27 +1,64 @@
-"""Token ids by the ``tokenizers`` library, for tokenizers that drop white space.
+"""Token ids by the vocabularies of the ``tokenizers`` library, for tokenizers that drop white space.
 
-Text between two spaces is encoded the same whatever stands around it, so each
-Python worker remembers the ids of the latest distinct chunks and calls the
-library only for new ones.
+Most texts take a short cut.  Spark splits them into words and marks each end;
+the words are then encoded as bytes, with the mark as one more byte, by a faster
+library.  That gives the same ids where the tokenizer lowers case, splits by a
+pattern and merges bytes in the order of its ids, and where a text holds only
+characters that all Unicode versions treat alike.
+
+All other texts go through ``tokenizers`` itself.  Text between two spaces is
+encoded the same whatever stands around it, so each Python worker remembers the
+ids of the latest distinct chunks and calls the library only for new ones.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import tiktoken
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from audiencelens.llm.alignment import printed_bytes
 from audiencelens.llm.pieces import Memory
 
 # Separators for ``str.split``, but ordinary characters for the library.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 # Longer chunks are not remembered.
 LONGEST_CHUNK = 64
+# Texts of these characters need no Unicode normalisation: ASCII, Latin with precomposed accents but for the
+# dotted capital I, Cyrillic, kana, long-standing Chinese characters, and common punctuation.
+PLAIN = (
+    r"^[\x01-\x7F\u00A1-\u012F\u0131-\u0148\u014A-\u017E\u0400-\u045F\u2010-\u2027\u2030-\u203A\u20AC"
+    r"\u3001-\u3011\u3041-\u3096\u30A1-\u30FA\u30FC\u4E00-\u9FA5\uFF01-\uFF5E]*\z"
+)
+# Follows every word of a marked text.
+END = "\0"
+
+
+def word_pattern(model: dict) -> str | None:
+    """The pattern by which a tokenizer splits words, if marked texts give the same ids as the tokenizer."""
+    steps = [[step["type"] for step in (model[part] or {}).get(name, [])] for part, name in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    if steps != [["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"]] or model["model"].get("end_of_word_suffix") != "</w>":
+        return None
+    split, ids = model["pre_tokenizer"]["pretokenizers"][0], model["model"]["vocab"]
+    merges = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in model["model"]["merges"]]
+    ordered = merges == sorted(merges) and all(ids[c] < merges[0] and ids[c + "</w>"] < merges[0] for c in printed_bytes())
+    return split["pattern"].get("Regex") if ordered and split["invert"] and split["behavior"] == "Removed" else None
+
+
+def marked_words(text: Column, pattern: str, special: list[str]) -> Column:
+    """``text`` in lower case with ``END`` behind every word, or null if it needs the tokenizer itself."""
+    plain, low = text.rlike(PLAIN), F.lower(text)
+    for token in special:
+        plain = plain & ~low.contains(token.lower())
+    return F.when(plain, F.regexp_replace(low, rf"({pattern})\s*", "$1" + END))
 
 
 class ChunkEncoder:
@@ -32,6 +69,18 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.chunks = Memory()
 
+    @cached_property
+    def marked(self) -> tiktoken.Encoding:
+        """The vocabulary for marked texts."""
+        model = json.loads(self.definition)
+        special, byte_of = {t["content"] for t in model["added_tokens"]}, printed_bytes()
+        tokens = {
+            bytes(byte_of[c] for c in token.removesuffix("</w>")) + END.encode() * token.endswith("</w>"): i
+            for token, i in model["model"]["vocab"].items()
+            if token not in special
+        }
+        return tiktoken.Encoding("words", pat_str=rf"[^\s{END}]+{END}", mergeable_ranks=tokens, special_tokens={})
+
     def _new_ids(self, chunk: str) -> bytes:
         ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.int32).tobytes()
         if len(chunk) <= LONGEST_CHUNK:
@@ -70,14 +119,23 @@ def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    last = b"" if end is None else np.int32(end).tobytes()
+    model = json.loads(definition)
+    pattern, special = word_pattern(model), [t["content"] for t in model["added_tokens"]]
+    marked = F.lit(None).cast("string") if pattern is None else marked_words(F.col(text), pattern, special)
+    last = [] if end is None else [end]
 
     @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = _same_encoder(definition)
-        for texts in batches:
-            found = [encoder.encode(t.as_py() or "") + last for t in texts]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-
-    return df.withColumn(ids, encoded(F.col(text)))
+        for marked, texts in batches:
+            found = []
+            for words, t in zip(marked, texts):
+                words = words.as_py()
+                ids = encoder.encode(t.as_py() or "") if words is None else np.array(encoder.marked.encode_ordinary(words), np.int32)
+                found += [np.frombuffer(ids, np.int32), np.array(last, np.int32)]
+            ends = np.cumsum([0, *map(len, found)])[::2]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+
+    rows = df.select("*", marked.alias("_marked"))
+    unmarked = F.when(F.col("_marked").isNull(), F.col(text))
+    return rows.withColumn(ids, encoded("_marked", unmarked)).drop("_marked")

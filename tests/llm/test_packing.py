@@ -77,3 +77,16 @@ def test_remembered_chunks_give_the_ids_of_the_library():
             assert np.frombuffer(encoder.encode(t), np.int32).tolist() == library.encode(t, add_special_tokens=False).ids
 
     same()
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs public tokenizer files")
+def test_marked_words_give_the_ids_of_the_library(spark):
+    path, draw = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(11)
+    usual = [*map(chr, range(1, 0x180)), *"'sS'tTlLvVeE  \n\t\x1c…—€", *"ЖёяΣσ日本のカー、ｆ！", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(draw.choices(usual, k=draw.randint(0, 40))) for _ in range(4000)]
+    texts += ["  We'll see 'tis it's 1234 INTERNATIONALISATION,ok\u00a0!", "a\0b", "e\u0301", None, "ab " * 50_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.ids for r in encode_words(df, path).collect()}
+    library = Tokenizer.from_file(path)
+    wrong = [t for i, t in enumerate(texts) if found[i] != library.encode(t or "", add_special_tokens=False).ids]
+    assert not wrong, wrong[:5]
