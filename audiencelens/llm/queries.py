@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,23 +147,14 @@ def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@cache
-def numbers_before(separator: str, below: int = 1 << 16) -> list[str]:
-    """Every number below ``below``, followed by ``separator``."""
-    return [f"{i}{separator}" for i in range(below)]
-
-
 def groups_text(found: alignment.Alignment) -> str:
     """The groups of an alignment as ``a1,a2|b1;a3|b2,b3``."""
-    parts = np.empty(len(found.ids_a) + len(found.ids_b), object)
-    for ids, ends, others, last in (
-        (found.ids_a, found.ends_a, found.ends_b - found.sizes[1], "|"),
-        (found.ids_b, found.ends_b, found.ends_a, ";"),
-    ):
-        place = np.arange(len(ids)) + np.repeat(others, np.diff(ends, prepend=0))
-        parts[place] = list(map(numbers_before(",").__getitem__, ids.tolist()))
-        parts[place[ends - 1]] = list(map(numbers_before(last).__getitem__, ids[ends - 1].tolist()))
-    return "".join(parts)[:-1]
+    sides = []
+    for ids, ends in ((found.ids_a, found.ends_a), (found.ids_b, found.ends_b)):
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pc.cast(pa.array(ids), pa.string()))
+        sides.append(pc.binary_join(lists, ","))
+    groups = pc.binary_join_element_wise(*sides, "|")
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(groups)], pa.int32()), groups), ";")[0].as_py()
 
 
 def groups_sha256(found: alignment.Alignment) -> str:

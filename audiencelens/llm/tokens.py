@@ -20,6 +20,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,10 @@ def word_pattern(model: dict) -> str | None:
     return split["pattern"].get("Regex") if ordered and split["invert"] and split["behavior"] == "Removed" else None
 
 
-def marked_words(text: Column, pattern: str, special: list[str]) -> Column:
+def marked_words(text: Column, pattern: str) -> Column:
     """``text`` in lower case with ``END`` behind every word, or null if it needs the tokenizer itself."""
-    plain, low = text.rlike(PLAIN), F.lower(text)
-    for token in special:
-        plain = plain & ~low.contains(token.lower())
-    return F.when(plain, F.regexp_replace(low, rf"({pattern})\s*", "$1" + END))
+    plain = (F.octet_length(text) == F.length(text)) | text.rlike(PLAIN)
+    return F.when(plain, F.regexp_replace(F.lower(text), rf"({pattern})\s*", "$1" + END))
 
 
 class ChunkEncoder:
@@ -81,6 +80,18 @@ class ChunkEncoder:
         }
         return tiktoken.Encoding("words", pat_str=rf"[^\s{END}]+{END}", mergeable_ranks=tokens, special_tokens={})
 
+    @cached_property
+    def special_words(self) -> list[str]:
+        """The names of special tokens as they look in marked texts."""
+        model = json.loads(self.definition)
+        return [regex.sub(f"({word_pattern(model)})", "\\1" + END, t["content"].lower()).rstrip(END) for t in model["added_tokens"]]
+
+    def encode_marked(self, words: str | None, text: str) -> np.ndarray:
+        """The ids of ``text``, by its marked ``words`` if there are any and no special token is named."""
+        if words is None or END in text or any(map(words.__contains__, self.special_words)):
+            return np.frombuffer(self.encode(text), np.int32)
+        return np.array(self.marked.encode_ordinary(words), np.int32)
+
     def _new_ids(self, chunk: str) -> bytes:
         ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, np.int32).tobytes()
         if len(chunk) <= LONGEST_CHUNK:
@@ -119,10 +130,9 @@ def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    model = json.loads(definition)
-    pattern, special = word_pattern(model), [t["content"] for t in model["added_tokens"]]
-    marked = F.lit(None).cast("string") if pattern is None else marked_words(F.col(text), pattern, special)
-    last = [] if end is None else [end]
+    pattern = word_pattern(json.loads(definition))
+    marked = F.lit(None).cast("string") if pattern is None else marked_words(F.col(text), pattern)
+    last = np.array([] if end is None else [end], np.int32)
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -130,12 +140,8 @@ def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
         for marked, texts in batches:
             found = []
             for words, t in zip(marked, texts):
-                words = words.as_py()
-                ids = encoder.encode(t.as_py() or "") if words is None else np.array(encoder.marked.encode_ordinary(words), np.int32)
-                found += [np.frombuffer(ids, np.int32), np.array(last, np.int32)]
+                found += [encoder.encode_marked(words.as_py(), t.as_py() or ""), last]
             ends = np.cumsum([0, *map(len, found)])[::2]
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    rows = df.select("*", marked.alias("_marked"))
-    unmarked = F.when(F.col("_marked").isNull(), F.col(text))
-    return rows.withColumn(ids, encoded("_marked", unmarked)).drop("_marked")
+    return df.withColumn(ids, encoded(marked, F.col(text)))
