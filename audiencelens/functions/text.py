@@ -1,6 +1,6 @@
 """Splitting delimited text lines and checking number texts.
 
-Input lines are split on a literal separator with no quoting.  Two counts
+Input lines are split on a separator, literal or a pattern, with no quoting.  Two counts
 matter: every field (Spark's ``split`` with limit -1 keeps trailing empty
 fields) and the fields left after trailing empty ones are dropped, which is how
 the upstream producers count them when they decide whether a line is complete.
@@ -8,6 +8,9 @@ the upstream producers count them when they decide whether a line is complete.
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +29,35 @@ SAFE_DECIMAL_BODY = r"[+-]?(?:0*[0-9]{1,38}(?:\.[0-9]*)?|\.[0-9]+)"
 SCORE_TEXT = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def separator_regex(sep: str) -> str:
-    """Java regex that matches ``sep`` literally.
+@dataclass(frozen=True)
+class SeparatorPattern:
+    """A separator given as a Java regular expression instead of literal text."""
+
+    regex: str
+
+
+Separator = str | SeparatorPattern
+
+
+def separator_of(pattern: str) -> Separator:
+    """The separator for a regular expression: literal text where it can only match one character, such as ``\\|``."""
+    one = re.fullmatch(r"\\(\W)|\[([^\w\\^\[\]&])\]|([^\\.\[\]{}()*+?^$|])", pattern)
+    return next(filter(None, one.groups())) if one else SeparatorPattern(pattern)
+
+
+def is_single_character(sep: Separator) -> bool:
+    """Whether ``sep`` is one literal character, for which there are faster ways."""
+    return isinstance(sep, str) and len(sep) == 1
+
+
+def separator_regex(sep: Separator) -> str:
+    """Java regex that matches ``sep``, literally if it is text.
 
     A single non-alphanumeric character is escaped with one backslash, the form
     Java's ``String.split`` handles without running the regex engine.
     """
+    if isinstance(sep, SeparatorPattern):
+        return f"(?:{sep.regex})"
     if not sep:
         raise ValueError("separator must not be empty")
     if len(sep) == 1 and not sep.isalnum() and ord(sep) < 128:
@@ -41,12 +67,12 @@ def separator_regex(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
-def split_fields(line: Column | str, sep: str = "|") -> Column:
+def split_fields(line: Column | str, sep: Separator = "|") -> Column:
     """All fields of ``line``, trailing empty ones included; a blank line gives ``[""]``."""
     return F.split(_col(line), separator_regex(sep), -1)
 
 
-def kept_field_count(line: Column | str, fields: Column, sep: str = "|") -> Column:
+def kept_field_count(line: Column | str, fields: Column, sep: Separator = "|") -> Column:
     """Number of fields left once trailing empty fields are dropped.
 
     A blank line counts as one (empty) field, a line made only of separators
@@ -54,7 +80,7 @@ def kept_field_count(line: Column | str, fields: Column, sep: str = "|") -> Colu
     these files count fields.
     """
     line = _col(line)
-    if len(sep) == 1:
+    if is_single_character(sep):
         stripped = F.rtrim(line, F.lit(sep))
         trailing = F.length(line) - F.length(stripped)
         return (

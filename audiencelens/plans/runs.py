@@ -11,9 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelens.functions.text import separator_of
 from audiencelens.functions.time import timestamp_to_day
 from audiencelens.operators.profiles import build_profiles
 from audiencelens.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes
@@ -27,15 +29,30 @@ from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_SUMMARY_COLUMNS, USAGE_SUMMARY_SCHEMA
 from audiencelens.sources import tables
 from audiencelens.sources.app_weights import classify_weight_lines, dedupe_app_weights
-from audiencelens.sources.profile_text import classify_profile_lines, parse_usage_summary_lines
+from audiencelens.sources.profile_text import (
+    classify_profile_lines,
+    is_loadable,
+    parse_usage_summary_lines,
+    scan_profiles,
+)
 from audiencelens.sources.snapshots import VersionedTable
+from audiencelens.sources.text_files import read_lines, read_numbered_lines
 from audiencelens.sources.text_output import profile_text, read_text_output, usage_summary_text, write_text_output
-from audiencelens.sources.usage_log import project_usage_fields, validate_usage_log
+from audiencelens.sources.usage_log import (
+    DEFAULT_LAYOUT,
+    UsageLayout,
+    parse_usage_lines,
+    project_usage_fields,
+    validate_usage_log,
+)
 from audiencelens.sources.workspace import new_run_folder
 from audiencelens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
 # Reason and tag of quarantined lines that belong to no arrival day.
 NO_ARRIVAL_TIME = "no_arrival_time"
+# Where a row of a rebuilt store comes from.
+ORIGIN_FILE = "file"
+ORIGIN_RUN = "run"
 
 
 @dataclass(frozen=True)
@@ -96,37 +113,85 @@ def current_store(spark: SparkSession, folders: RunFolders, initial_store: DataF
     return snap if snap is not None else initial_store.select("mdn", *SCORES)
 
 
-def run_profiling(
+def profile_log(
     spark: SparkSession,
     usage_lines: DataFrame,
     weight_lines: DataFrame,
-    initial_store: DataFrame,
     folders: RunFolders,
     tz: str = "UTC",
+    layout: UsageLayout = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """Raw log and weight file to summary text, profile text and an upserted store; returns the profiles.
+    """Raw log and weight file to summary text and profile text; returns the profiles.
 
-    Steps: quarantine invalid usage and weight lines; publish current weights;
-    write the usage summary text and read it back (cutting the lineage to the
-    raw log); fold the profiles and write their text; upsert the loadable
-    profiles into the store.  Rerunning gives the same outputs.
+    Steps: parse each usage line once and set invalid ones aside; publish the
+    current weights; write the usage summary text and read it back (cutting the
+    lineage to the raw log); fold the profiles and write their text.
     """
-    VersionedTable(spark, folders.usage_rejects).write(validate_usage_log(usage_lines))
     weights = refresh_weights(spark, weight_lines, folders)
-
-    events = project_usage_fields(usage_lines, keep=())
-    write_text_output(spark, usage_summary_text(summarize_usage(events, tz)), folders.summary_text)
+    parsed = parse_usage_lines(usage_lines, layout).persist(StorageLevel.DISK_ONLY)
+    rejects = parsed.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason")
+    VersionedTable(spark, folders.usage_rejects).write(rejects)
+    write_text_output(spark, usage_summary_text(summarize_usage(parsed.where(F.col("reason").isNull()), tz)), folders.summary_text)
+    parsed.unpersist()
     summary = parse_usage_summary_lines(read_text_output(spark, folders.summary_text).withColumnRenamed("line", "value"))
 
     profiles = build_profiles(attach_weights(summary, weights, with_name=False))
     write_text_output(spark, profile_text(profiles), folders.profile_text)
-    written = read_profile_text(spark, folders.profile_text)
+    return read_profile_text(spark, folders.profile_text)
+
+
+def run_profiling(
+    spark: SparkSession,
+    usage_lines: DataFrame,
+    weight_lines: DataFrame,
+    initial_store: DataFrame,
+    folders: RunFolders,
+    tz: str = "UTC",
+) -> DataFrame:
+    """Raw log and weight file to summary text, profile text and an upserted store; returns the profiles.
 
+    See :func:`profile_log`; the loadable profiles are then upserted into the
+    store.  Rerunning gives the same outputs.
+    """
+    written = profile_log(spark, usage_lines, weight_lines, folders, tz)
     store = upsert_store(current_store(spark, folders, initial_store), profile_store_rows(written))
     VersionedTable(spark, folders.store).write(store)
     return written
 
 
+def rebuild_store(
+    spark: SparkSession,
+    log_folder: str,
+    weight_file: str,
+    profile_folder: str,
+    folders: RunFolders,
+    separator: str = r"\|",
+    tz: str = "UTC",
+) -> DataFrame:
+    """A new profile store from raw text files alone; returns it with the ``origin`` of each row.
+
+    Stored profile texts are loaded first (see :func:`load_profile_files`), then
+    the profiles of the whole log take the place of those with the same ``mdn``.
+    ``origin`` is ``run`` for profiles of the log and ``file`` for the others.
+    ``separator`` is the regular expression that parts the fields of a usage
+    line.  Nothing of an earlier store is kept, and how lines are spread over
+    files changes nothing.  Bad lines of all three inputs are set aside.
+    """
+    lines = read_lines(spark, profile_folder)
+    short = lines.where(~is_loadable()).select("source_file", "line_id", "line")
+    VersionedTable(spark, folders.profile_rejects).write(short)
+    stored = latest_profile_per_mdn(drop_empty(scan_profiles(lines), "mdn"))
+    layout = UsageLayout(sep=separator_of(separator))
+    profiled = profile_log(spark, read_lines(spark, log_folder), read_numbered_lines(spark, weight_file), folders, tz, layout)
+    both = stored.withColumn("origin", F.lit(ORIGIN_FILE)).unionByName(
+        profile_store_rows(profiled).withColumn("origin", F.lit(ORIGIN_RUN))
+    )
+    best = F.max_by(F.struct(*SCORES, "origin"), F.col("origin") == ORIGIN_RUN).alias("row")
+    table = VersionedTable(spark, folders.store)
+    table.write(both.groupBy("mdn").agg(best).select("mdn", "row.*"))
+    return table.read()
+
+
 def read_profile_text(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles read back from their text output, scores as doubles."""
     lines = read_text_output(spark, folder).select(F.monotonically_increasing_id().alias("line_id"), "line")

@@ -24,7 +24,7 @@ STATUS_BAD_NUMBER = "bad_number"
 STATUS_SUPERSEDED = "superseded"
 
 
-def _detailed_problem(line: Column, sep: str) -> Column:
+def _detailed_problem(line: Column, sep: text.Separator) -> Column:
     fields = text.split_fields(line, sep)
     kept = text.kept_field_count(line, fields, sep)
     any_bad = F.lit(False)
@@ -34,14 +34,14 @@ def _detailed_problem(line: Column, sep: str) -> Column:
 
 
 @lru_cache(maxsize=None)
-def weight_line_problem(line: str = "line", sep: str = "|") -> Column:
+def weight_line_problem(line: str = "line", sep: text.Separator = "|") -> Column:
     """NULL for a well-formed weight line, else ``too_few_fields`` or ``bad_number``.
 
     A single anchored regex accepts the common case; only lines it rejects are
     split and checked field by field.
     """
     line = F.col(line)
-    if len(sep) != 1:
+    if not text.is_single_character(sep):
         return _detailed_problem(line, sep)
     typed = {2 + i: text.SAFE_DECIMAL_BODY for i in range(len(SCORES))}
     fast = text.min_fields_pattern(WEIGHT_FIELDS, sep, typed)
@@ -50,7 +50,7 @@ def weight_line_problem(line: str = "line", sep: str = "|") -> Column:
     )
 
 
-def classify_weight_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
+def classify_weight_lines(lines: DataFrame, sep: text.Separator = "|") -> DataFrame:
     """``line_no, app_id, app_name``, seven FLOAT weights and ``problem`` (NULL when well-formed)."""
     staged = lines.select(
         "line_no", weight_line_problem("line", sep).alias("problem"), text.split_fields("line", sep).alias("f")
@@ -64,7 +64,7 @@ def classify_weight_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
     )
 
 
-def _well_formed(lines: DataFrame, sep: str) -> DataFrame:
+def _well_formed(lines: DataFrame, sep: text.Separator) -> DataFrame:
     ok = lines.where(weight_line_problem("line", sep).isNull())
     staged = ok.select("line_no", text.split_fields("line", sep).alias("f"))
     return staged.select(
@@ -75,7 +75,7 @@ def _well_formed(lines: DataFrame, sep: str) -> DataFrame:
     )
 
 
-def scan_app_weights(lines: DataFrame, sep: str = "|") -> DataFrame:
+def scan_app_weights(lines: DataFrame, sep: text.Separator = "|") -> DataFrame:
     """One typed row per well-formed weight line, repeated app ids included."""
     return _well_formed(lines, sep)
 
@@ -88,6 +88,6 @@ def dedupe_app_weights(parsed: DataFrame) -> DataFrame:
     )
 
 
-def current_weights(lines: DataFrame, sep: str = "|") -> DataFrame:
+def current_weights(lines: DataFrame, sep: text.Separator = "|") -> DataFrame:
     """Parse the weight file and keep each app's latest well-formed line."""
     return dedupe_app_weights(scan_app_weights(lines, sep))

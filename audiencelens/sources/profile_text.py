@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.functions import text
@@ -11,14 +11,17 @@ from audiencelens.schemas import SCORES
 PROFILE_FIELDS = 9
 
 
-def classify_profile_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
+def is_loadable(sep: text.Separator = "|") -> Column:
+    """True for a profile ``line`` with enough fields."""
+    if text.is_single_character(sep):
+        return F.coalesce(F.col("line").rlike(text.min_fields_pattern(PROFILE_FIELDS, sep)), F.lit(False))
+    return text.kept_field_count(F.col("line"), text.split_fields("line", sep), sep) >= PROFILE_FIELDS
+
+
+def classify_profile_lines(lines: DataFrame, sep: text.Separator = "|") -> DataFrame:
     """``line_id, day, mdn``, seven verbatim score texts and ``loadable`` (enough fields)."""
     fields = text.split_fields("line", sep)
-    if len(sep) == 1:
-        loadable = F.coalesce(F.col("line").rlike(text.min_fields_pattern(PROFILE_FIELDS, sep)), F.lit(False))
-    else:
-        loadable = text.kept_field_count(F.col("line"), fields, sep) >= PROFILE_FIELDS
-    staged = lines.select("line_id", "line", fields.alias("fields"), loadable.alias("loadable"))
+    staged = lines.select("line_id", "line", fields.alias("fields"), is_loadable(sep).alias("loadable"))
     return staged.select(
         "line_id",
         text.field(F.col("fields"), 0).alias("day"),
@@ -28,7 +31,7 @@ def classify_profile_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
     )
 
 
-def scan_profiles(lines: DataFrame, sep: str = "|") -> DataFrame:
+def scan_profiles(lines: DataFrame, sep: text.Separator = "|") -> DataFrame:
     """Profile lines split into day, mdn and seven verbatim score texts; short lines dropped."""
     return classify_profile_lines(lines, sep).where("loadable").drop("loadable")
 

@@ -27,7 +27,7 @@ class UsageLayout:
     event_ms: int = 11
     duration: int = 12
     app_id: int = 15
-    sep: str = "|"
+    sep: text.Separator = "|"
 
     @property
     def min_fields(self) -> int:
@@ -70,7 +70,7 @@ def is_valid_line(line: str = "line", layout: UsageLayout = DEFAULT_LAYOUT) -> C
     again, by splitting them, to admit longer integers that still fit 64 bits.
     """
     line = F.col(line)
-    if len(layout.sep) != 1:
+    if not text.is_single_character(layout.sep):
         return _detailed_reason(line, layout).isNull()
     numeric = [layout.event_ms, layout.duration]
     fast = text.min_fields_pattern(layout.min_fields, layout.sep, {i: text.SAFE_INTEGER_BODY for i in numeric})
@@ -111,6 +111,15 @@ def _typed(fields: Column, layout: UsageLayout) -> list[Column]:
     ]
 
 
+def parse_usage_lines(lines: DataFrame, layout: UsageLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every line read once: ``line_id, source_file, reason`` and the four fields.
+
+    ``reason`` is NULL for valid lines; the fields mean nothing in others.
+    """
+    split = lines.select("line_id", "source_file", rejection_reason("line", layout).alias("reason"), text.split_fields("line", layout.sep).alias("_fields"))
+    return split.select("line_id", "source_file", "reason", *_typed(F.col("_fields"), layout))
+
+
 def project_usage_fields(
     lines: DataFrame,
     layout: UsageLayout = DEFAULT_LAYOUT,
