@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelens.operators.propagation import estimate_unknown_weights
 from audiencelens.operators.weights import age_shares, attach_weights, gender_shares, rounded_shares
 from audiencelens.plans import common
 from audiencelens.schemas import SCORES
@@ -67,3 +68,8 @@ def weights_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.count_distinct("app_name") > 1).alias("name_changed"),
     )
     return agg.where(F.col("versions") >= 2)
+
+
+def unknown_app_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated weight shares of used apps that the catalogue lacks, from the subscribers who use them."""
+    return estimate_unknown_weights(common.usage_summary(spark, tables_dir), common.weights(spark, tables_dir))

@@ -12,7 +12,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,3 +39,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path under the shared root for one run of ``name``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/{name}/{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, with its lineage cut there."""
+    context, folder = df.sparkSession.sparkContext, shared_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
