@@ -113,3 +113,43 @@ def weight_drift(catalogue_shares: DataFrame, panel_weights: DataFrame) -> DataF
         return total
 
     return joined.select("app_id", "labelled_users", l1(("male", "female")).alias("gender_l1"), l1(AGE).alias("age_l1"))
+
+
+def backtest(answers: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
+    """How often profiles name the surveyed gender and age band: one row per kind and set of profiles.
+
+    ``profiles`` are named by the weights they were built with.  ``labelled``
+    counts all ``answers`` of a kind, ``profiled`` those with a profile and
+    ``correct`` those whose dominant segment is the answer; ``accuracy`` is
+    correct / labelled, NULL without labels.
+    """
+    answers = broadcast_if_small(answers)
+    rows = None
+    for name, built in profiles.items():
+        segments = dominant_segments(built).select("mdn", "gender_segment", F.col("age_band").alias("predicted_band"))
+        gender = F.when(F.col("gender_segment") == "male", F.lit("M")).when(F.col("gender_segment") == "female", F.lit("F"))
+        joined = answers.join(segments, "mdn", "left").select(
+            F.lit(name).alias("weights"),
+            F.col("gender_segment").isNotNull().alias("profiled"),
+            F.explode(
+                F.array(
+                    F.struct(F.lit("gender").alias("kind"), F.col("gender_label").alias("label"), gender.alias("predicted")),
+                    F.struct(F.lit("age_band"), F.col("age_band").cast("string"), F.col("predicted_band").cast("string")),
+                )
+            ).alias("k"),
+        )
+        rows = joined if rows is None else rows.unionByName(joined)
+    known = F.col("k.label").isNotNull()
+    counts = rows.groupBy("k.kind", "weights").agg(
+        F.count_if(known).alias("labelled"),
+        F.count_if(known & F.col("profiled")).alias("profiled"),
+        F.count_if(F.coalesce(F.col("k.label") == F.col("k.predicted"), F.lit(False))).alias("correct"),
+    )
+    # Every kind and set of profiles has a row, also without any answer.
+    named = [(kind, name) for kind in ("gender", "age_band") for name in profiles]
+    expected = answers.sparkSession.createDataFrame(named, "kind string, weights string")
+    zero = F.lit(0).cast("long")
+    counted = expected.join(counts, ["kind", "weights"], "left").select(
+        "kind", "weights", *(F.coalesce(c, zero).alias(c) for c in ("labelled", "profiled", "correct"))
+    )
+    return counted.withColumn("accuracy", F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled")))

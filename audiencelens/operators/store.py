@@ -8,6 +8,8 @@ each shuffled once and no side is assumed to be small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def loadable_profiles(profiles: DataFrame) -> DataFrame:
     return drop_empty(profiles, "mdn")
 
 
-def profile_store_rows(profiles: DataFrame) -> DataFrame:
-    """Store rows for numeric profiles: ``mdn`` and the score text of each score."""
-    return loadable_profiles(profiles).select("mdn", *[score_text(c).alias(c) for c in SCORES])
+def profile_store_rows(profiles: DataFrame, keys: Sequence[str] = ("mdn",)) -> DataFrame:
+    """Store rows for numeric profiles: ``keys`` and the score text of each score."""
+    return loadable_profiles(profiles).select(*keys, *[score_text(c).alias(c) for c in SCORES])
 
 
 def store_cells(rows: DataFrame, family: str = STORE_FAMILY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from audiencelens.functions.scores import float32_shares, round_half_up_3
 from audiencelens.operators.sizing import broadcast_if_small
 from audiencelens.operators.summary import drop_empty
-from audiencelens.schemas import AGE, GENDER, SCORES, USAGE_SUMMARY_COLUMNS
+from audiencelens.schemas import AGE, GENDER, SCORES
 
 
 def attach_weights(
@@ -27,7 +27,7 @@ def attach_weights(
     elif broadcast:
         lookup = F.broadcast(lookup)
     return drop_empty(summary, "app_id").join(lookup, "app_id", "inner").select(
-        *USAGE_SUMMARY_COLUMNS, *lookup_cols[1:]
+        *summary.columns, *lookup_cols[1:]
     )
 
 

@@ -21,7 +21,7 @@ from audiencelens.sources.text_output import (
 )
 from audiencelens.sources.workspace import new_run_folder
 
-# Upper bound on lines per sorted summary file.
+# Upper bound on lines per sorted file.
 SORTED_FILE_LINES = 1_000_000
 
 
@@ -55,6 +55,22 @@ def sink_key_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_text_files_with_positions(spark, path)
 
 
+def write_sorted_profiles(spark: SparkSession, profiles: DataFrame, folder: str, lines_per_file: int = SORTED_FILE_LINES) -> str:
+    """Write profile text with all files, in the order of their names, sorted by the bytes of ``mdn``.
+
+    Subscribers are dealt to files by range, so each file holds a range of its
+    own and no task sees more than one.  Returns the folder of this version,
+    which readers of ``folder`` then see instead of earlier ones.
+    """
+    return write_text_output(spark, profile_text(profiles.orderBy("mdn")), folder, max_records_per_file=lines_per_file)
+
+
+def sink_profile_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write profile text sorted by subscriber across all files; return ``file, position, line``."""
+    folder = new_run_folder(spark, "profile_text_sorted")
+    return read_text_files_with_positions(spark, write_sorted_profiles(spark, common.profiles(spark, tables_dir), folder))
+
+
 def publish_text_outputs(
     spark: SparkSession,
     usage_lines: DataFrame,

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from audiencelens.operators.classifier import score_naive_bayes, train_naive_bayes, usage_features
 from audiencelens.functions.scores import float32_shares_sql
-from audiencelens.operators.panel import latest_answers, profile_agreement, weight_drift, weights_from_panel
+from audiencelens.operators.panel import backtest, latest_answers, profile_agreement, weight_drift, weights_from_panel
 from audiencelens.schemas import AGE, GENDER, SCORES
+from audiencelens.operators.profiles import build_profiles
 from audiencelens.operators.store import loadable_profiles
+from audiencelens.operators.weights import attach_weights
 from audiencelens.plans import common
 from audiencelens.sources import tables
-from audiencelens.sources.workspace import shared_root
+from audiencelens.sources.workspace import saved, shared_root
 
 
 def panel_profile_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +29,32 @@ def estimate_app_weights_from_panel(spark: SparkSession, tables_dir: str) -> Dat
     return weights_from_panel(common.usage_summary(spark, tables_dir), answers)
 
 
+def backtest_panel_weights(summary: DataFrame, catalogue: DataFrame, panel: DataFrame, split: DataFrame) -> DataFrame:
+    """Compare profiles by ``catalogue`` weights with those by weights learned from the panel, on held-out subscribers.
+
+    ``split`` names who is held out; their answers are only compared with
+    profiles, never learned from.  Only panel subscribers are profiled.
+    """
+    answers = latest_answers(panel).withColumn("age_band", F.when(F.col("age_band").between(1, 5), F.col("age_band")))
+    held_out = split.where("held_out").select("mdn").distinct()
+    judged = saved(answers.join(held_out, "mdn", "left_semi").where(F.length("mdn") > 0))
+    learned = weights_from_panel(summary, answers.join(held_out, "mdn", "left_anti"))
+    learned = saved(learned.select("app_id", *(F.col(c).cast("float").alias(c) for c in SCORES)))
+    own = summary.join(judged, "mdn", "left_semi")
+    weights = {"catalogue": catalogue, "panel": learned}
+    return backtest(judged, {name: build_profiles(attach_weights(own, w, with_name=False)) for name, w in weights.items()})
+
+
+def weights_from_panel_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether app weights learned from the panel name held-out subscribers better than the catalogue does."""
+    return backtest_panel_weights(
+        saved(common.usage_summary(spark, tables_dir)),
+        common.weights(spark, tables_dir),
+        tables.panel_labels(spark, tables_dir),
+        tables.read_table(spark, tables_dir, "panel_split", "mdn", "held_out"),
+    )
+
+
 def train_demographic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train naive Bayes on all panel answers and score every subscriber in the log.
 

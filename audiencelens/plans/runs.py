@@ -1,9 +1,9 @@
 """Multi-step profiling runs with side outputs, batches and restart safety.
 
-Every output is a :class:`~audiencelens.sources.snapshots.VersionedTable`
-under a run folder: a rerun or a restart after a stop commits new versions
-and readers always see the latest committed one, so nothing half-written is
-ever visible and nothing is counted twice.
+Outputs lie under a run folder, as a :class:`~audiencelens.sources.snapshots.VersionedTable`
+or as daily batches (:mod:`audiencelens.sources.batches`).  A rerun or a restart
+after a stop adds new versions and readers always see the latest complete one,
+so nothing half-written is ever visible and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -12,23 +12,23 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencelens.functions.text import separator_of
 from audiencelens.functions.time import timestamp_to_day
 from audiencelens.operators.profiles import build_profiles
-from audiencelens.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes
 from audiencelens.operators.store import (
     latest_profile_per_mdn,
     profile_store_rows,
     upsert_store,
 )
-from audiencelens.operators.summary import drop_empty, summarize_usage
+from audiencelens.operators.summary import checked_sum, drop_empty, summarize_usage
 from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_SUMMARY_COLUMNS, USAGE_SUMMARY_SCHEMA
 from audiencelens.sources import tables
 from audiencelens.sources.app_weights import classify_weight_lines, dedupe_app_weights
+from audiencelens.sources.batches import BATCH, newest_batch, read_batches, write_batches
 from audiencelens.sources.profile_text import (
     classify_profile_lines,
     is_loadable,
@@ -42,11 +42,8 @@ from audiencelens.sources.usage_log import (
     DEFAULT_LAYOUT,
     UsageLayout,
     parse_usage_lines,
-    project_usage_fields,
-    validate_usage_log,
 )
 from audiencelens.sources.workspace import new_run_folder
-from audiencelens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
 # Reason and tag of quarantined lines that belong to no arrival day.
 NO_ARRIVAL_TIME = "no_arrival_time"
@@ -217,27 +214,6 @@ def load_profile_files(
     return table.read(STORE_SCHEMA)
 
 
-def arrival_days(usage_lines: DataFrame) -> list[str]:
-    """Distinct UTC arrival dates ``yyyyMMdd`` in ascending order (one per batch).
-
-    More lines can still arrive for the last one.  Lines without an arrival
-    time belong to no batch; see :func:`quarantine_undated_lines`.
-    """
-    days = (
-        usage_lines.select(timestamp_to_day(F.col("arrived_at")).alias("d"))
-        .where(F.col("d").isNotNull())
-        .distinct()
-        .orderBy("d")
-    )
-    return [r["d"] for r in days.collect()]
-
-
-def quarantine_undated_lines(usage_lines: DataFrame, rejects: VersionedTable) -> None:
-    """Write the lines without an arrival time, which no day takes, to ``rejects`` under their own tag."""
-    undated = usage_lines.where(F.col("arrived_at").isNull())
-    rejects.write(undated.select("line_id", "source_file", F.lit(NO_ARRIVAL_TIME).alias("reason")), tag=NO_ARRIVAL_TIME)
-
-
 def _arrival_window(day: str) -> tuple[_dt.datetime, _dt.datetime]:
     start = _dt.datetime.strptime(day, "%Y%m%d").replace(tzinfo=_dt.timezone.utc)
     return start, start + _dt.timedelta(days=1)
@@ -249,77 +225,95 @@ def lines_of_arrival_day(usage_lines: DataFrame, day: str) -> DataFrame:
     return usage_lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
 
 
-def batch_store(spark: SparkSession, folders: RunFolders, initial_store: DataFrame) -> ChangelogTable:
-    """The store of a batch loop: ``initial_store`` plus one change set of profiles per batch."""
-    return ChangelogTable(spark, folders.store, ["mdn"], STORE_SCHEMA, base=initial_store.select("mdn", *SCORES))
+def parse_new_batches(spark: SparkSession, usage_lines: DataFrame, finished: str, rejects: str) -> DataFrame:
+    """Lines of the batches that ``finished`` lacks, parsed once, with their UTC arrival date as ``batch``.
+
+    More lines may have arrived for the newest finished batch, so it is read
+    again.  Lines with a ``reason`` are invalid and go to the batches in
+    ``rejects``, those without an arrival time under their own name.  The result
+    is kept on disk until it is unpersisted.
+    """
+    since = newest_batch(spark, finished)
+    if since is not None:
+        usage_lines = usage_lines.where(F.col("arrived_at").isNull() | (F.col("arrived_at") >= F.lit(_arrival_window(since)[0])))
+    parsed = parse_usage_lines(usage_lines, keep=("line_id", "source_file", "arrived_at"))
+    undated = F.when(F.col("arrived_at").isNull(), F.lit(NO_ARRIVAL_TIME))
+    day = F.coalesce(undated, timestamp_to_day(F.col("arrived_at")))
+    parsed = parsed.withColumns({BATCH: day, "reason": F.coalesce(undated, "reason")}).persist(StorageLevel.DISK_ONLY)
+    write_batches(parsed.where(F.col("reason").isNotNull()).select(BATCH, "line_id", "source_file", "reason"), rejects)
+    return parsed
+
+
+def write_daily_profiles(spark: SparkSession, usage_lines: DataFrame, weights: DataFrame, folders: RunFolders) -> None:
+    """Profile each new arrival day's lines on their own and write them as batches of store rows, in one job."""
+    parsed = parse_new_batches(spark, usage_lines, folders.store, folders.usage_rejects)
+    keys = (BATCH, "mdn")
+    summary = summarize_usage(parsed.where(F.col("reason").isNull()), keys=(*keys, "app_id"))
+    joined = attach_weights(summary, weights, with_name=False)
+    write_batches(profile_store_rows(build_profiles(joined, keys), keys), folders.store)
+    parsed.unpersist()
+
+
+def store_versions(spark: SparkSession, initial_store: DataFrame, folders: RunFolders) -> DataFrame:
+    """Every version of each stored profile: ``mdn, version, valid_from, valid_to`` and seven score texts.
+
+    ``initial_store`` has the first versions, with ``valid_from`` NULL.  A batch
+    starts a version on its date if it writes other texts than the open version
+    has; the store as of a day has the versions that started by then and had not
+    ended.  ``valid_to`` is NULL for open versions.
+    """
+    first = initial_store.select("mdn", *SCORES, F.lit(None).cast("string").alias(BATCH))
+    rows = first.unionByName(read_batches(spark, folders.store, STORE_SCHEMA))
+    in_time = Window.partitionBy("mdn").orderBy(BATCH)
+    cells = F.struct(*SCORES)
+    changed = rows.withColumn("_same", cells.eqNullSafe(F.lag(cells).over(in_time))).where(~F.col("_same"))
+    start = F.to_date(BATCH, "yyyyMMdd")
+    return changed.select(
+        "mdn",
+        F.row_number().over(in_time).cast("int").alias("version"),
+        start.alias("valid_from"),
+        F.lead(start).over(in_time).alias("valid_to"),
+        *SCORES,
+    )
+
+
+def store_as_of(versions: DataFrame, day: _dt.date | None = None) -> DataFrame:
+    """The store after the batch of ``day``, or after the last one: ``mdn`` and seven score texts."""
+    if day is None:
+        return versions.where(F.col("valid_to").isNull()).select("mdn", *SCORES)
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(day))
+    return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day)))).select("mdn", *SCORES)
 
 
 def daily_batch_upsert(
-    spark: SparkSession,
-    usage_lines: DataFrame,
-    weights: DataFrame,
-    initial_store: DataFrame,
-    folders: RunFolders,
+    spark: SparkSession, usage_lines: DataFrame, weights: DataFrame, initial_store: DataFrame, folders: RunFolders
 ) -> DataFrame:
-    """Profile each arrival day's lines on their own and upsert them into the store, day by day.
-
-    Each day writes only its own profiles as the store's next version (a
-    change set; the store as of a day is the initial store overridden by the
-    change sets up to that day), so a day costs what its lines cost, not what
-    the store costs.  Finished days are in the store's ledger, so a restart
-    resumes at the first unfinished day.  The last day stays open: the next run
-    reads all of its lines again.  Returns the store after the last day; the
-    table can also be read as of any earlier one.
+    """Profile each arrival day's lines on their own and upsert them into the store; returns the store.
+
+    Each subscriber has the profile of the last batch with a matched app, else
+    its row of ``initial_store``.  A restart resumes at the first unfinished
+    batch; the last one stays open, as more of its lines may arrive.
     """
-    store = batch_store(spark, folders, initial_store)
-    rejects = VersionedTable(spark, folders.usage_rejects)
-    quarantine_undated_lines(usage_lines, rejects)
-    done = store.committed_batches()
-    small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
-    days = arrival_days(usage_lines)
-    for day in days:
-        if int(day) in done:
-            continue
-        batch = lines_of_arrival_day(usage_lines, day)
-        rejects.write(validate_usage_log(batch), tag=day)
-        summary = summarize_usage(project_usage_fields(batch, keep=()))
-        profiles = build_profiles(attach_weights(summary, weights, with_name=False, broadcast=small_weights))
-        record = store.set_open if day == days[-1] else store.append
-        record(profile_store_rows(profiles), int(day))
-    return store.read()
-
-
-def _add_summaries(grouped):
-    return grouped.agg(
-        F.max("day").alias("day"),
-        F.sum("use_count").alias("use_count"),
-        F.sum("total_duration").alias("total_duration"),
-        F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
-    )
+    write_daily_profiles(spark, usage_lines, weights, folders)
+    first = initial_store.select("mdn", *SCORES, F.lit("").alias(BATCH))
+    rows = first.unionByName(read_batches(spark, folders.store, STORE_SCHEMA))
+    return rows.groupBy("mdn").agg(F.max_by(F.struct(*SCORES), BATCH).alias("row")).select("mdn", "row.*")
 
 
 def merge_daily_summaries(spark: SparkSession, usage_lines: DataFrame, folders: RunFolders) -> DataFrame:
-    """Merge each arrival day's usage summary into a stored summary, day by day.
-
-    Each day records its own summary as a change set; the stored summary adds
-    counts and durations across change sets and keeps the latest day, which is
-    exactly merging day by day.  Finished days are skipped on restart or rerun,
-    so no line is counted twice.  The last day stays open: the next run replaces
-    its summary, so lines that arrive later that day count.  Returns the stored
-    summary.
+    """Merge each new arrival day's usage summary into the stored one; returns the stored summary.
+
+    Each day is stored as a batch of its own.  Adding them up gives what merging
+    day by day would, and a day that is written again takes its own place, so
+    no line is counted twice.
     """
-    table = ChangelogTable(
-        spark, folders.summary_table, ["mdn", "app_id"], USAGE_SUMMARY_SCHEMA, combine=_add_summaries
-    )
-    quarantine_undated_lines(usage_lines, VersionedTable(spark, folders.usage_rejects))
-    done = table.committed_batches()
-    days = arrival_days(usage_lines)
-    for day in days:
-        if int(day) in done:
-            continue
-        record = table.set_open if day == days[-1] else table.append
-        record(summarize_usage(project_usage_fields(lines_of_arrival_day(usage_lines, day), keep=())), int(day))
-    return table.read().select(*USAGE_SUMMARY_COLUMNS)
+    parsed = parse_new_batches(spark, usage_lines, folders.summary_table, folders.usage_rejects)
+    events = parsed.where(F.col("reason").isNull())
+    write_batches(summarize_usage(events, keys=(BATCH, "mdn", "app_id")), folders.summary_table)
+    parsed.unpersist()
+    rows = read_batches(spark, folders.summary_table, USAGE_SUMMARY_SCHEMA)
+    totals = (F.max("day").alias("day"), *(checked_sum(c).alias(c) for c in ("use_count", "total_duration")))
+    return rows.groupBy("mdn", "app_id").agg(*totals).select(*USAGE_SUMMARY_COLUMNS)
 
 
 # Jobs over a folder of input tables -------------------------------------------------
@@ -358,6 +352,15 @@ def daily_batch_profile_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def profile_store_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each stored profile over the daily batches, with the dates from and to which it held."""
+    folders = RunFolders(new_run_folder(spark, "profile_store_history"))
+    weights = refresh_weights(spark, tables.app_weight_lines(spark, tables_dir), folders)
+    lines = tables.usage_lines(spark, tables_dir, "line_id", "source_file", "arrived_at", "line")
+    write_daily_profiles(spark, lines, weights, folders)
+    return store_versions(spark, tables.profile_store(spark, tables_dir), folders)
+
+
 def weights_catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the weight file and publish the current weights table; returns it."""
     folders = RunFolders(new_run_folder(spark, "weights_refresh"))

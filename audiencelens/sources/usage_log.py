@@ -111,13 +111,16 @@ def _typed(fields: Column, layout: UsageLayout) -> list[Column]:
     ]
 
 
-def parse_usage_lines(lines: DataFrame, layout: UsageLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Every line read once: ``line_id, source_file, reason`` and the four fields.
+def parse_usage_lines(
+    lines: DataFrame, layout: UsageLayout = DEFAULT_LAYOUT, keep: tuple[str, ...] = ("line_id", "source_file")
+) -> DataFrame:
+    """Every line read once: ``keep`` columns, ``reason`` and the four fields.
 
     ``reason`` is NULL for valid lines; the fields mean nothing in others.
     """
-    split = lines.select("line_id", "source_file", rejection_reason("line", layout).alias("reason"), text.split_fields("line", layout.sep).alias("_fields"))
-    return split.select("line_id", "source_file", "reason", *_typed(F.col("_fields"), layout))
+    reason, fields = rejection_reason("line", layout), text.split_fields("line", layout.sep)
+    split = lines.select(*keep, reason.alias("reason"), fields.alias("_fields"))
+    return split.select(*keep, "reason", *_typed(F.col("_fields"), layout))
 
 
 def project_usage_fields(

@@ -21,9 +21,12 @@ from audiencelens.plans.runs import (
     lines_of_arrival_day,
     merge_daily_summaries,
     run_profiling,
+    store_as_of,
+    store_versions,
 )
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_LINES_SCHEMA
 from audiencelens.sources.app_weights import current_weights
+from audiencelens.sources.batches import read_batches
 from audiencelens.sources.usage_log import project_usage_fields
 from audiencelens.streaming.jobs import (
     StreamFolders,
@@ -142,10 +145,6 @@ def test_daily_batches_resume_after_stop(spark, lines, weights, scratch):
     daily_batch_upsert(spark, first_day, weights, initial, folders)
     resumed = daily_batch_upsert(spark, lines, weights, initial, folders)
     assert rows_of(resumed) == rows_of(fresh)
-    from audiencelens.sources.snapshots import VersionedTable
-
-    tags = [e["tag"] for e in VersionedTable(spark, folders.store).ledger()]
-    assert sorted(tags) == sorted(set(tags))
     # each mdn holds the profile of the latest arrival day in which it had a matched app
     last_day = lines_of_arrival_day(lines, "20240306")
     last = build_profiles(attach_weights(_batch_summary(last_day), weights))
@@ -153,6 +152,28 @@ def test_daily_batches_resume_after_stop(spark, lines, weights, scratch):
     assert resumed.where("mdn = 'm2'").first().male == m2.male
 
 
+def test_store_history_holds_the_store_of_every_day(spark, lines, weights, scratch):
+    initial = spark.createDataFrame([("m1", *["1.0"] * 7), ("m9", *["0.5"] * 7)], STORE_SCHEMA)
+    folders = RunFolders(os.path.join(scratch, "history"))
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3, 6)]
+    stores = {}
+    for day in days:
+        arrived = lines.where(F.col("arrived_at") < F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=UTC) + dt.timedelta(days=1)))
+        stores[day] = rows_of(daily_batch_upsert(spark, arrived, weights, initial, folders))
+    versions = store_versions(spark, initial, folders)
+    once = rows_of(versions)
+    for day, store in stores.items():
+        assert rows_of(store_as_of(versions, day)) == store
+    assert rows_of(store_as_of(versions)) == stores[days[-1]]
+    assert rows_of(store_as_of(versions, dt.date(2024, 2, 1))) == rows_of(initial)
+    assert versions.where("mdn = 'm9'").count() == 1 and versions.where("mdn = 'm1'").count() > 2
+    # A rerun adds no versions, and neither does one that was stopped before it finished.
+    daily_batch_upsert(spark, lines, weights, initial, folders)
+    read_batches(spark, folders.store, STORE_SCHEMA).withColumn("male", F.lit("stopped")).write.partitionBy("batch").parquet(f"{folders.store}/run=9")
+    os.rename(f"{folders.store}/run=9/_SUCCESS", os.path.join(scratch, "unfinished"))
+    assert rows_of(store_versions(spark, initial, folders)) == once
+
+
 def test_summary_merge_rerun_does_not_double_count(spark, lines, scratch):
     folders = RunFolders(os.path.join(scratch, "merge"))
     merge_daily_summaries(spark, lines_of_arrival_day(lines, "20240301"), folders)

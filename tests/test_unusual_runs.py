@@ -4,16 +4,18 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audiencelens.plans.runs import RunFolders, daily_batch_upsert, merge_daily_summaries, run_profiling
 from audiencelens.schemas import SCORES, STORE_SCHEMA
-from audiencelens.sources.snapshots import VersionedTable
+from audiencelens.sources.batches import read_batches
 from audiencelens.sources.text_output import read_text_output
 from audiencelens.streaming.jobs import StreamFolders, run_summary_stream, usage_line_stream
 from tests.helpers import usage_frame, usage_line, weight_frame
 
 NOON = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
 EVENT = 1_709_290_000_000
+REJECTS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
 def test_lines_that_arrive_later_the_same_day_are_merged(spark, scratch):
@@ -37,8 +39,8 @@ def test_lines_without_arrival_time_are_quarantined(spark, scratch, job):
     else:
         weights = spark.createDataFrame([("a", *[0.5] * len(SCORES))], ["app_id", *SCORES])
         daily_batch_upsert(spark, lines, weights, spark.createDataFrame([], STORE_SCHEMA), folders)
-    written = [e["path"] for e in VersionedTable(spark, folders.usage_rejects).ledger() if e["tag"] == "no_arrival_time"]
-    assert [(r.line_id, r.reason) for r in spark.read.parquet(*written).collect()] == [(undated.first().line_id, "no_arrival_time")]
+    rejected = read_batches(spark, folders.usage_rejects, REJECTS).collect()
+    assert [(r.line_id, r.reason) for r in rejected] == [(undated.first().line_id, "no_arrival_time")]
 
 
 def test_stream_that_runs_out_of_time_says_so(spark, scratch):
