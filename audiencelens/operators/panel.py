@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiencelens.operators.profiles import dominant_segments
@@ -125,18 +125,19 @@ def backtest(answers: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
     """
     answers = broadcast_if_small(answers)
     rows = None
+
+    def judged(kind: str, label: Column, predicted: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), label.alias("label"), predicted.alias("predicted"))
+
     for name, built in profiles.items():
-        segments = dominant_segments(built).select("mdn", "gender_segment", F.col("age_band").alias("predicted_band"))
+        segments = dominant_segments(built).select("mdn", "gender_segment", F.col("age_band").cast("string").alias("predicted_band"))
         gender = F.when(F.col("gender_segment") == "male", F.lit("M")).when(F.col("gender_segment") == "female", F.lit("F"))
+        kinds = F.array(
+            judged("gender", F.col("gender_label"), gender),
+            judged("age_band", F.col("age_band").cast("string"), F.col("predicted_band")),
+        )
         joined = answers.join(segments, "mdn", "left").select(
-            F.lit(name).alias("weights"),
-            F.col("gender_segment").isNotNull().alias("profiled"),
-            F.explode(
-                F.array(
-                    F.struct(F.lit("gender").alias("kind"), F.col("gender_label").alias("label"), gender.alias("predicted")),
-                    F.struct(F.lit("age_band"), F.col("age_band").cast("string"), F.col("predicted_band").cast("string")),
-                )
-            ).alias("k"),
+            F.lit(name).alias("weights"), F.col("gender_segment").isNotNull().alias("profiled"), F.explode(kinds).alias("k")
         )
         rows = joined if rows is None else rows.unionByName(joined)
     known = F.col("k.label").isNotNull()
