@@ -64,6 +64,13 @@ def upsert_store(store: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows(initial_store: DataFrame, batches: DataFrame) -> DataFrame:
+    """The store after all ``batches`` of store rows: for each ``mdn`` its row of the last batch, else its initial one."""
+    first = initial_store.select("mdn", *SCORES, F.lit("").alias("batch"))
+    rows = first.unionByName(batches.select("mdn", *SCORES, "batch"))
+    return rows.groupBy("mdn").agg(F.max_by(F.struct(*SCORES), "batch").alias("row")).select("mdn", "row.*")
+
+
 def store_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
     """``mdn, status`` for every subscriber in the store or the updates.
 

@@ -20,6 +20,7 @@ from audiencelens.functions.time import timestamp_to_day
 from audiencelens.operators.profiles import build_profiles
 from audiencelens.operators.store import (
     latest_profile_per_mdn,
+    latest_rows,
     profile_store_rows,
     upsert_store,
 )
@@ -295,9 +296,7 @@ def daily_batch_upsert(
     batch; the last one stays open, as more of its lines may arrive.
     """
     write_daily_profiles(spark, usage_lines, weights, folders)
-    first = initial_store.select("mdn", *SCORES, F.lit("").alias(BATCH))
-    rows = first.unionByName(read_batches(spark, folders.store, STORE_SCHEMA))
-    return rows.groupBy("mdn").agg(F.max_by(F.struct(*SCORES), BATCH).alias("row")).select("mdn", "row.*")
+    return latest_rows(initial_store, read_batches(spark, folders.store, STORE_SCHEMA))
 
 
 def merge_daily_summaries(spark: SparkSession, usage_lines: DataFrame, folders: RunFolders) -> DataFrame:

@@ -4,12 +4,12 @@ The source is any folder of Parquet files with the usage-line columns
 (``line_id, source_file, arrived_at, line``), read with Structured Streaming.
 Each job is one streaming query whose ``foreachBatch`` quarantines the
 micro-batch's invalid lines and aggregates its valid ones.  The summary and
-the per-day totals are additive, so every micro-batch publishes only its own
-aggregate as a change set of a :class:`ChangelogTable` that adds them up; no
-cross-batch state is kept in the query, whatever the stream's lifetime.
-Source offsets are checkpointed under the job folder and a micro-batch whose
-id is already in a table's ledger is skipped, so a job stopped at any point and
-started again with the same folder neither loses nor double-counts lines.
+the per-day totals are additive, so every micro-batch writes only its own
+aggregate, as a batch of plain Parquet (:mod:`audiencelens.sources.batches`),
+and readers add the batches up; no cross-batch state is kept in the query,
+whatever the stream's lifetime.  Source offsets are checkpointed under the job
+folder.  A micro-batch that Spark repeats after a stop takes the place of its
+first try, so no line is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from audiencelens.functions.time import epoch_ms_to_day
 from audiencelens.operators.profiles import build_profiles
 from audiencelens.operators.reports import day_app_lateness, day_app_totals
 from audiencelens.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes
-from audiencelens.operators.store import profile_store_rows
+from audiencelens.operators.store import latest_rows, profile_store_rows
+from audiencelens.operators.summary import checked_sum
 from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_LINES_SCHEMA
+from audiencelens.sources.batches import BATCH, read_batches, write_batches
 from audiencelens.sources.usage_log import project_usage_fields, validate_usage_log
-from audiencelens.operators.summary import checked_sum
-from audiencelens.streaming.changelog import BATCH_COLUMN, ChangelogTable
 
 RUNNING_SUMMARY_SCHEMA = T.StructType(
     [
@@ -116,33 +116,22 @@ def _run(
     return query
 
 
-def _add_summary(grouped):
-    return grouped.agg(
-        F.sum("use_count").alias("use_count"),
-        F.sum("total_duration").alias("total_duration"),
-        F.max("last_event_ms").alias("last_event_ms"),
-        F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
-    )
+def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
+    write_batches(rows.withColumn(BATCH, F.lit(f"{batch_id:012d}")), folder)
 
 
-def _add_day_app(grouped):
-    return grouped.agg(
-        F.sum("events").alias("events"),
-        F.sum("total_duration").alias("total_duration"),
-        F.sum("late_lines").alias("late_lines"),
-        F.max(BATCH_COLUMN).alias(BATCH_COLUMN),
-    )
-
+def rejected_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Lines that the stream has set aside so far: ``line_id, source_file, reason``."""
+    return read_batches(spark, folders.rejects, REJECT_SCHEMA).drop(BATCH)
 
-def rejects_table(spark: SparkSession, folders: StreamFolders) -> ChangelogTable:
-    """Quarantined lines of the stream, one change set per micro-batch."""
-    return ChangelogTable(spark, folders.rejects, ["line_id"], REJECT_SCHEMA)
 
-
-def summary_table(spark: SparkSession, folders: StreamFolders) -> ChangelogTable:
-    """Running usage summary: per-batch aggregates added up per ``(mdn, app_id)``."""
-    return ChangelogTable(
-        spark, folders.table("usage_summary"), ["mdn", "app_id"], RUNNING_SUMMARY_SCHEMA, combine=_add_summary
+def running_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Aggregates of all micro-batches so far, added up per ``(mdn, app_id)``."""
+    rows = read_batches(spark, folders.table("usage_summary"), RUNNING_SUMMARY_SCHEMA)
+    return rows.groupBy("mdn", "app_id").agg(
+        F.sum("use_count").alias("use_count"),
+        checked_sum("total_duration").alias("total_duration"),
+        F.max("last_event_ms").alias("last_event_ms"),
     )
 
 
@@ -157,16 +146,11 @@ def batch_summary(batch: DataFrame) -> DataFrame:
 
 def published_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The usage summary as published by the stream so far."""
-    rows = summary_table(spark, folders).read()
-    return rows.select(
+    return running_summary(spark, folders).select(
         epoch_ms_to_day(F.col("last_event_ms")).alias("day"), "mdn", "app_id", "use_count", "total_duration"
     )
 
 
-def _quarantine(rejects: ChangelogTable, batch: DataFrame, batch_id: int) -> None:
-    rejects.append(validate_usage_log(batch), batch_id)
-
-
 def run_summary_stream(
     spark: SparkSession,
     lines: DataFrame,
@@ -181,21 +165,23 @@ def run_summary_stream(
     with ``available_now=False``, the running query (read the result with
     :func:`published_summary`).
     """
-    table = summary_table(spark, folders)
-    rejects = rejects_table(spark, folders)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_batches():
-            return
         batch.persist()
-        _quarantine(rejects, batch, batch_id)
-        table.append(batch_summary(batch), batch_id)
+        _write(validate_usage_log(batch), folders.rejects, batch_id)
+        _write(batch_summary(batch), folders.table("usage_summary"), batch_id)
         batch.unpersist()
 
     query = _run(lines, folders, "usage_summary", handle, available_now, timeout_s, processing_time)
     return published_summary(spark, folders) if available_now else query
 
 
+def published_day_app_usage(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Totals per day and app as published by the stream so far."""
+    rows = read_batches(spark, folders.table("day_app_usage"), DAY_APP_SCHEMA)
+    return rows.groupBy("day", "app_id").agg(*(F.sum(c).alias(c) for c in ("events", "total_duration", "late_lines")))
+
+
 def run_day_app_stream(
     spark: SparkSession,
     lines: DataFrame,
@@ -212,20 +198,16 @@ def run_day_app_stream(
     stop changing once arrivals pass its close and the totals never depend on
     batch boundaries.
     """
-    table = ChangelogTable(spark, folders.table("day_app_usage"), ["day", "app_id"], DAY_APP_SCHEMA, combine=_add_day_app)
-    rejects = rejects_table(spark, folders)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_batches():
-            return
         batch.persist()
-        _quarantine(rejects, batch, batch_id)
+        _write(validate_usage_log(batch), folders.rejects, batch_id)
         events = project_usage_fields(batch, keep=("arrived_at",))
-        table.append(day_app_totals(day_app_lateness(events, grace_hours * 3_600_000)), batch_id)
+        _write(day_app_totals(day_app_lateness(events, grace_hours * 3_600_000)), folders.table("day_app_usage"), batch_id)
         batch.unpersist()
 
     query = _run(lines, folders, "day_app_usage", handle, available_now, timeout_s, processing_time)
-    return table.read() if available_now else query
+    return published_day_app_usage(spark, folders) if available_now else query
 
 
 def run_profile_stream(
@@ -244,28 +226,22 @@ def run_profile_stream(
     recomputed over all of its lines received so far (same fold and rounding
     as the batch job) and upserted into the store.
     """
-    summary = summary_table(spark, folders)
-    rejects = rejects_table(spark, folders)
     small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
-    store = ChangelogTable(
-        spark, folders.table("profile_store"), ["mdn"], STORE_SCHEMA, base=initial_store.select("mdn", *SCORES)
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in store.committed_batches():
-            return
         batch.persist()
-        _quarantine(rejects, batch, batch_id)
+        _write(validate_usage_log(batch), folders.rejects, batch_id)
         changes = batch_summary(batch)
-        summary.append(changes, batch_id)
-        touched = changes.select("mdn").distinct()
-        rows = summary.read().join(touched, "mdn", "left_semi")
-        current = rows.select(
-            epoch_ms_to_day(F.col("last_event_ms")).alias("day"), "mdn", "app_id", "use_count", "total_duration"
-        )
-        profiles = build_profiles(attach_weights(current, weights, with_name=False, broadcast=small_weights))
-        store.append(profile_store_rows(profiles), batch_id)
+        _write(changes, folders.table("usage_summary"), batch_id)
+        touched = published_summary(spark, folders).join(changes.select("mdn").distinct(), "mdn", "left_semi")
+        profiles = build_profiles(attach_weights(touched, weights, with_name=False, broadcast=small_weights))
+        _write(profile_store_rows(profiles), folders.table("profile_store"), batch_id)
         batch.unpersist()
 
     query = _run(lines, folders, "profile_refresh", handle, available_now, timeout_s, processing_time)
-    return store.read() if available_now else query
+    return published_store(spark, folders, initial_store) if available_now else query
+
+
+def published_store(spark: SparkSession, folders: StreamFolders, initial_store: DataFrame) -> DataFrame:
+    """The profile store as published by the stream so far: each ``mdn`` as last written, else as in ``initial_store``."""
+    return latest_rows(initial_store, read_batches(spark, folders.table("profile_store"), STORE_SCHEMA))

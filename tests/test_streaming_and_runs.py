@@ -30,7 +30,7 @@ from audiencelens.sources.batches import read_batches
 from audiencelens.sources.usage_log import project_usage_fields
 from audiencelens.streaming.jobs import (
     StreamFolders,
-    rejects_table,
+    rejected_lines,
     run_day_app_stream,
     run_profile_stream,
     run_summary_stream,
@@ -98,7 +98,7 @@ def test_summary_stream_equals_batch_and_survives_restart(spark, lines, scratch)
     # a run with nothing new changes nothing
     again = run_summary_stream(spark, usage_line_stream(spark, source), folders)
     assert rows_of(again) == rows_of(result)
-    assert rejects_table(spark, folders).read().count() == 6
+    assert rejected_lines(spark, folders).count() == 6
 
 
 def test_day_app_stream_equals_batch(spark, lines, scratch):
