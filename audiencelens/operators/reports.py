@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from audiencelens.functions.time import MS_PER_DAY, epoch_day_number, epoch_ms_to_day, timestamp_to_day
 from audiencelens.operators.sizing import broadcast_if_small
-from audiencelens.operators.summary import checked_sum
+from audiencelens.operators.summary import checked_sum, line_digest
+from audiencelens.sources.workspace import saved
 
 # Relative standard deviation of the approximate distinct counts (HyperLogLog++).
 APPROX_DISTINCT_RSD = 0.01
@@ -117,14 +118,24 @@ def heavy_subscribers(events: DataFrame, n: int = 100) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Line texts delivered more than once: copies, first and last line id, distinct files."""
-    agg = lines.groupBy("line").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("line_id").alias("first_line_id"),
-        F.max("line_id").alias("last_line_id"),
-        F.count_distinct("source_file").alias("files"),
-    )
-    return agg.where(F.col("copies") >= 2)
+    """Line texts delivered more than once: copies, first and last line id, distinct files.
+
+    Lines are grouped by digest; only the texts of repeated ones are read again.
+    """
+    digests = lines.select(line_digest().alias("digest"), "line_id", "source_file")
+    repeated = saved(
+        digests.groupBy("digest")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("line_id").alias("first_line_id"),
+            F.max("line_id").alias("last_line_id"),
+            F.count_distinct("source_file").alias("files"),
+        )
+        .where(F.col("copies") >= 2)
+        .drop("digest")
+    )
+    texts = lines.select(F.col("line_id").alias("first_line_id"), "line")
+    return texts.join(broadcast_if_small(repeated), "first_line_id").select("line", *repeated.columns)
 
 
 def late_arrivals(lines: DataFrame, valid: DataFrame, late_after_ms: int = MS_PER_DAY) -> DataFrame:
@@ -174,13 +185,14 @@ def id_anomalies(events: DataFrame) -> DataFrame:
 
 def known_share_by_day(events: DataFrame, weights: DataFrame) -> DataFrame:
     """Per UTC event day: total duration, duration on catalogued apps, empty-app lines, share."""
-    flagged = with_catalog_flag(events, weights, "known")
-    agg = flagged.groupBy(_day().alias("day")).agg(
+    # Per app first, so that only a few rows meet the catalogue.
+    per_app = events.groupBy(_day().alias("day"), "app_id").agg(checked_sum("duration").alias("duration"), F.count("*").alias("lines"))
+    agg = with_catalog_flag(per_app, weights, "known").groupBy("day").agg(
         checked_sum("duration").alias("total_duration"),
         F.coalesce(F.sum(F.when(F.col("known"), F.col("duration"))), F.lit(0).cast("long")).alias(
             "known_duration"
         ),
-        F.count(F.when(F.length("app_id") == 0, F.lit(1))).alias("empty_app_lines"),
+        F.coalesce(F.sum(F.when(F.length("app_id") == 0, F.col("lines"))), F.lit(0).cast("long")).alias("empty_app_lines"),
     )
     share = F.when(F.col("total_duration") != 0, F.col("known_duration") / F.col("total_duration"))
     return agg.withColumn("known_share", share.cast("double"))

@@ -56,9 +56,13 @@ def summarize_usage_by_concat_key(events: DataFrame, tz: str = "UTC") -> DataFra
     the merged group's ids and day come from its greatest
     ``(event_ms, mdn, app_id)``.
     """
-    agg = events.groupBy(F.concat("mdn", "app_id").alias("usage_key")).agg(
-        F.count(F.lit(1)).alias("use_count"),
-        checked_sum("duration").alias("total_duration"),
+    # Pairs first: only their few rows are compared as texts.
+    pairs = events.groupBy("mdn", "app_id").agg(
+        F.count(F.lit(1)).alias("use_count"), checked_sum("duration").alias("total_duration"), F.max("event_ms").alias("event_ms")
+    )
+    agg = pairs.groupBy(F.concat("mdn", "app_id").alias("usage_key")).agg(
+        F.sum("use_count").alias("use_count"),
+        checked_sum("total_duration").alias("total_duration"),
         F.max(F.struct("event_ms", "mdn", "app_id")).alias("last"),
     )
     return agg.select(
@@ -71,9 +75,17 @@ def summarize_usage_by_concat_key(events: DataFrame, tz: str = "UTC") -> DataFra
     )
 
 
+def line_digest(line: str = "line") -> Column:
+    """SHA-256 of a line's bytes, which stands for its text when lines are compared."""
+    return F.unhex(F.sha2(line, 256))
+
+
 def drop_repeated_lines(events_with_line: DataFrame) -> DataFrame:
-    """Keep one event per distinct raw line text (byte-wise), whatever its id or file."""
-    return events_with_line.dropDuplicates(["line"])
+    """Keep one event per distinct raw line text (byte-wise), whatever its id or file.
+
+    The result has the digest of the text in place of ``line``.
+    """
+    return events_with_line.withColumn("line", line_digest()).distinct()
 
 
 def drop_empty(df: DataFrame, column: str) -> DataFrame:

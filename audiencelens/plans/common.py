@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelens.operators.profiles import ORDER_APP_ID, build_profiles
+from audiencelens.operators.sizing import broadcast_if_small
 from audiencelens.operators.summary import summarize_usage
 from audiencelens.operators.weights import attach_weights
 from audiencelens.sources import tables
@@ -33,6 +34,12 @@ def usage_summary(spark: SparkSession, tables_dir: str, tz: str = "UTC") -> Data
     return summarize_usage(usage_events(spark, tables_dir, keep=()), tz)
 
 
+def summary_of(spark: SparkSession, tables_dir: str, subscribers: DataFrame) -> DataFrame:
+    """Usage summary of the ``mdn`` values in ``subscribers`` only; others are dropped before any shuffle."""
+    events = usage_events(spark, tables_dir, keep=())
+    return summarize_usage(events.join(broadcast_if_small(subscribers.select("mdn").distinct()), "mdn", "left_semi"))
+
+
 def matched_summary(spark: SparkSession, tables_dir: str, tz: str = "UTC", with_name: bool = False) -> DataFrame:
     """Summary rows whose non-empty app has current weights, with the raw weights attached."""
     return attach_weights(usage_summary(spark, tables_dir, tz), weights(spark, tables_dir), with_name)

@@ -20,13 +20,14 @@ from audiencelens.sources.workspace import saved, shared_root
 def panel_profile_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts of panel answers against profile predictions, for gender and age band."""
     answers = latest_answers(tables.panel_labels(spark, tables_dir))
-    return profile_agreement(loadable_profiles(common.profiles(spark, tables_dir)), answers)
+    joined = attach_weights(common.summary_of(spark, tables_dir, answers), common.weights(spark, tables_dir), with_name=False)
+    return profile_agreement(loadable_profiles(build_profiles(joined)), answers)
 
 
 def estimate_app_weights_from_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per app: gender and age-band weights from the usage time of labelled panel subscribers."""
     answers = latest_answers(tables.panel_labels(spark, tables_dir))
-    return weights_from_panel(common.usage_summary(spark, tables_dir), answers)
+    return weights_from_panel(common.summary_of(spark, tables_dir, answers), answers)
 
 
 def backtest_panel_weights(summary: DataFrame, catalogue: DataFrame, panel: DataFrame, split: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def backtest_panel_weights(summary: DataFrame, catalogue: DataFrame, panel: Data
 def weights_from_panel_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether app weights learned from the panel name held-out subscribers better than the catalogue does."""
     return backtest_panel_weights(
-        saved(common.usage_summary(spark, tables_dir)),
+        saved(common.summary_of(spark, tables_dir, tables.panel_labels(spark, tables_dir))),
         common.weights(spark, tables_dir),
         tables.panel_labels(spark, tables_dir),
         tables.read_table(spark, tables_dir, "panel_split", "mdn", "held_out"),
@@ -83,4 +84,4 @@ def app_weight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "app_id", *[F.expr(e).alias(c) for e, c in zip(float32_shares_sql(GENDER) + float32_shares_sql(AGE), SCORES)]
     )
     answers = latest_answers(tables.panel_labels(spark, tables_dir))
-    return weight_drift(shares, weights_from_panel(common.usage_summary(spark, tables_dir), answers))
+    return weight_drift(shares, weights_from_panel(common.summary_of(spark, tables_dir, answers), answers))
