@@ -60,7 +60,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str | None, float]:
         """The likeliest language and its likelihood; none for a text without letters."""
-        if not text or not any(map(str.isalpha, text)):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return None, 0.0
         found = subwords(text)
         total = np.array([scores.take(found).sum() for scores in self.by_language])
@@ -83,7 +83,8 @@ def train(
 ) -> LanguageModel:
     """Learn from about ``per_language`` texts of each language in ``df``, picked by a hash of the id.
 
-    Rows without a language or without letters teach nothing.  Predictions with
+    Rows without a language or without letters teach nothing; if there are no
+    others, the model knows no language.  Predictions with
     the model's ``least_score`` or more are right in at least ``precision`` of
     the texts kept back.  More than ``max_languages`` is an error.
     """
@@ -93,7 +94,7 @@ def train(
     if len(counts) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     if not counts:
-        raise ValueError("no text has a language to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 1.0)
     rates = df.sparkSession.createDataFrame([(r["language"], per_language / r["count"]) for r in counts], "language string, rate double")
 
     @F.pandas_udf("struct<columns:array<int>,values:array<double>>")

@@ -4,10 +4,10 @@ A logistic regression over the words and word pairs of known notices judges
 windows of each line and across line ends.  It is trained on the notices
 themselves, whole, cut and with words missing, against ordinary paragraphs of
 the corpus, so that "no licence" is a class of its own whose scores are
-calibrated.  A family is confirmed where the text declares one of its licences by
-name, or holds most word pairs of a notice that names none, also when the notice
-is wrapped over lines.  A line can hold notices of several families, and
-look-alike names are told apart.
+calibrated.  A family that the classifier names is confirmed where the text
+declares one of its licences by name, or holds most word pairs of a notice that
+names none, also when the notice is wrapped over lines.  A line can hold notices
+of several families, and look-alike names are told apart.
 """
 
 from __future__ import annotations
@@ -110,6 +110,12 @@ NAMES = {
     "cc-by": ["creative commons attribution", "creative commons by", "cc by", "licenses by"],
     "public-domain": ["public domain", "creative commons zero", "cc0"],
 }
+# Names of the Creative Commons licences with further terms, to learn from.
+CC_NAMES = {
+    "cc-nc": ["cc by nc", "cc by nc sa", "cc by nc nd", "creative commons attribution noncommercial", "creative commons attribution non commercial"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"],
+    "cc-by-nd": ["cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"],
+}
 # What may follow the name of the plain Creative Commons licence and makes it another one.
 CC_TERMS = re.compile(r"(?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv\w*)\b)+")
 # Words that declare a licence named up to ``REACH`` words later, or that follow the name in a title.
@@ -122,6 +128,7 @@ LINKS = set("the a an either of both terms version v or and with only later clau
 UNKNOWN = ""
 WORD = re.compile(r"\w+")
 WINDOW, STEP = 60, 30
+LAST_WORDS = 4
 PHRASES = defaultdict(list)
 for _family, _names in NAMES.items():
     for _name in _names:
@@ -156,6 +163,7 @@ def declared(words: list[str], low: list[str]) -> list[tuple[int, int, str]]:
                     continue
                 start = start if led else at
             if family == "cc-by" and (others := CC_TERMS.match(" " + " ".join(after))):
+                end += len(others[0].split())
                 kinds = others[0].replace(" ", "")
                 if "nc" in kinds or "noncommercial" in kinds:
                     family = "cc-nc"
@@ -192,6 +200,15 @@ class LicenseModel:
         columns, values = self.columns(words)
         return softmax(values @ self.weights[columns] + self.bias)
 
+    def score_of(self, family: str, words: list[str]) -> float:
+        """Likelihood of ``family`` if the classifier names it for ``words``, else 0.
+
+        A name stands last, perhaps behind other names, so the last words and the
+        last word behind the first one are judged too.
+        """
+        found = [self.chances(part) for part in (words, words[-LAST_WORDS:], [words[0], words[-1]])]
+        return max((float(chances.max()) for chances in found if self.families[int(chances.argmax())] == family), default=0.0)
+
     def confirmed(self, words: list[str], low: list[str]) -> list[tuple[int, int, str]]:
         """Start, end and family of every notice that is really in ``words``; ``low`` has them in lower case."""
         found = declared(words, low)
@@ -220,9 +237,12 @@ class LicenseModel:
             key = (bisect_right(ends, at), family)
             best[key] = max(best.get(key, (False, 0.0)), (there, score))
 
-        spans = self.confirmed(words, low)
-        for start, end, family in spans:
-            note(start, family, True, float(self.chances(low[start:end])[self.families.index(family)]))
+        # The classifier names the family; the comparison only confirms it.
+        spans = []
+        for start, end, family in self.confirmed(words, low):
+            if score := self.score_of(family, low[start:end]):
+                note(start, family, True, score)
+                spans.append((start, end, family))
         # Notices in other words: in windows of each line, then in windows across line ends.
         known = [i for i, (a, b) in enumerate(zip(low, low[1:])) if f"{a} {b}" in self.terms]
         within = [(at, min(at + WINDOW, e)) for s, e in zip([0, *ends], ends) for at in range(s, max(s + 1, e - STEP), STEP) if s < e]
@@ -259,6 +279,12 @@ def compared(notices: dict[str, list[str]]) -> dict[tuple[str, str], list[tuple[
     return dict(found)
 
 
+def named_notices(family: str) -> list[str]:
+    """Short notices made of the names of a family's licences, to learn from."""
+    names = NAMES.get(family, []) + CC_NAMES.get(family, [])
+    return [f"{lead} {name} {version}" for name in names for lead, version in (("licensed under the", "version 2 0"), ("identifier", "3 0"))]
+
+
 def train(df: DataFrame, id: str = "doc_id", text: str = "text", paragraphs: int = 3000, precision: float = 0.99, seed: int = 0) -> LicenseModel:
     """Learn from ``NOTICES`` against about ``paragraphs`` ordinary paragraphs of ``df``, picked by hash.
 
@@ -267,7 +293,7 @@ def train(df: DataFrame, id: str = "doc_id", text: str = "text", paragraphs: int
     examples kept back.
     """
     draw = np.random.default_rng(seed)
-    words = {f: [WORD.findall(n.lower()) for n in notices] for f, notices in NOTICES.items()}
+    words = {f: [WORD.findall(n.lower()) for n in notices + named_notices(f)] for f, notices in NOTICES.items()}
     vocabulary = {t: i for i, t in enumerate(sorted({t for ws in words.values() for w in ws for t in terms(w)}))}
     families = [UNKNOWN, *NOTICES]
     model = LicenseModel(families, vocabulary, np.zeros((len(vocabulary) + 1, len(families))), np.zeros(len(families)), 0.0, compared(NOTICES))

@@ -91,7 +91,7 @@ def mix_sources(
         F.broadcast(plan), F.col("name").eqNullSafe(F.col("source_name"))
     )
     last = picked.groupBy("source_name", "source_size", "target", "whole").agg(
-        F.max(F.when(F.col("middle") <= F.col("rest"), F.col("slot"))).alias("last_slot")
+        F.max(F.when((F.col("rest") > 0) & (F.col("middle") <= F.col("rest")), F.col("slot"))).alias("last_slot")
     )
     rows = df.select(F.struct("*").alias("row"), F.col(source).alias("name"), slot.alias("slot"), word_count(F.col(text)).alias("size"))
     rows = rows.join(F.broadcast(last), F.col("name").eqNullSafe(F.col("source_name")))

@@ -1,6 +1,7 @@
 """Document operators against plain Python over the same rows, unusual ones included."""
 
 import collections
+import dataclasses
 import hashlib
 import os
 import random
@@ -9,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from audiencelens.llm import exact, language, licenses, lines, mixing, pieces, quality, simhash
 
@@ -250,3 +252,22 @@ def test_wrapped_license_notices(license_model, family, text):
 )
 def test_license_families(license_model, families, text):
     assert confirmed(license_model, text) == set(families.split())
+
+
+def test_the_classifier_names_the_family(license_model):
+    untaught = dataclasses.replace(license_model, weights=license_model.weights * 0, bias=license_model.bias * 0)
+    text = "Released under the MIT License.\nLicensed under the GNU General Public License v3.0\nAll rights reserved."
+    assert confirmed(license_model, text) == {"mit", "gpl", "reserved"} and not untaught.find(text)
+
+
+def test_tables_that_teach_no_language(spark, docs, none):
+    for df in (none, docs.withColumn("lang", F.lit(None).cast("string"))):
+        found = language.identify_language(docs, language.train(df)).collect()
+        assert {(r.lang_pred, r.score, r.accepted) for r in found} == {("und", 0.0, False)}
+
+
+def test_documents_without_words_are_not_repeated_beyond_the_cap(spark):
+    rows = [(i, "" if i % 2 else "a few words", "small") for i in range(40)] + [(100 + i, "many more words " * 50, "large") for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(df, mixing.cycled_weights(1, 9), max_epochs=3).collect()
+    assert max(r.repetitions for r in mixed) == 3
