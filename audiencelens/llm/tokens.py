@@ -20,7 +20,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +53,16 @@ def word_pattern(model: dict) -> str | None:
     return split["pattern"].get("Regex") if ordered and split["invert"] and split["behavior"] == "Removed" else None
 
 
-def marked_words(text: Column, pattern: str) -> Column:
-    """``text`` in lower case with ``END`` behind every word, or null if it needs the tokenizer itself."""
+def marked_words(text: Column, pattern: str, special: list[str]) -> Column:
+    """``text`` in lower case with ``END`` behind every word, or ``END`` and ``text`` itself if it needs the tokenizer."""
     plain = (F.octet_length(text) == F.length(text)) | text.rlike(PLAIN)
-    return F.when(plain, F.regexp_replace(F.lower(text), rf"({pattern})\s*", "$1" + END))
+    for token in (END, *special):
+        plain = plain & ~text.contains(token)
+    return F.when(plain, F.regexp_replace(F.lower(text), rf"({pattern})\s*", "$1" + END)).otherwise(unmarked(text))
+
+
+def unmarked(text: Column) -> Column:
+    return F.concat(F.lit(END), F.coalesce(text, F.lit("")))
 
 
 class ChunkEncoder:
@@ -80,16 +85,10 @@ class ChunkEncoder:
         }
         return tiktoken.Encoding("words", pat_str=rf"[^\s{END}]+{END}", mergeable_ranks=tokens, special_tokens={})
 
-    @cached_property
-    def special_words(self) -> list[str]:
-        """The names of special tokens as they look in marked texts."""
-        model = json.loads(self.definition)
-        return [regex.sub(f"({word_pattern(model)})", "\\1" + END, t["content"].lower()).rstrip(END) for t in model["added_tokens"]]
-
-    def encode_marked(self, words: str | None, text: str) -> np.ndarray:
-        """The ids of ``text``, by its marked ``words`` if there are any and no special token is named."""
-        if words is None or END in text or any(map(words.__contains__, self.special_words)):
-            return np.frombuffer(self.encode(text), np.int32)
+    def encode_marked(self, words: str) -> np.ndarray:
+        """The ids of a text as ``marked_words`` gives it."""
+        if words.startswith(END):
+            return np.frombuffer(self.encode(words[1:]), np.int32)
         return np.array(self.marked.encode_ordinary(words), np.int32)
 
     def _new_ids(self, chunk: str) -> bytes:
@@ -130,18 +129,19 @@ def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    pattern = word_pattern(json.loads(definition))
-    marked = F.lit(None).cast("string") if pattern is None else marked_words(F.col(text), pattern)
+    model = json.loads(definition)
+    pattern, special = word_pattern(model), [t["content"] for t in model["added_tokens"]]
+    words = unmarked(F.col(text)) if pattern is None else marked_words(F.col(text), pattern, special)
     last = np.array([] if end is None else [end], np.int32)
 
     @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _same_encoder(definition)
-        for marked, texts in batches:
+        for texts in batches:
             found = []
-            for words, t in zip(marked, texts):
-                found += [encoder.encode_marked(words.as_py(), t.as_py() or ""), last]
+            for t in texts:
+                found += [encoder.encode_marked(t.as_py()), last]
             ends = np.cumsum([0, *map(len, found)])[::2]
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    return df.withColumn(ids, encoded(marked, F.col(text)))
+    return df.withColumn(ids, encoded(words))
