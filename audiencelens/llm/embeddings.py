@@ -7,10 +7,15 @@ near certain that a linked pair meets in one.  The bits per table follow the
 number of vectors, so buckets keep their size as the input grows, and the
 number of tables follows from the recall asked for.
 
-Buckets are compared as blocks of bounded size, a large bucket as all pairs of
-its blocks, each block pair its own task.  A pair counts only in the first
-table where it meets, so link counts add up without a list of all pairs.  Equal
-vectors are folded into one beforehand.
+What is shuffled for every table is small: a row number, the bucket and a code
+of 128 more signs.  Linked vectors differ in few of these signs, so a row whose
+code is unlike all others of its bucket leaves the table.  Only the rows that
+stay are joined with their vectors and compared exactly.
+
+Buckets are then compared as blocks of bounded size, a large bucket as all
+pairs of its blocks, each block pair its own task.  A pair counts only in the
+first table where it meets, so link counts add up without a list of all pairs.
+Equal vectors are folded into one beforehand.
 """
 
 from __future__ import annotations
@@ -27,7 +32,8 @@ from audiencelens.llm.components import connected_components, saved
 BUCKET_ROWS = 256
 BLOCK_ROWS = 2048
 STRIP_ROWS = 256
-MAX_TABLE_BITS = 60
+MAX_TABLE_BITS = 48
+CODE_BITS = 128
 
 
 def table_plan(vectors: int, min_cosine: float, recall: float) -> tuple[int, int]:
@@ -37,25 +43,51 @@ def table_plan(vectors: int, min_cosine: float, recall: float) -> tuple[int, int
     return bits, 1 if meet == 1 else math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
+def most_differing_signs(min_cosine: float, miss: float) -> int:
+    """In how many signs of their codes two vectors at ``min_cosine`` differ at most, but for a chance of ``miss``."""
+    p = math.acos(min_cosine) / math.pi
+    below = 0.0
+    for n in range(CODE_BITS):
+        below += math.comb(CODE_BITS, n) * p**n * (1 - p) ** (CODE_BITS - n)
+        if 1 - below <= miss:
+            return n
+    return CODE_BITS
+
+
+def sides(vectors: np.ndarray, planes: int, seed: int) -> np.ndarray:
+    """Whether each vector lies above each of ``planes`` random hyperplanes.
+
+    Works on whole numbers that float64 adds without rounding, so a vector gets
+    the same sides on every machine and beside any other vectors.
+    """
+    normals = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], planes))
+    whole = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 2**15)
+    return whole @ np.rint(normals * 2**10) > 0
+
+
 def bucket_numbers(vectors: np.ndarray, bits: int, tables: int, seed: int) -> np.ndarray:
     """One bucket number per vector and table."""
-    planes = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], tables * bits))
-    sides = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
-    return sides @ (1 << np.arange(bits, dtype=np.int64))
+    return sides(vectors, tables * bits, seed).reshape(len(vectors), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
+
+
+def sign_codes(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """``CODE_BITS`` signs per vector, as 64-bit integers."""
+    return np.packbits(sides(vectors, CODE_BITS, seed + 1), axis=1).view(np.int64)
 
 
-def links_in_block(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+def links_in_block(rows: pd.DataFrame, min_cosine: float, bits: int, tables: int, seed: int) -> pd.DataFrame:
     """``node, links, root`` of the linked vectors of one pair of blocks.
 
     ``links`` counts the copies linked to a vector that no earlier table has
     counted; ``root`` is one vector for all that are connected here.
     """
-    units = np.array(rows["vector"].tolist(), dtype=np.float64)
-    units /= np.abs(units).max(axis=1, keepdims=True)
+    vectors = np.array(rows["vector"].tolist(), dtype=np.float64)
+    units = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    buckets = np.array(rows["buckets"].tolist(), dtype=np.int64)[:, : rows["table"].iloc[0]]
     copies, block = rows["copies"].to_numpy(), rows["block"].to_numpy()
     same_block = rows["first"].iloc[0] == rows["second"].iloc[0]
+    earlier = int(rows["place"].iloc[0] % tables)
+    buckets, numbered = np.zeros((len(rows), earlier), np.int64), np.zeros(len(rows), bool)
     links, root = np.zeros(len(rows)), np.arange(len(rows))
     found = []
     for at in range(0, len(rows), STRIP_ROWS):
@@ -63,8 +95,16 @@ def links_in_block(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
         a += at
         pair = (a < b) & (same_block | (block[a] != block[b]))
         a, b = a[pair], b[pair]
-        new = ~(buckets[a] == buckets[b]).any(axis=1)
-        a, b = a[new], b[new]
+        if earlier and len(a):
+            linked = np.zeros(len(rows), bool)
+            linked[a] = linked[b] = True
+            missing = linked & ~numbered
+            if missing.any():
+                buckets[missing] = bucket_numbers(vectors[missing], bits, tables, seed)[:, :earlier]
+                numbered |= missing
+            for table in range(earlier):
+                new = buckets[a, table] != buckets[b, table]
+                a, b = a[new], b[new]
         links += np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
         found.append((a.astype(np.int32), b.astype(np.int32)))
     a, b = (np.concatenate(x) for x in zip(*found))
@@ -96,7 +136,9 @@ def near_duplicate_vectors(
     ``component_id`` is the smallest id reachable over links, the row's own
     included, and ``kept`` marks the rows that carry it.  Vectors that are null,
     empty or zero, or hold a null, infinite or NaN component, link with nothing,
-    and neither do vectors of different lengths.  Ids must not be null.
+    and neither do vectors of different lengths.  Rows may share an id; each
+    still has its own links.  Rows without an id link like others but are never
+    kept, and a group of only such rows has a null ``component_id``.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -105,40 +147,53 @@ def near_duplicate_vectors(
     distinct = saved(
         rows.where(F.col("key").isNotNull())
         .groupBy("key")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(F.min("id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
+    # Saved partitions keep their rows in order, so these numbers are the same whenever they are computed.
+    distinct = distinct.withColumn("node", F.monotonically_increasing_id())
     bits, tables = table_plan(distinct.count(), min_cosine, recall)
 
-    @F.pandas_udf("array<long>")
-    def buckets_of(vectors: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(vectors), dtype=object)
+    @F.pandas_udf("struct<places:array<long>,x:long,y:long>")
+    def signs_of(vectors: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"places": pd.Series([None] * len(vectors), dtype=object), "x": 0, "y": 0})
         for _, same in vectors.groupby(vectors.map(len)):
-            numbers = bucket_numbers(np.array(same.tolist(), dtype=np.float64), bits, tables, seed)
-            out[same.index] = pd.Series(list(numbers), index=same.index, dtype=object)
+            values = np.array(same.tolist(), dtype=np.float64)
+            places = bucket_numbers(values, bits, tables, seed) * tables + np.arange(tables)
+            out.loc[same.index, "places"] = pd.Series(list(places), index=same.index, dtype=object)
+            out.loc[same.index, ["x", "y"]] = sign_codes(values, seed)
         return out
 
-    placed = distinct.select("node", "copies", "vector", F.size("vector").alias("length"), buckets_of("vector").alias("buckets"))
-    placed = placed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    place = ["length", "table", "bucket"]
-    large = placed.groupBy(*place).count().where(F.col("count") > BLOCK_ROWS)
-    large = large.select(*place, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = placed.join(large, place, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    signs = distinct.select("node", F.size("vector").alias("length"), signs_of("vector").alias("signs"))
+    signs = signs.select("node", "length", F.explode("signs.places").alias("place"), "signs.x", "signs.y")
+    a, b = signs.alias("a"), signs.alias("b")
+    differing = F.expr("bit_count(a.x ^ b.x) + bit_count(a.y ^ b.y)")
+    alike = differing <= most_differing_signs(min_cosine, (1 - recall) / 10)
+    met = (F.col("a.place") == F.col("b.place")) & (F.col("a.length") == F.col("b.length"))
+    placed = saved(a.join(b, met & (F.col("a.node") != F.col("b.node")) & alike, "left_semi").select("node", "length", "place"))
+
+    bucket = ["length", "place"]
+    large = placed.groupBy(*bucket).count().where(F.col("count") > BLOCK_ROWS)
+    large = large.select(*bucket, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    placed = placed.join(large, bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = placed.join(distinct.select("node", "copies", "vector"), "node")
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     found = saved(
-        placed.groupBy(*place, "first", "second").applyInPandas(
-            lambda block: links_in_block(block, min_cosine), "node long, links long, root long"
+        placed.groupBy(*bucket, "first", "second").applyInPandas(
+            lambda block: links_in_block(block, min_cosine, bits, tables, seed), "node long, links long, root long"
         )
     )
-    groups = connected_components(found, "node", "root")
+    groups = connected_components(found, "node", "root").join(distinct.select("node", "least"), "node")
+    least = groups.groupBy("component").agg(F.min("least").alias("component_id"))
+    groups = groups.join(least, "component").select("node", "component_id")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = distinct.select("key", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
+    known = distinct.select("key", "node", "least", "copies").join(links, "node", "left").join(groups, "node", "left")
     n_links = F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))
-    component = F.coalesce("component", "node", "id")
+    component = F.coalesce("component_id", "least", "id")
     return rows.select("id", "key").join(known, "key", "left").select(
         F.col("id").alias(id),
         n_links.alias("n_links"),
         component.alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+        F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
     )

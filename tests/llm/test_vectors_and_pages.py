@@ -29,6 +29,16 @@ def test_vectors_match_brute_force(spark):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_rows_that_share_or_lack_an_id_keep_their_own_links(spark):
+    east, north, up = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(1, east), (1, north), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.1]), (4, [0.1, 1.0, 0.0]), (None, up), (None, [0.0, 0.1, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    # Rows 1 (two of them), 2, 3, 4, then the two without an id.
+    assert sorted((r.vec_id or 9, r.n_links, r.component_id or 9, r.kept) for r in found) == [
+        (1, 1, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 2, 1, False), (4, 2, 1, False), (9, 1, 9, False), (9, 1, 9, False)
+    ]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(1000, i) for i in range(100, 200)] + [(7, 7), (500, 501), (501, 500), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
