@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencelens.operators.calibration import calibrate, fit_calibrations, squared_errors
 from audiencelens.operators.classifier import score_naive_bayes, train_naive_bayes, usage_features
 from audiencelens.functions.scores import float32_shares_sql
 from audiencelens.operators.panel import backtest, latest_answers, profile_agreement, weight_drift, weights_from_panel
 from audiencelens.schemas import AGE, GENDER, SCORES
 from audiencelens.operators.profiles import build_profiles
+from audiencelens.operators.sizing import broadcast_if_small
 from audiencelens.operators.store import loadable_profiles
 from audiencelens.operators.weights import attach_weights
 from audiencelens.plans import common
 from audiencelens.sources import tables
-from audiencelens.sources.workspace import saved, shared_root
+from audiencelens.sources.workspace import new_run_folder, saved, shared_root
 
 
 def panel_profile_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +58,27 @@ def weights_from_panel_backtest(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def calibrate_by_panel(profiles: DataFrame, panel: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``profiles`` with scores calibrated by the panel, and the errors on held-out subscribers before and after.
+
+    ``split`` names who is held out; their answers only measure the errors.
+    """
+    answers = latest_answers(panel).withColumn("age_band", F.when(F.col("age_band").between(1, 5), F.col("age_band")))
+    held_out = split.where("held_out").select("mdn", F.lit(True).alias("held_out")).distinct()
+    surveyed = saved(profiles.join(broadcast_if_small(answers), "mdn").join(held_out, "mdn", "left"))
+    models = fit_calibrations(surveyed.where(F.col("held_out").isNull()))
+    return calibrate(profiles, models), squared_errors(surveyed.where("held_out"), models)
+
+
+def calibrated_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles whose scores are probabilities that agree with the panel; also writes the held-out errors."""
+    profiles = saved(loadable_profiles(common.profiles(spark, tables_dir)).select("mdn", *SCORES))
+    split = tables.read_table(spark, tables_dir, "panel_split", "mdn", "held_out")
+    calibrated, errors = calibrate_by_panel(profiles, tables.panel_labels(spark, tables_dir), split)
+    errors.write.parquet(new_run_folder(spark, "calibration_errors"))
+    return calibrated.select("mdn", *SCORES)
+
+
 def train_demographic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train naive Bayes on all panel answers and score every subscriber in the log.
 

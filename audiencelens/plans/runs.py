@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiencelens.functions.text import separator_of
-from audiencelens.functions.time import timestamp_to_day
+from audiencelens.functions.time import epoch_ms_to_day, timestamp_to_day
 from audiencelens.operators.profiles import build_profiles
 from audiencelens.operators.store import (
     latest_profile_per_mdn,
@@ -24,9 +24,9 @@ from audiencelens.operators.store import (
     profile_store_rows,
     upsert_store,
 )
-from audiencelens.operators.summary import checked_sum, drop_empty, summarize_usage
+from audiencelens.operators.summary import checked_sum, drop_empty, line_digest, summarize_usage
 from audiencelens.operators.weights import attach_weights
-from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_SUMMARY_COLUMNS, USAGE_SUMMARY_SCHEMA
+from audiencelens.schemas import ARCHIVE_SCHEMA, SCORES, STORE_SCHEMA, USAGE_SUMMARY_COLUMNS, USAGE_SUMMARY_SCHEMA
 from audiencelens.sources import tables
 from audiencelens.sources.app_weights import classify_weight_lines, dedupe_app_weights
 from audiencelens.sources.batches import BATCH, newest_batch, read_batches, write_batches
@@ -91,6 +91,10 @@ class RunFolders:
     def summary_table(self) -> str:
         return f"{self.root}/summary_table"
 
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/archive"
+
 
 def refresh_weights(spark: SparkSession, weight_lines: DataFrame, folders: RunFolders, tag: str | None = None) -> DataFrame:
     """Quarantine malformed weight lines, publish the current weights table and return it."""
@@ -226,18 +230,18 @@ def lines_of_arrival_day(usage_lines: DataFrame, day: str) -> DataFrame:
     return usage_lines.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
 
 
-def parse_new_batches(spark: SparkSession, usage_lines: DataFrame, finished: str, rejects: str) -> DataFrame:
+def parse_new_batches(spark: SparkSession, usage_lines: DataFrame, finished: str, rejects: str, *keep: str) -> DataFrame:
     """Lines of the batches that ``finished`` lacks, parsed once, with their UTC arrival date as ``batch``.
 
     More lines may have arrived for the newest finished batch, so it is read
     again.  Lines with a ``reason`` are invalid and go to the batches in
-    ``rejects``, those without an arrival time under their own name.  The result
-    is kept on disk until it is unpersisted.
+    ``rejects``, those without an arrival time under their own name.  The columns
+    ``keep`` are passed on.  The result is kept on disk until it is unpersisted.
     """
     since = newest_batch(spark, finished)
     if since is not None:
         usage_lines = usage_lines.where(F.col("arrived_at").isNull() | (F.col("arrived_at") >= F.lit(_arrival_window(since)[0])))
-    parsed = parse_usage_lines(usage_lines, keep=("line_id", "source_file", "arrived_at"))
+    parsed = parse_usage_lines(usage_lines, keep=("line_id", "source_file", "arrived_at", *keep))
     undated = F.when(F.col("arrived_at").isNull(), F.lit(NO_ARRIVAL_TIME))
     day = F.coalesce(undated, timestamp_to_day(F.col("arrived_at")))
     parsed = parsed.withColumns({BATCH: day, "reason": F.coalesce(undated, "reason")}).persist(StorageLevel.DISK_ONLY)
@@ -315,6 +319,31 @@ def merge_daily_summaries(spark: SparkSession, usage_lines: DataFrame, folders:
     return rows.groupBy("mdn", "app_id").agg(*totals).select(*USAGE_SUMMARY_COLUMNS)
 
 
+def archive_usage_log(spark: SparkSession, usage_lines: DataFrame, folders: RunFolders) -> DataFrame:
+    """Add the valid lines of new arrival days to a typed archive, divided by event day; returns the archive.
+
+    Identical lines are archived once, the earliest batch's smallest ``line_id``.
+    A restart resumes at the first unfinished batch.  A filter on ``day`` reads
+    only the files of that day.
+    """
+    since = newest_batch(spark, folders.archive)
+    digests = usage_lines.withColumn("digest", line_digest())
+    parsed = parse_new_batches(spark, digests, folders.archive, folders.usage_rejects, "digest")
+    events = parsed.where(F.col("reason").isNull()).withColumn("day", epoch_ms_to_day(F.col("event_ms")))
+    columns = [f.name for f in ARCHIVE_SCHEMA]
+    first = F.min_by(F.struct(*(c for c in columns if c != "digest")), F.struct(BATCH, "line_id")).alias("row")
+    new = events.groupBy("digest").agg(first, F.min(BATCH).alias(BATCH)).select(BATCH, "digest", "row.*")
+    if since is not None:
+        # The newest batch is written anew as a whole.
+        older = read_batches(spark, folders.archive, ARCHIVE_SCHEMA).where(F.col(BATCH) < since)
+        new = new.join(older.select("digest"), "digest", "left_anti")
+    write_batches(new, folders.archive, "day")
+    parsed.unpersist()
+    # Times without a day text lie in a part without a name, which reads as NULL.
+    archive = read_batches(spark, folders.archive, ARCHIVE_SCHEMA).withColumn("day", F.coalesce("day", F.lit("")))
+    return archive.select("line_id", "source_file", F.col(BATCH).alias("arrival_day"), "day", "mdn", "event_ms", "duration", "app_id")
+
+
 # Jobs over a folder of input tables -------------------------------------------------
 
 
@@ -373,3 +402,9 @@ def usage_summary_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = RunFolders(new_run_folder(spark, "usage_summary_merge"))
     lines = tables.usage_lines(spark, tables_dir, "line_id", "source_file", "arrived_at", "line")
     return merge_daily_summaries(spark, lines, folders)
+
+
+def usage_log_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the usage log by event day, one arrival day's batch after another; returns the archive."""
+    folders = RunFolders(new_run_folder(spark, "usage_log_archive"))
+    return archive_usage_log(spark, tables.usage_lines(spark, tables_dir, "line_id", "source_file", "arrived_at", "line"), folders)

@@ -33,6 +33,20 @@ USAGE_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# ``digest`` stands for the text of the line.
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("digest", T.BinaryType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("day", T.StringType()),
+        T.StructField("mdn", T.StringType()),
+        T.StructField("event_ms", T.LongType()),
+        T.StructField("duration", T.LongType()),
+        T.StructField("app_id", T.StringType()),
+    ]
+)
+
 STORE_SCHEMA = T.StructType(
     [T.StructField("mdn", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in SCORES]

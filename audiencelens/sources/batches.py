@@ -20,10 +20,10 @@ BATCH = "batch"
 _RUN = "run"
 
 
-def write_batches(rows: DataFrame, root: str) -> None:
-    """Write ``rows``, which name their ``batch``, as one finished run."""
+def write_batches(rows: DataFrame, root: str, *parts: str) -> None:
+    """Write ``rows``, which name their ``batch``, as one finished run; the columns ``parts`` divide each batch further."""
     run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    rows.hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(f"{root}/{_RUN}={run}")
+    rows.hint("rebalance", BATCH, *parts).write.partitionBy(BATCH, *parts).parquet(f"{root}/{_RUN}={run}")
 
 
 def _finished_runs(spark: SparkSession, root: str) -> list[str]:
