@@ -12,8 +12,8 @@ of 128 more signs.  Linked vectors differ in few of these signs, so a row whose
 code is unlike all others of its bucket leaves the table.  Only the rows that
 stay are joined with their vectors and compared exactly.
 
-Buckets are then compared as blocks of bounded size, a large bucket as all
-pairs of its blocks, each block pair its own task.  A pair counts only in the
+Small buckets are then compared several at a time, and large ones as all pairs
+of blocks of bounded size, each block pair its own task.  A pair counts only in the
 first table where it meets, so link counts add up without a list of all pairs.
 Equal vectors are folded into one beforehand.
 """
@@ -76,7 +76,7 @@ def sign_codes(vectors: np.ndarray, seed: int) -> np.ndarray:
 
 
 def links_in_block(rows: pd.DataFrame, min_cosine: float, bits: int, tables: int, seed: int) -> pd.DataFrame:
-    """``node, links, root`` of the linked vectors of one pair of blocks.
+    """``node, links, root`` of the linked vectors of one pair of blocks, or of several small buckets.
 
     ``links`` counts the copies linked to a vector that no earlier table has
     counted; ``root`` is one vector for all that are connected here.
@@ -86,24 +86,25 @@ def links_in_block(rows: pd.DataFrame, min_cosine: float, bits: int, tables: int
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     copies, block = rows["copies"].to_numpy(), rows["block"].to_numpy()
     same_block = rows["first"].iloc[0] == rows["second"].iloc[0]
-    earlier = int(rows["place"].iloc[0] % tables)
-    buckets, numbered = np.zeros((len(rows), earlier), np.int64), np.zeros(len(rows), bool)
+    place = rows["place"].to_numpy()
+    table = place % tables
+    buckets, numbered = np.zeros((len(rows), table.max()), np.int64), np.zeros(len(rows), bool)
     links, root = np.zeros(len(rows)), np.arange(len(rows))
     found = []
     for at in range(0, len(rows), STRIP_ROWS):
         a, b = np.nonzero(units[at : at + STRIP_ROWS] @ units.T >= min_cosine)
         a += at
-        pair = (a < b) & (same_block | (block[a] != block[b]))
+        pair = (a < b) & (place[a] == place[b]) & (same_block | (block[a] != block[b]))
         a, b = a[pair], b[pair]
-        if earlier and len(a):
+        if buckets.shape[1] and len(a):
             linked = np.zeros(len(rows), bool)
             linked[a] = linked[b] = True
             missing = linked & ~numbered
             if missing.any():
-                buckets[missing] = bucket_numbers(vectors[missing], bits, tables, seed)[:, :earlier]
+                buckets[missing] = bucket_numbers(vectors[missing], bits, tables, seed)[:, : buckets.shape[1]]
                 numbered |= missing
-            for table in range(earlier):
-                new = buckets[a, table] != buckets[b, table]
+            for earlier in range(buckets.shape[1]):
+                new = (table[a] <= earlier) | (buckets[a, earlier] != buckets[b, earlier])
                 a, b = a[new], b[new]
         links += np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
         found.append((a.astype(np.int32), b.astype(np.int32)))
@@ -174,13 +175,15 @@ def near_duplicate_vectors(
     bucket = ["length", "place"]
     large = placed.groupBy(*bucket).count().where(F.col("count") > BLOCK_ROWS)
     large = large.select(*bucket, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = placed.join(large, bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    pools = placed.count() // BUCKET_ROWS + 1
+    pool = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("place"), F.lit(pools))).otherwise(-1 - F.col("place"))
+    placed = placed.join(large, bucket, "left").withColumns({"pool": pool, "blocks": F.coalesce("blocks", F.lit(1))})
     placed = placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     placed = placed.join(distinct.select("node", "copies", "vector"), "node")
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     found = saved(
-        placed.groupBy(*bucket, "first", "second").applyInPandas(
+        placed.groupBy("length", "pool", "first", "second").applyInPandas(
             lambda block: links_in_block(block, min_cosine, bits, tables, seed), "node long, links long, root long"
         )
     )
