@@ -19,8 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from audiencelens.llm.components import saved
 
@@ -72,19 +73,30 @@ def pack_histogram(pieces: Mapping[int, int], capacity: int) -> list[Placement]:
 def cut(df: DataFrame, capacity: int, ids: str = "ids") -> DataFrame:
     """``df`` with one row per piece of at most ``capacity`` ids.
 
-    ``ids`` then holds the piece's own ids.  Added columns, which replace any of
+    ``ids`` is an array, or binary with four bytes per id.  It then holds the piece's own ids.  Added columns, which replace any of
     the same name: ``start`` (ids before the piece), ``length`` and
     ``total_length`` (ids of the whole row).  Null and empty lists give no row.
     """
-    starts = F.sequence(F.lit(0), F.size(ids) - 1, F.lit(capacity))
-    pieces = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice(ids, s + 1, capacity).alias("ids")))
+    if isinstance(df.schema[ids].dataType, BinaryType):
+        size = F.shiftright(F.octet_length(ids), 2)
+
+        def part(start: Column) -> Column:
+            return F.substring(ids, start * 4 + 1, F.lit(capacity * 4))
+    else:
+        size = F.size(ids)
+
+        def part(start: Column) -> Column:
+            return F.slice(ids, start + 1, capacity)
+
+    starts = F.sequence(F.lit(0), size - 1, F.lit(capacity))
+    pieces = F.transform(starts, lambda s: F.struct(s.alias("start"), F.least(size - s, F.lit(capacity)).alias("length"), part(s).alias("ids")))
     others = [c for c in df.columns if c not in (ids, "start", "length", "total_length")]
-    rows = df.where(F.size(ids) > 0).select(*others, F.size(ids).cast("long").alias("total_length"), F.explode(pieces).alias("piece"))
+    rows = df.where(size > 0).select(*others, size.cast("long").alias("total_length"), F.explode(pieces).alias("piece"))
     return rows.select(
         *others,
         F.col("piece.ids").alias(ids),
         F.col("piece.start").cast("long").alias("start"),
-        F.size("piece.ids").cast("long").alias("length"),
+        F.col("piece.length").cast("long").alias("length"),
         "total_length",
     )
 

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from audiencelens.llm import (
     alignment,
@@ -115,22 +113,15 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("families", F.array_sort(F.array_distinct(confirmed)))
 
 
-@F.arrow_udf(T.LongType())
-def ids_crc32(lists: pa.Array) -> pa.Array:
-    """CRC-32 of each list of ids, written as little-endian 32-bit integers."""
-    ids, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
-    return pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
-
-
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens.
 
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = tokens.encode_words(read_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer, end=1)
+    docs = tokens.encode_words(read_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer, end=1, packed=True)
     pieces = packing.cut(docs.drop("text"), capacity=2048)
-    pieces = pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), F.col("total_length").alias("doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("total_length").alias("doc_tokens"))
     return packing.pack(pieces, capacity=2048)
 
 

@@ -119,9 +119,11 @@ def _same_encoder(definition: str) -> ChunkEncoder:
     return _latest[0]
 
 
-def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", end: int | None = None) -> DataFrame:
+def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", end: int | None = None, packed: bool = False) -> DataFrame:
     """``df`` with the token ids of ``text`` in the array column ``ids``, which replaces any of that name.
 
+    ``packed`` gives them as little-endian 32-bit integers in one binary value, which takes less memory.
+
     ``tokenizer`` is the path of a tokenizer's JSON file that Spark's driver can
     read; it must split texts at white space and drop it.  No special tokens
     are added but ``end``, if given, behind every text.  A null text counts as
@@ -144,4 +146,10 @@ def encode_words(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "
             ends = np.cumsum([0, *map(len, found)])[::2]
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    return df.withColumn(ids, encoded(words))
+    @F.arrow_udf("binary")
+    def encoded_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, behind = _same_encoder(definition), last.astype("<i4").tobytes()
+        for texts in batches:
+            yield pa.array([encoder.encode_marked(t.as_py()).astype("<i4", copy=False).tobytes() + behind for t in texts], pa.binary())
+
+    return df.withColumn(ids, (encoded_bytes if packed else encoded)(words))

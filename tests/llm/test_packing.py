@@ -90,3 +90,12 @@ def test_marked_words_give_the_ids_of_the_library(spark):
     library = Tokenizer.from_file(path)
     wrong = [t for i, t in enumerate(texts) if found[i] != library.encode(t or "", add_special_tokens=False).ids]
     assert not wrong, wrong[:5]
+
+
+def test_packed_ids_are_cut_like_arrays(spark):
+    lists = [(1, list(range(10))), (2, [7]), (3, []), (4, None), (5, [70_000] * 8)]
+    arrays = cut(spark.createDataFrame(lists, "doc_id long, ids array<int>"), capacity=4).collect()
+    values = [(i, None if x is None else b"".join(n.to_bytes(4, "little") for n in x)) for i, x in lists]
+    packed = cut(spark.createDataFrame(values, "doc_id long, ids binary"), capacity=4).collect()
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in packed] == [tuple(r)[:1] + tuple(r)[2:] for r in arrays]
+    assert [[int.from_bytes(r.ids[i : i + 4], "little") for i in range(0, len(r.ids), 4)] for r in packed] == [r.ids for r in arrays]
