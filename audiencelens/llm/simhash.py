@@ -104,7 +104,8 @@ def fingerprint_links(fingerprints: DataFrame, name: str = "fingerprint", max_bi
     )
     others = variants.select(F.col("a").alias("b"), "variant")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return variants.join(others, "variant").where(close).select("a", "b").distinct()
+    # Variants are many times as large as Spark estimates, so neither side may be broadcast.
+    return variants.join(others.hint("merge"), "variant").where(close).select("a", "b").distinct()
 
 
 def near_duplicates(

@@ -137,6 +137,13 @@ def test_every_close_pair_of_fingerprints_is_found(spark, max_bits):
     assert {tuple(r) for r in simhash.fingerprint_links(table, max_bits=max_bits).collect()} == want
 
 
+def test_fingerprint_variants_are_never_broadcast(spark):
+    # The table is far below the broadcast limit, its variants are not.
+    table = spark.range(50_000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.fingerprint_links(table, max_bits=3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_pieces_equal_the_library_and_decode_exactly(docs, rows, none):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, own = pieces.library(model), pieces.Pieces.load(model)
