@@ -29,7 +29,7 @@ from audiencelens.operators.summary import checked_sum
 from audiencelens.operators.weights import attach_weights
 from audiencelens.schemas import SCORES, STORE_SCHEMA, USAGE_LINES_SCHEMA
 from audiencelens.sources.batches import BATCH, read_batches, write_batches
-from audiencelens.sources.usage_log import project_usage_fields, validate_usage_log
+from audiencelens.sources.usage_log import parse_usage_lines
 
 RUNNING_SUMMARY_SCHEMA = T.StructType(
     [
@@ -116,8 +116,19 @@ def _run(
     return query
 
 
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
 def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
-    write_batches(rows.withColumn(BATCH, F.lit(f"{batch_id:012d}")), folder)
+    write_batches(rows.withColumn(BATCH, F.lit(_batch_name(batch_id))), folder)
+
+
+def _parse_once(batch: DataFrame, folders: StreamFolders, batch_id: int, *keep: str) -> DataFrame:
+    """The micro-batch's lines, parsed and persisted; invalid ones have a ``reason`` and are also set aside."""
+    parsed = parse_usage_lines(batch, keep=("line_id", "source_file", *keep)).persist()
+    _write(parsed.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason"), folders.rejects, batch_id)
+    return parsed
 
 
 def rejected_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -125,9 +136,12 @@ def rejected_lines(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return read_batches(spark, folders.rejects, REJECT_SCHEMA).drop(BATCH)
 
 
-def running_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Aggregates of all micro-batches so far, added up per ``(mdn, app_id)``."""
+def running_summary(spark: SparkSession, folders: StreamFolders, touched_by: int | None = None) -> DataFrame:
+    """Aggregates of all micro-batches so far, added up per ``(mdn, app_id)``; see :func:`published_summary`."""
     rows = read_batches(spark, folders.table("usage_summary"), RUNNING_SUMMARY_SCHEMA)
+    if touched_by is not None:
+        touched = rows.where(F.col(BATCH) == _batch_name(touched_by)).select("mdn").distinct()
+        rows = rows.join(touched, "mdn", "left_semi")
     return rows.groupBy("mdn", "app_id").agg(
         F.sum("use_count").alias("use_count"),
         checked_sum("total_duration").alias("total_duration"),
@@ -135,18 +149,21 @@ def running_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     )
 
 
-def batch_summary(batch: DataFrame) -> DataFrame:
+def batch_summary(parsed: DataFrame) -> DataFrame:
     """Aggregate of one micro-batch's valid lines per ``(mdn, app_id)``."""
-    return project_usage_fields(batch, keep=()).groupBy("mdn", "app_id").agg(
+    return parsed.where(F.col("reason").isNull()).groupBy("mdn", "app_id").agg(
         F.count(F.lit(1)).alias("use_count"),
         checked_sum("duration").alias("total_duration"),
         F.max("event_ms").alias("last_event_ms"),
     )
 
 
-def published_summary(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The usage summary as published by the stream so far."""
-    return running_summary(spark, folders).select(
+def published_summary(spark: SparkSession, folders: StreamFolders, touched_by: int | None = None) -> DataFrame:
+    """The usage summary as published by the stream so far.
+
+    With ``touched_by``, only that of the subscribers with valid lines in this micro-batch.
+    """
+    return running_summary(spark, folders, touched_by).select(
         epoch_ms_to_day(F.col("last_event_ms")).alias("day"), "mdn", "app_id", "use_count", "total_duration"
     )
 
@@ -167,10 +184,9 @@ def run_summary_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write(validate_usage_log(batch), folders.rejects, batch_id)
-        _write(batch_summary(batch), folders.table("usage_summary"), batch_id)
-        batch.unpersist()
+        parsed = _parse_once(batch, folders, batch_id)
+        _write(batch_summary(parsed), folders.table("usage_summary"), batch_id)
+        parsed.unpersist()
 
     query = _run(lines, folders, "usage_summary", handle, available_now, timeout_s, processing_time)
     return published_summary(spark, folders) if available_now else query
@@ -200,11 +216,10 @@ def run_day_app_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write(validate_usage_log(batch), folders.rejects, batch_id)
-        events = project_usage_fields(batch, keep=("arrived_at",))
+        parsed = _parse_once(batch, folders, batch_id, "arrived_at")
+        events = parsed.where(F.col("reason").isNull())
         _write(day_app_totals(day_app_lateness(events, grace_hours * 3_600_000)), folders.table("day_app_usage"), batch_id)
-        batch.unpersist()
+        parsed.unpersist()
 
     query = _run(lines, folders, "day_app_usage", handle, available_now, timeout_s, processing_time)
     return published_day_app_usage(spark, folders) if available_now else query
@@ -229,14 +244,12 @@ def run_profile_stream(
     small_weights = estimated_bytes(weights.select("app_id", *SCORES)) <= MAX_BROADCAST_BYTES
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        _write(validate_usage_log(batch), folders.rejects, batch_id)
-        changes = batch_summary(batch)
-        _write(changes, folders.table("usage_summary"), batch_id)
-        touched = published_summary(spark, folders).join(changes.select("mdn").distinct(), "mdn", "left_semi")
+        parsed = _parse_once(batch, folders, batch_id)
+        _write(batch_summary(parsed), folders.table("usage_summary"), batch_id)
+        parsed.unpersist()
+        touched = published_summary(spark, folders, touched_by=batch_id)
         profiles = build_profiles(attach_weights(touched, weights, with_name=False, broadcast=small_weights))
         _write(profile_store_rows(profiles), folders.table("profile_store"), batch_id)
-        batch.unpersist()
 
     query = _run(lines, folders, "profile_refresh", handle, available_now, timeout_s, processing_time)
     return published_store(spark, folders, initial_store) if available_now else query

@@ -120,6 +120,19 @@ def test_profile_stream_store_equals_batch_upsert(spark, lines, weights, scratch
     assert rows_of(result.select("mdn", *SCORES)) == rows_of(expected)
 
 
+def test_summary_of_touched_subscribers_covers_all_their_lines(spark, lines, scratch):
+    from audiencelens.streaming.jobs import published_summary
+
+    source = os.path.join(scratch, "source")
+    _write_stream_files(spark, lines.where("line_id < 43"), source, 1)
+    _write_stream_files(spark, lines.where("line_id >= 43"), source, 1)
+    folders = StreamFolders(os.path.join(scratch, "job"))
+    run_summary_stream(spark, usage_line_stream(spark, source), folders)
+    # Only m2 has a line in the second micro-batch.
+    found = published_summary(spark, folders, touched_by=1)
+    assert rows_of(found) == rows_of(_batch_summary(lines).where("mdn = 'm2'"))
+
+
 def test_full_run_twice_gives_same_outputs(spark, lines, scratch):
     wl = weight_frame(spark, WEIGHTS + ["short|line"])
     initial = spark.createDataFrame([("m1", "1.0", "0.0", "1.0", "0", "0", "0", "0")], STORE_SCHEMA)
