@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from audiencelens.llm.packing import cut, pack, pack_histogram
-from audiencelens.llm.tokens import ChunkEncoder, encode_words
+from audiencelens.llm.tokens import ChunkEncoder, encode_words, marked_words
 
 # A small byte-level tokenizer in which every byte is a token; enough where no vocabulary files are at hand.
 BYTES = """{"version":"1.0","truncation":null,"padding":null,"added_tokens":[],"normalizer":null,
@@ -92,6 +92,11 @@ def test_marked_words_give_the_ids_of_the_library(spark):
     assert not wrong, wrong[:5]
 
 
+def test_every_word_is_marked_at_its_end():
+    assert marked_words("It's 12,\nL'Été ''s") == "it|'s| 1|2|,|\nl|'|été| ''|s| ".replace("|", "\0")
+    assert marked_words("") == " "
+
+
 def test_packed_ids_are_cut_like_arrays(spark):
     lists = [(1, list(range(10))), (2, [7]), (3, []), (4, None), (5, [70_000] * 8)]
     arrays = cut(spark.createDataFrame(lists, "doc_id long, ids array<int>"), capacity=4).collect()
