@@ -124,11 +124,10 @@ class Aligner:
         if self.a.decode_bytes(a) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return _none()
         ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
-        index_a = dict(zip(np.cumsum(self.lengths_a[ids_a]).tolist(), range(1, len(a) + 1)))
-        index_b = dict(zip(np.cumsum(self.lengths_b[ids_b]).tolist(), range(1, len(b) + 1)))
-        common = sorted(index_a.keys() & index_b.keys())
-        ends = (np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (index_a, index_b))
-        return Alignment(ids_a, ids_b, *ends)
+        # No token is empty, so the ends of each side rise.
+        ends_a, ends_b = np.cumsum(self.lengths_a[ids_a]), np.cumsum(self.lengths_b[ids_b])
+        _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        return Alignment(ids_a, ids_b, last_a + 1, last_b + 1)
 
 
 # The last pair of tokenizers that this Python process was sent.
