@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 BATCH = "batch"
 _RUN = "run"
+# Spark's folder name for rows whose batch is NULL or empty; they belong to no batch.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_batches(rows: DataFrame, root: str, *parts: str) -> None:
@@ -26,22 +28,33 @@ def write_batches(rows: DataFrame, root: str, *parts: str) -> None:
     rows.hint("rebalance", BATCH, *parts).write.partitionBy(BATCH, *parts).parquet(f"{root}/{_RUN}={run}")
 
 
-def _finished_runs(spark: SparkSession, root: str) -> list[str]:
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{_RUN}=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(mark.getPath().getParent().toString() for mark in found or [])
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    """The folder of each batch, of the last finished run that wrote it."""
+    finished = {mark.removesuffix("/_SUCCESS") for mark in _found(spark, f"{root}/{_RUN}=*/_SUCCESS")}
+    last = {}
+    for folder in _found(spark, f"{root}/{_RUN}=*/{BATCH}=*"):
+        run, _, batch = folder.rpartition(f"/{BATCH}=")
+        if run in finished and batch != _NO_NAME:
+            last[batch] = folder
+    return list(last.values())
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` and ``batch`` of every finished batch; empty before the first run."""
-    runs = _finished_runs(spark, root)
+    """Columns of ``schema`` and ``batch`` of every finished batch; empty before the first run.
+
+    Folder names tell which run wrote a batch last, so no rows are read to find out.
+    """
+    folders = _folders(spark, root)
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType()), T.StructField(_RUN, T.StringType())])
-    if not runs:
+    if not folders:
         return spark.createDataFrame([], full).drop(_RUN)
-    rows = spark.read.schema(full).option("basePath", root).parquet(*runs)
-    # One row per batch.
-    last = rows.groupBy(BATCH).agg(F.max(_RUN).alias(_RUN))
-    return rows.join(F.broadcast(last), [BATCH, _RUN], "left_semi").drop(_RUN)
+    return spark.read.schema(full).option("basePath", root).parquet(*folders).drop(_RUN)
 
 
 def newest_batch(spark: SparkSession, root: str) -> str | None:
