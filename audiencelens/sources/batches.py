@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
@@ -34,15 +34,15 @@ def _found(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
-def _folders(spark: SparkSession, root: str) -> list[str]:
-    """The folder of each batch, of the last finished run that wrote it."""
+def _folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each batch, by its name, of the last finished run that wrote it."""
     finished = {mark.removesuffix("/_SUCCESS") for mark in _found(spark, f"{root}/{_RUN}=*/_SUCCESS")}
     last = {}
     for folder in _found(spark, f"{root}/{_RUN}=*/{BATCH}=*"):
         run, _, batch = folder.rpartition(f"/{BATCH}=")
         if run in finished and batch != _NO_NAME:
-            last[batch] = folder
-    return list(last.values())
+            last[unquote(batch)] = folder
+    return last
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -54,9 +54,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType()), T.StructField(_RUN, T.StringType())])
     if not folders:
         return spark.createDataFrame([], full).drop(_RUN)
-    return spark.read.schema(full).option("basePath", root).parquet(*folders).drop(_RUN)
+    return spark.read.schema(full).option("basePath", root).parquet(*folders.values()).drop(_RUN)
 
 
 def newest_batch(spark: SparkSession, root: str) -> str | None:
     """The greatest finished batch, which may still have grown since it was written."""
-    return read_batches(spark, root, T.StructType()).agg(F.max(BATCH)).first()[0]
+    return max(_folders(spark, root), default=None)

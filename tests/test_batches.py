@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import types as T
 
-from audiencelens.sources.batches import read_batches, write_batches
+from audiencelens.sources.batches import newest_batch, read_batches, write_batches
 
 SCHEMA = T.StructType([T.StructField("n", T.LongType())])
 
@@ -33,3 +33,16 @@ def test_no_batches_give_no_rows(spark, scratch):
     _write(spark, scratch)
     found = read_batches(spark, scratch, SCHEMA)
     assert set(found.columns) == {"n", "batch"} and found.collect() == []
+
+
+def test_the_newest_batch_is_known_without_reading_rows(spark, scratch):
+    context = spark.sparkContext
+    context.setJobGroup("newest batch", "")
+    assert newest_batch(spark, scratch) is None
+    context.setLocalProperty("spark.jobGroup.id", None)
+    _write(spark, scratch, ("20240301", 1), ("20240302", 2), (None, 3))
+    _write(spark, scratch, ("2024:03", 1), ("20240229", 4))
+    context.setJobGroup("newest batch", "")
+    assert newest_batch(spark, scratch) == "2024:03"
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("newest batch")
