op12_pack_sequences: encode every text once

Symptom: Cutting documents into pieces made the tokenizer run over every text twice.
Evidence: On 0.10 GB the query took 577 CPU seconds a GB, 492 of them in Python. The filter that drops empty documents needs the number of ids, so Spark moved it below the encoder together with a second copy of the encoder.
Fix: cut() no longer filters by size. An empty document has no list of pieces and so gives no row, as before, and the plan has the encoder only once.
Effect: at 0.6 GB of input CPU 612 -> 361 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4709 -> 2131 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 133 -> 55 s, peak JVM execution memory of a task 92 -> 92 MB; with hot keys, at 0.6 GB of input CPU 352 -> 254 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 37 -> 37 MB.

@@ -88,10 +88,11 @@ def cut(df: DataFrame, capacity: int, ids: str = "ids") -> DataFrame:
         def part(start: Column) -> Column:
             return F.slice(ids, start + 1, capacity)
 
-    starts = F.sequence(F.lit(0), size - 1, F.lit(capacity))
+    # No filter on the size: it would be pushed below the step that makes the ids, which then runs twice.
+    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(capacity)))
     pieces = F.transform(starts, lambda s: F.struct(s.alias("start"), F.least(size - s, F.lit(capacity)).alias("length"), part(s).alias("ids")))
     others = [c for c in df.columns if c not in (ids, "start", "length", "total_length")]
-    rows = df.where(size > 0).select(*others, size.cast("long").alias("total_length"), F.explode(pieces).alias("piece"))
+    rows = df.select(*others, size.cast("long").alias("total_length"), F.explode(pieces).alias("piece"))
     return rows.select(
         *others,
         F.col("piece.ids").alias(ids),

@@ -104,3 +104,12 @@ def test_packed_ids_are_cut_like_arrays(spark):
     packed = cut(spark.createDataFrame(values, "doc_id long, ids binary"), capacity=4).collect()
     assert [tuple(r)[:1] + tuple(r)[2:] for r in packed] == [tuple(r)[:1] + tuple(r)[2:] for r in arrays]
     assert [[int.from_bytes(r.ids[i : i + 4], "little") for i in range(0, len(r.ids), 4)] for r in packed] == [r.ids for r in arrays]
+
+
+@pytest.mark.parametrize("packed", [True, False])
+def test_each_text_is_encoded_once(spark, small_tokenizer, packed):
+    docs = encode_words(spark.createDataFrame([(1, "ab b"), (2, None)], "doc_id long, text string"), small_tokenizer, packed=packed)
+    pieces = cut(docs.drop("text"), 2)
+    assert [(r.doc_id, r.length) for r in pieces.collect()] == [(1, 2)]
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1, plan
